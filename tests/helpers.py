@@ -28,6 +28,8 @@ def run_sql(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(float(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
