@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 ABSENT_TOKENS = ("DNB", "TDNB")
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-DIGITS_PATTERN = r"^[0-9]+$"
-RUNS_PATTERN = r"^[0-9]+[*]?$"
-OVERS_PATTERN = r"^[0-9]+([.][0-5])?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+RUNS_PATTERN = r"^[0-9]+[*]?\z"
+OVERS_PATTERN = r"^[0-9]+([.][0-5])?\z"
 
 # Exact type for summing stored rates and counts; means divide once at the end so
 # that the result does not depend on how rows are spread over partitions.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -26,8 +27,16 @@ def run_sql(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
         return tuple(float(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
@@ -62,7 +71,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key, rel=1e-9
     for k, ra in a.items():
         re_ = e[k]
         for x, y in zip(ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
+            numeric = all(isinstance(z, (int, float)) and not isinstance(z, bool) for z in (x, y))
+            if numeric and (isinstance(x, float) or isinstance(y, float)):
                 if x is None or y is None:
                     ok = x is None and y is None
                 else:
