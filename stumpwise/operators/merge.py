@@ -40,27 +40,40 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def _manifest(spark: SparkSession, root: str):
+def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(root, MANIFEST)).collect()
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(root, MANIFEST))
     except AnalysisException:
-        return []
-    return rows
+        return None
+
+
+def _state(spark: SparkSession, root: str, batch_ids: Sequence[str] = ()):
+    """(newest folder per bucket, next version, the given batch ids already committed).
+
+    Aggregated in Spark: the driver receives at most one row per bucket, however
+    many commits the manifest holds.
+    """
+    log = _manifest(spark, root)
+    if log is None:
+        return {}, 0, set()
+    newest = (log.where(F.col("bucket") >= 0).groupBy("bucket")
+                 .agg(F.max_by("path", "version").alias("path")).collect())
+    top = log.agg(F.max("version")).first()[0]
+    done = set()
+    if batch_ids:
+        done = {r[0] for r in log.where(F.col("batch_id").isin(list(batch_ids)))
+                                   .select("batch_id").distinct().collect()}
+    return {r.bucket: r.path for r in newest}, (top + 1 if top is not None else 0), done
 
 
 def current_paths(spark: SparkSession, root: str) -> dict[int, str]:
     """Newest folder of every bucket, from the manifest."""
-    newest: dict[int, tuple[int, str]] = {}
-    for r in _manifest(spark, root):
-        if r.bucket < 0:
-            continue
-        if r.bucket not in newest or r.version > newest[r.bucket][0]:
-            newest[r.bucket] = (r.version, r.path)
-    return {b: p for b, (_, p) in newest.items()}
+    return _state(spark, root)[0]
 
 
-def committed_batches(spark: SparkSession, root: str) -> set[str]:
-    return {r.batch_id for r in _manifest(spark, root)}
+def committed_batches(spark: SparkSession, root: str, batch_ids: Sequence[str]) -> set[str]:
+    """Those of ``batch_ids`` that are already committed."""
+    return _state(spark, root, batch_ids)[2]
 
 
 def read_keyed(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -79,21 +92,16 @@ def bucket_of(keys: Sequence[str], buckets: int):
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
                 keys: Sequence[str], order: str, buckets: int = 16) -> bool:
     """Merge one batch; returns False when the batch was committed before."""
-    log = _manifest(spark, root)
-    if any(r.batch_id == batch_id for r in log):
+    current, version, done = _state(spark, root, [batch_id])
+    if done:
         return False
-    version = max((r.version for r in log), default=-1) + 1
-    current = {}
-    for r in log:
-        if r.bucket not in current or r.version > current[r.bucket][0]:
-            current[r.bucket] = (r.version, r.path)
 
     columns = batch.columns
     incoming = batch.withColumn("merge_bucket", bucket_of(keys, buckets))
     touched = sorted(r[0] for r in incoming.select("merge_bucket").distinct().collect())
     if not touched:
         return _commit(spark, root, batch_id, version, [])
-    old_paths = [current[b][1] for b in touched if b in current]
+    old_paths = [current[b] for b in touched if b in current]
     rows = incoming
     if old_paths:
         existing = spark.read.schema(batch.schema).parquet(*old_paths).select(*columns)
@@ -126,7 +134,8 @@ def merge_batches(spark: SparkSession, root: str, batches: Iterable[tuple[str, D
     After a stop, calling this again with the same batches resumes after the last
     committed batch.
     """
-    done = committed_batches(spark, root)
+    batches = list(batches)
+    done = committed_batches(spark, root, [bid for bid, _ in batches])
     merged = []
     for batch_id, batch in batches:
         if batch_id in done:
@@ -142,10 +151,9 @@ def replace_table(spark: SparkSession, root: str, df: DataFrame, batch_id: str)
     For derived tables that are rewritten per batch (a few rows per group); the
     same manifest makes the rewrite idempotent per batch id.
     """
-    log = _manifest(spark, root)
-    if any(r.batch_id == batch_id for r in log):
+    _, version, done = _state(spark, root, [batch_id])
+    if done:
         return False
-    version = max((r.version for r in log), default=-1) + 1
     out = os.path.join(root, f"v={version}", "merge_bucket=0")
     df.coalesce(1).write.mode("overwrite").parquet(out)
     return _commit(spark, root, batch_id, version, [(0, out)])

@@ -110,8 +110,15 @@ class MatchWinnerModel:
 
 def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
            seed: int | None = FOREST_SEED) -> RandomForestClassifier:
+    """The forest with default model settings.
+
+    Node-id caching only changes how training runs (each row's current node is
+    kept beside the data instead of sending every deep tree to the executors at
+    each level); the fitted forest is the same. With a checkpoint folder set, the
+    cache's lineage is cut every ten levels.
+    """
     rf = RandomForestClassifier(featuresCol="features", labelCol="label",
-                                numTrees=num_trees, maxDepth=max_depth)
+                                numTrees=num_trees, maxDepth=max_depth, cacheNodeIds=True)
     return rf.setSeed(seed) if seed is not None else rf
 
 
