@@ -22,7 +22,7 @@ OVERS_PATTERN = r"^[0-9]+([.][0-5])?\z"
 
 # Exact type for summing stored rates and counts; means divide once at the end so
 # that the result does not depend on how rows are spread over partitions.
-EXACT = "decimal(24,6)"
+EXACT = "decimal(18,6)"
 
 
 def _col(c: str | Column) -> Column:

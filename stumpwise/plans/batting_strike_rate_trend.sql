@@ -6,9 +6,9 @@ WITH latest AS (
   SELECT regexp_replace(file_name, '[.]csv$', '') AS title,
          CASE WHEN regexp_full_match(start_date, '[0-9]{1,2} [A-Za-z]{3} [0-9]{4}')
               THEN year(try_strptime(start_date, '%d %b %Y')) END AS year,
-         CASE WHEN trim(sr) = '-' THEN 0::DECIMAL(24,6)
+         CASE WHEN trim(sr) = '-' THEN 0::DECIMAL(18,6)
               WHEN regexp_full_match(trim(sr), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-              THEN TRY_CAST(trim(sr) AS DECIMAL(24,6)) END AS rate
+              THEN TRY_CAST(trim(sr) AS DECIMAL(18,6)) END AS rate
   FROM latest
 )
 SELECT title, CAST(year AS INTEGER) AS year, sum(rate)::DOUBLE / count(rate) AS mean_strike_rate

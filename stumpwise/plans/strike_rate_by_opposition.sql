@@ -5,9 +5,9 @@ WITH latest AS (
 ), cleaned AS (
   SELECT CASE WHEN strpos(file_name, '_') > 0 THEN string_split(file_name, '_')[-2] END AS player,
          trim(regexp_replace(opposition, '^v ', '')) AS opposition,
-         CASE WHEN trim(sr) = '-' THEN 0::DECIMAL(24,6)
+         CASE WHEN trim(sr) = '-' THEN 0::DECIMAL(18,6)
               WHEN regexp_full_match(trim(sr), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-              THEN TRY_CAST(trim(sr) AS DECIMAL(24,6)) END AS rate
+              THEN TRY_CAST(trim(sr) AS DECIMAL(18,6)) END AS rate
   FROM latest
 )
 SELECT player, opposition, count(*) AS innings, sum(rate)::DOUBLE / count(rate) AS mean_strike_rate

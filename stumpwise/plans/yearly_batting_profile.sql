@@ -11,18 +11,18 @@ WITH latest AS (
   FROM latest
 ), cleaned AS (
   SELECT player, season,
-    CASE WHEN runs_t IN ('DNB', 'TDNB', '-') THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(runs_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(runs_t AS DECIMAL(24,6)) END AS runs,
-    CASE WHEN mins_t = '-' THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(mins_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(mins_t AS DECIMAL(24,6)) END AS mins,
-    CASE WHEN bf_t = '-' THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(bf_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(bf_t AS DECIMAL(24,6)) END AS bf,
-    CASE WHEN fours_t = '-' THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(fours_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(fours_t AS DECIMAL(24,6)) END AS fours,
-    CASE WHEN sixes_t = '-' THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(sixes_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(sixes_t AS DECIMAL(24,6)) END AS sixes,
-    CASE WHEN sr_t = '-' THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(sr_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(sr_t AS DECIMAL(24,6)) END AS sr
+    CASE WHEN runs_t IN ('DNB', 'TDNB', '-') THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(runs_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(runs_t AS DECIMAL(18,6)) END AS runs,
+    CASE WHEN mins_t = '-' THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(mins_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(mins_t AS DECIMAL(18,6)) END AS mins,
+    CASE WHEN bf_t = '-' THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(bf_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(bf_t AS DECIMAL(18,6)) END AS bf,
+    CASE WHEN fours_t = '-' THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(fours_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(fours_t AS DECIMAL(18,6)) END AS fours,
+    CASE WHEN sixes_t = '-' THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(sixes_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(sixes_t AS DECIMAL(18,6)) END AS sixes,
+    CASE WHEN sr_t = '-' THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(sr_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(sr_t AS DECIMAL(18,6)) END AS sr
   FROM cells
 )
 SELECT player, season,

@@ -10,16 +10,16 @@ WITH latest AS (
   FROM latest
 ), cleaned AS (
   SELECT player, season,
-    CASE WHEN overs_t IN ('DNB', 'TDNB', '-') THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(overs_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN trunc(TRY_CAST(overs_t AS DECIMAL(24,6)))::DECIMAL(24,6) END AS overs,
-    CASE WHEN mdns_t = '-' THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(mdns_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(mdns_t AS DECIMAL(24,6)) END AS mdns,
-    CASE WHEN runs_t = '-' THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(runs_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(runs_t AS DECIMAL(24,6)) END AS runs,
-    CASE WHEN wkts_t = '-' THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(wkts_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(wkts_t AS DECIMAL(24,6)) END AS wkts,
-    CASE WHEN econ_t = '-' THEN 0::DECIMAL(24,6)
-         WHEN regexp_full_match(econ_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(econ_t AS DECIMAL(24,6)) END AS econ
+    CASE WHEN overs_t IN ('DNB', 'TDNB', '-') THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(overs_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN trunc(TRY_CAST(overs_t AS DECIMAL(18,6)))::DECIMAL(18,6) END AS overs,
+    CASE WHEN mdns_t = '-' THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(mdns_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(mdns_t AS DECIMAL(18,6)) END AS mdns,
+    CASE WHEN runs_t = '-' THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(runs_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(runs_t AS DECIMAL(18,6)) END AS runs,
+    CASE WHEN wkts_t = '-' THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(wkts_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(wkts_t AS DECIMAL(18,6)) END AS wkts,
+    CASE WHEN econ_t = '-' THEN 0::DECIMAL(18,6)
+         WHEN regexp_full_match(econ_t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(econ_t AS DECIMAL(18,6)) END AS econ
   FROM cells
 )
 SELECT player, season,
