@@ -128,12 +128,29 @@ def prepared_rows(spark: SparkSession, tables_dir: str, teams: Sequence[str] | N
     return with_split(match_shortlist(spark, tables_dir, teams), seed, test_fraction)
 
 
+def training_rows(model: MatchWinnerModel, rows: DataFrame,
+                  rows_per_partition: int = 100) -> DataFrame:
+    """Encoded training rows in a fixed layout, persisted for the many passes of tree growing.
+
+    MLlib draws each tree's bootstrap per partition, so the forest depends on how
+    rows are partitioned and ordered. Rows are therefore hash-partitioned by
+    ``match_ref`` and sorted within partitions, into as many partitions as the
+    cluster runs tasks at once (fewer for small inputs): the same data on the same
+    cluster always grows the same forest, whatever the session's shuffle setting.
+    """
+    train = model.encode(rows.where(F.col("split") == "train")).select("match_ref", "features", "label")
+    count = train.count()
+    parallelism = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(parallelism, -(-count // rows_per_partition)))
+    return (train.repartition(parts, "match_ref").sortWithinPartitions("match_ref")
+                 .select("features", "label").persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def fit_model(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
               seed: int = FOREST_SEED) -> MatchWinnerModel:
     """Fit encoders on all rows and the forest on the training side."""
     model = MatchWinnerModel(encoder_pipeline().fit(rows))
-    train = model.encode(rows.where(F.col("split") == "train")) \
-                 .select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_rows(model, rows)
     try:
         model.forest = forest(num_trees, max_depth, seed).fit(train)
     finally:
@@ -243,8 +260,7 @@ def match_winner_tuning(spark: SparkSession, tables_dir: str, teams: Sequence[st
     """Mean two-fold accuracy of each grid point on the training rows, and the chosen one."""
     rows = prepared_rows(spark, tables_dir, teams)
     model = MatchWinnerModel(encoder_pipeline().fit(rows))
-    train = model.encode(rows.where(F.col("split") == "train")) \
-                 .select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    train = training_rows(model, rows)
     try:
         grid, metrics, _ = tune(train, trees, depths, parallelism=parallelism)
     finally:
