@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from stumpwise.operators.latest import latest_rows
+
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()), T.StructField("version", T.LongType()),
@@ -97,6 +99,10 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
         return False
 
     columns = batch.columns
+    # One row per key first: copies of a hot key are combined before any shuffle
+    # (the ranking window limits each key's group map-side), so no bucket task
+    # receives a large share of the batch.
+    batch = latest_rows(batch, keys, order)
     incoming = batch.withColumn("merge_bucket", bucket_of(keys, buckets))
     touched = sorted(r[0] for r in incoming.select("merge_bucket").distinct().collect())
     if not touched:

@@ -89,8 +89,8 @@ def squad_roster_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_squad_roster(spark, tables_dir, out)
 
 
-def latest_usable_innings_pages(pages: DataFrame, kind: str) -> DataFrame:
-    """Usable fetches that are the latest fetch of their address, for one innings kind.
+def latest_usable_innings_pages(pages: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """(usable fetches of one innings kind, ids of the latest fetch of each address).
 
     The latest fetch is chosen on the small columns only; pages are then parsed
     where they were read and joined to the chosen ids afterwards, so the HTML is
