@@ -195,7 +195,7 @@ def team_vocabulary(spark: SparkSession, tables_dir: str,
                                  for c in ENCODED_COLUMNS]))
     counts = rows.select(values.alias("v")).select("v.*") \
                  .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
-    return counts.join(F.broadcast(indices), ["column_name", "value"]) \
+    return counts.join(indices, ["column_name", "value"]) \
                  .select("column_name", "value", "frequency", "idx")
 
 
