@@ -52,10 +52,22 @@ def split_bucket(key: Column, seed: int = SEED) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 10_000 / 10_000.0
 
 
-def with_split(rows: DataFrame, seed: int = SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
-    """Adds ``split`` ('train' or 'test'); adding rows never moves an existing one."""
-    side = F.when(split_bucket(F.col("match_ref"), seed) < test_fraction, "test").otherwise("train")
-    return rows.withColumn("split", side)
+def with_split(rows: DataFrame, seed: int = SEED, test_fraction: float = TEST_FRACTION,
+               method: str = "hash") -> DataFrame:
+    """Adds ``split`` ('train' or 'test').
+
+    ``method="hash"`` (default) buckets each row by its ``match_ref`` and the seed:
+    the same on any partitioning and rerun, and adding rows never moves an existing
+    one. ``method="random"`` draws a seeded uniform number per row like
+    ``DataFrame.randomSplit``, which depends on how rows are partitioned.
+    """
+    if method == "hash":
+        draw = split_bucket(F.col("match_ref"), seed)
+    elif method == "random":
+        draw = F.rand(seed)
+    else:
+        raise ValueError(f"unknown split method {method!r}")
+    return rows.withColumn("split", F.when(draw < test_fraction, "test").otherwise("train"))
 
 
 def encoder_pipeline() -> Pipeline:

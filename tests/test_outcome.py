@@ -78,3 +78,12 @@ def test_small_grid_tuning(spark, small_model):
     assert grid == [(3, 2), (3, 4), (5, 2), (5, 4)]
     assert len(metrics) == 4 and all(0 <= m <= 1 for m in metrics)
     assert best.getNumTrees == grid[int(np.argmax(metrics))][0]
+
+
+def test_random_split_option_is_complete_and_disjoint(spark, sf001):
+    rows = outcome.prepared_rows(spark, sf001).drop("split")
+    sides = outcome.with_split(rows, method="random").groupBy("split").count().collect()
+    counts = {r.split: r["count"] for r in sides}
+    assert sum(counts.values()) == rows.count() and set(counts) == {"train", "test"}
+    with pytest.raises(ValueError):
+        outcome.with_split(rows, method="other")
