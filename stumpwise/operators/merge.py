@@ -19,6 +19,12 @@ Merging a batch:
 So the result is the same for any split of the input into batches and any
 batch order, and each merge rewrites the touched buckets only. Choose
 ``buckets`` so a bucket is a few hundred megabytes at the table's expected size.
+
+The manifest gets one small file per commit. Every ``COMPACT_EVERY`` commits its
+content (newest folder per bucket, and every committed batch id) is written as
+one file into a new generation folder; readers use the newest generation only,
+so a long-running stream does not list ever more files. Older generations are
+left in place.
 """
 
 from __future__ import annotations
@@ -35,6 +41,7 @@ from pyspark.sql.utils import AnalysisException
 from stumpwise.operators.latest import latest_rows
 
 MANIFEST = "_manifest"
+COMPACT_EVERY = 50
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("batch_id", T.StringType()), T.StructField("version", T.LongType()),
     T.StructField("bucket", T.IntegerType()), T.StructField("path", T.StringType()),
@@ -42,11 +49,24 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
+_GENERATIONS = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("gen", T.IntegerType())])
+
+
+def _manifest_with_gen(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
+    """The newest manifest generation and its number (``None, -1`` before any commit)."""
+    path = os.path.join(root, MANIFEST)
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(root, MANIFEST))
+        every = spark.read.schema(_GENERATIONS).option("basePath", path).parquet(path)
+        gen = every.agg(F.max("gen")).first()[0]
     except AnalysisException:
-        return None
+        return None, -1
+    if gen is None:
+        return None, -1
+    return every.where(F.col("gen") == gen).drop("gen"), gen
+
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    return _manifest_with_gen(spark, root)[0]
 
 
 def _state(spark: SparkSession, root: str, batch_ids: Sequence[str] = ()):
@@ -128,11 +148,38 @@ def _commit(spark: SparkSession, root: str, batch_id: str, version: int,
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     entries = [(batch_id, version, b, p, now) for b, p in written] or \
               [(batch_id, version, -1, "", now)]
+    _, gen = _manifest_with_gen(spark, root)
+    gen = max(gen, 0)
     spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1) \
-         .write.mode("append").parquet(os.path.join(root, MANIFEST))
+         .write.mode("append").parquet(os.path.join(root, MANIFEST, f"gen={gen}"))
+    if version % COMPACT_EVERY == COMPACT_EVERY - 1:
+        compact_manifest(spark, root)
     return True
 
 
+def compact_manifest(spark: SparkSession, root: str) -> int:
+    """Write the manifest's content as one file in a new generation; returns its number.
+
+    Kept: the newest entry of every bucket, and one entry per committed batch id (so
+    replays are still recognised). The new generation is written completely before
+    readers switch to it.
+    """
+    log, gen = _manifest_with_gen(spark, root)
+    if log is None:
+        return -1
+    newest = (log.where(F.col("bucket") >= 0).groupBy("bucket")
+                 .agg(F.max_by(F.struct(*MANIFEST_SCHEMA.names), "version").alias("e"))
+                 .select("e.*"))
+    batches = (log.groupBy("batch_id")
+                  .agg(F.max("version").alias("version"), F.max("committed_at").alias("committed_at"))
+                  .select("batch_id", "version", F.lit(-1).alias("bucket"), F.lit("").alias("path"),
+                          "committed_at"))
+    compacted = newest.select(*MANIFEST_SCHEMA.names).unionByName(batches)
+    compacted.coalesce(1).write.mode("overwrite") \
+             .parquet(os.path.join(root, MANIFEST, f"gen={gen + 1}"))
+    return gen + 1
+
+
 def merge_batches(spark: SparkSession, root: str, batches: Iterable[tuple[str, DataFrame]],
                   keys: Sequence[str], order: str, buckets: int = 16) -> list[str]:
     """Merge batches in the given order, skipping committed ones; returns the merged ids.

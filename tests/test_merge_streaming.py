@@ -147,3 +147,18 @@ def test_batches_of_every_permutation(spark, scratch_dir):
         upsert_innings(spark, target, [(f"b{i}", frame(spark, parts[i])) for i in order], buckets=2)
         got = {(r.file_name, r.match_ref): r.loaded_at for r in read_innings_target(spark, target).collect()}
         assert got == want
+
+
+def test_manifest_compaction_keeps_state(spark, scratch_dir, monkeypatch):
+    from stumpwise.operators import merge
+    monkeypatch.setattr(merge, "COMPACT_EVERY", 3)
+    rows = deliveries()
+    target = os.path.join(scratch_dir, "t")
+    batches = [(f"b{i}", frame(spark, [r])) for i, r in enumerate(rows)]
+    upsert_innings(spark, target, batches, "batting", buckets=4)
+    gens = sorted(os.listdir(os.path.join(target, merge.MANIFEST)))
+    assert len([g for g in gens if g.startswith("gen=")]) >= 3
+    got = {(r.file_name, r.match_ref): r.loaded_at for r in read_innings_target(spark, target).collect()}
+    assert got == {k: v[16] for k, v in latest_by_hand(rows).items()}
+    # Every batch is still known after compaction: rerunning them changes nothing.
+    assert upsert_innings(spark, target, batches, "batting", buckets=4) == []
