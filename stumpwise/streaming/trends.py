@@ -67,8 +67,8 @@ def _contributions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         if int(best["loaded_us"]) <= loaded_us:
             return
         if year is not None and not pd.isna(year):
-            out.append((title, int(year), -(rate or 0) if rate is not None else 0,
-                        -1 if rate is not None else 0, -1))
+            has_rate = rate is not None
+            out.append((title, int(year), -rate if has_rate else 0, -1 if has_rate else 0, -1))
     year = None if pd.isna(best["year"]) else int(best["year"])
     rate = None if pd.isna(best["rate"]) else int(best["rate"])
     if year is not None:
