@@ -67,3 +67,28 @@ def test_results_and_team_files(spark, data_root, scratch_dir):
     back = exports.read_team_ranking_csv(spark, kpath).toPandas()
     assert back.team_name.tolist() == ranking.team_name.tolist()
     assert back.team_ranking.tolist() == ranking.team_ranking.tolist()
+
+
+def test_odd_file_names_and_header_only_file(spark, scratch_dir):
+    from stumpwise.functions.names import player_from_file_name, title_from_file_name
+    folder = os.path.join(scratch_dir, "odd_names")
+    os.makedirs(folder)
+    header = ",".join(raw for raw, _ in exports.BATTING_HEADER)
+    line = "0,12*,20,15,1,0,80.00,3,not out,1,,v A,G,3 Mar 2015,ODI # 1"
+    names = ["A B_batting.csv", "C+D_batting.csv", "old_E_F_batting.csv", "GH-batting.csv"]
+    for name in names:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(header + "\n" + line + "\n")
+    with open(os.path.join(folder, "Empty_batting.csv"), "w") as f:
+        f.write(header + "\n")
+    got = exports.read_innings_csv(spark, folder, "batting").select(
+        "file_name", player_from_file_name("file_name").alias("player"),
+        title_from_file_name("file_name").alias("title"), "runs", "start_date").collect()
+    by_file = {r.file_name: r for r in got}
+    assert set(by_file) == set(names)
+    assert by_file["A B_batting.csv"].player == "A B"
+    assert by_file["C+D_batting.csv"].player == "C+D"
+    assert by_file["old_E_F_batting.csv"].player == "F"
+    assert by_file["GH-batting.csv"].player is None
+    assert by_file["C+D_batting.csv"].title == "C+D_batting"
+    assert all(r.runs == "12*" and r.start_date == "3 Mar 2015" for r in got)
