@@ -121,3 +121,26 @@ def test_latest_fetches_and_coverage(spark, sf001):
             assert bool(mine.loc[r.url, "usable"]) == bool(r.status == 200 and r.html is not None)
     cov = pages.squad_page_coverage(spark, sf001).toPandas()
     assert len(cov) == pages.squad_roster(spark, sf001).count()
+
+
+def test_coverage_matches_ids_exactly(spark, scratch_dir):
+    import datetime as dt
+    from stumpwise.sources.tables import PAGES
+    t = dt.datetime(2024, 1, 1)
+    # Made-up squad page listing players 1, 12 and 123.
+    squad = ('<a class="data-link" href="/content/player/1.html">One</a>'
+             '<a class="data-link" href="/content/player/12.html">Twelve</a>'
+             '<a class="data-link" href="/content/player/123.html">Onetwothree</a>')
+    spark.createDataFrame([(1, "https://x.test/team/a/squad", t, 200, squad)], PAGES) \
+         .write.parquet(f"{scratch_dir}/squad_pages.parquet")
+    # Made-up crawl: batting for 12, bowling for 12 failed (404), bowling for 123.
+    innings = [
+        (10, "https://s.test/player/12/innings?type=batting", t, 200, "<table></table>"),
+        (11, "https://s.test/player/12/innings?type=bowling", t, 404, "not found"),
+        (12, "https://s.test/player/123/innings?type=bowling", t, 200, "<table></table>"),
+    ]
+    spark.createDataFrame(innings, PAGES).write.parquet(f"{scratch_dir}/innings_pages.parquet")
+    got = {r.player_id: (r.player_name, r.has_batting_page, r.has_bowling_page)
+           for r in pages.squad_page_coverage(spark, scratch_dir).collect()}
+    assert got == {"1": ("One", False, False), "12": ("Twelve", True, False),
+                   "123": ("Onetwothree", False, True)}
