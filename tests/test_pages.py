@@ -144,3 +144,19 @@ def test_coverage_matches_ids_exactly(spark, scratch_dir):
            for r in pages.squad_page_coverage(spark, scratch_dir).collect()}
     assert got == {"1": ("One", False, False), "12": ("Twelve", True, False),
                    "123": ("Onetwothree", False, True)}
+
+
+def test_latest_fetch_ties_and_unusable_latest(spark, scratch_dir):
+    import datetime as dt
+    from stumpwise.sources.tables import PAGES
+    t = dt.datetime(2024, 1, 1)
+    # Made-up fetches: two at the same time (greater id wins), and a newer failed fetch.
+    rows = [(1, "u1", t, 200, "<p>a</p>"), (2, "u1", t, 500, None),
+            (3, "u2", t, 200, "<p>b</p>"), (4, "u2", t + dt.timedelta(days=1), 200, None)]
+    for name in ("squad_pages", "innings_pages"):
+        spark.createDataFrame(rows, PAGES).write.parquet(f"{scratch_dir}/{name}.parquet")
+    got = {(r.kind, r.url): (r.page_id, r.status, r.usable, r.fetches)
+           for r in pages.latest_page_fetches(spark, scratch_dir).collect()}
+    for kind in ("squad", "innings"):
+        assert got[(kind, "u1")] == (2, 500, False, 2)
+        assert got[(kind, "u2")] == (4, 200, False, 2)
