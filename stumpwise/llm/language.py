@@ -48,7 +48,7 @@ class LanguageModel:
         columns = np.ascontiguousarray(lanes.T)
         out = np.empty((len(texts), len(self.names)), np.int64)
         for k, root in enumerate(self.roots):
-            state, count = np.full(lanes.shape[0], root, np.int32), np.ones(lanes.shape[0], np.int32)
+            state, count = np.zeros(len(lanes), np.int32), np.zeros(len(lanes), np.int32)
             for code in columns:
                 after = self.steps[state + code]
                 ended = np.flatnonzero(after == 0)

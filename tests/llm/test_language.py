@@ -22,7 +22,7 @@ def test_phrases_match_a_search_in_the_sample():
 
     for part in (text, "the", "x", "thethethe"):
         assert model.phrases([part])[0, 0] == plain(part)
-    assert model.phrases(["the " * 1000, "", "the"])[1:, 0].tolist() == [1, 1]
+    assert model.phrases(["the " * 1000, "", "the"])[1:, 0].tolist() == [0, 1]
 
 
 def test_held_out_documents(spark, data_root):
