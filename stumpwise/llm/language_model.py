@@ -197,7 +197,7 @@ def learn(docs: DataFrame, resolution: int = 500_000, most_frequent: int = 300_0
     return PairModel(counts, total, distinct, frequent, n.astype(float), follow, made)
 
 
-def score(docs: DataFrame, model: PairModel, smoothing: float = 50.0) -> DataFrame:
+def score(docs: DataFrame, model: PairModel, smoothing: float = 50.0, slice_tokens: int = 300_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known, base_score and score.
 
     ``base_score`` sums the log10 probability of every token by its exact count alone, half
@@ -212,45 +212,51 @@ def score(docs: DataFrame, model: PairModel, smoothing: float = 50.0) -> DataFra
 
     def run(batches):
         frequent, counts, follow, pairs = held.value
-        alone = np.append((counts + 0.5) / mass, 1.0)
+        alone = np.append((counts + 0.5) / mass, 1.0)  # the last entry serves all other words, whose id is -1
         left = np.append((counts - np.minimum(follow, counts) + smoothing) / (counts + smoothing), 1.0)
-        weight = np.append(counts + smoothing, 1.0)
+        weight, paired = np.append(counts + smoothing, 1.0), np.append(counts >= pairs.least, False)
         logs, look_up = np.log10(alone), frequent.get
+
+        def scored(rows, doc_ids, tokens, starts):
+            """Texts one after the other: each one's end stands before the next one's first word."""
+            ids = np.array([look_up(t, -1) for t in (END, *tokens)], np.int64)
+            before, own = ids[:-1], ids[1:]
+            ratio = left[before]
+            at = np.flatnonzero(paired[before] & paired[own])
+            keys = (before[at] << 32 | own[at]).astype(np.uint64)
+            ratio[at] += pairs.counts(keys) / weight[before[at]] / alone[own[at]]
+            known = np.add.reduceat((own >= 0).astype(np.int64), starts)
+            sums = (np.diff([*starts, len(own)]), known, np.add.reduceat(logs[own], starts), np.add.reduceat(np.log10(ratio), starts))
+            nothing = pa.nulls(len(rows), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), doc_ids, nothing, *map(pa.array, sums)], names=names)
+            rare = np.flatnonzero(own < 0)
+            owner = np.array(rows)[np.searchsorted(starts, rare, "right") - 1]
+            words = pa.array([tokens[i] for i in rare.tolist()], pa.binary())
+            empty = [pa.nulls(len(rare), a.type) for a in (doc_ids, *map(pa.array, sums))]
+            yield pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), empty[0], words, *empty[1:]], names=names)
+
+        names = ["row", "doc_id", "token", "n_tokens", "n_known", "known_score", "gain"]
         for batch in batches:
-            names = ("row", "doc_id", "token", "n", "n_tokens", "n_known", "known_score", "gain")
-            out: dict[str, list] = {name: [] for name in names}
-
-            def put(*values):
-                for column, value in zip(out.values(), values):
-                    column.append(value)
-
-            for row, doc_id, text in zip(*(batch.column(i).to_pylist() if i < 2 else batch.column(i) for i in range(3))):
-                tokens = tokens_of(text.as_py() or b"")
-                ids = np.array([look_up(t, -1) for t in (END, *tokens)], np.int64)
-                keys, at = _pair_keys(ids)
-                ratio = left[ids[:-1]]
-                ratio[at] += pairs.counts(keys) / weight[ids[at]] / alone[ids[at + 1]]
-                own = ids[1:]
-                known = int((own >= 0).sum())
-                put(row, doc_id, None, None, len(tokens), known, float(logs[own].sum()), float(np.log10(ratio).sum()))
-                if known < len(tokens):
-                    for token, n in Counter(tokens[i] for i in np.flatnonzero(own < 0)).items():
-                        put(row, None, token, n, None, None, None, None)
-            types = (pa.int64(), batch.schema.field(1).type, pa.binary(), pa.int64(), pa.int64(), pa.int64(),
-                     pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out.values(), types)], names=list(names))
+            first, tokens, starts = 0, [], []
+            rows = batch.column(0).to_pylist()
+            for i, text in enumerate(batch.column(2)):
+                starts.append(len(tokens))
+                tokens += tokens_of(text.as_py() or b"")
+                if len(tokens) > slice_tokens or i == len(rows) - 1:
+                    yield from scored(rows[first:i + 1], batch.column(1)[first:i + 1], tokens, starts)
+                    first, tokens, starts = i + 1, [], []
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     parts = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary"))
-             .mapInArrow(run, f"row long, doc_id {kind}, token binary, n long, n_tokens long, n_known long, "
+             .mapInArrow(run, f"row long, doc_id {kind}, token binary, n_tokens long, n_known long, "
                               "known_score double, gain double"))
     # A text's own row joins nothing; a key with a space in it spreads these rows like tokens.
     key = F.coalesce("token", F.concat(F.lit(" "), F.col("row").cast("string")).cast("binary"))
     rare = model.counts.toDF("rare", "count")
     alone = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / F.lit(mass))
-    base = F.sum(F.coalesce("known_score", F.lit(0.0)) + F.coalesce(F.col("n") * alone, F.lit(0.0)))
+    base = F.sum(F.coalesce("known_score", alone))
     return (parts.join(rare, key == F.col("rare"), "left").groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-                 F.sum(F.coalesce("n_known", F.when(F.col("count").isNotNull(), F.col("n")), F.lit(0))).alias("n_known"),
+                 F.sum(F.coalesce("n_known", F.col("count").isNotNull().cast("long"))).alias("n_known"),
                  base.alias("base_score"), (base + F.sum(F.coalesce("gain", F.lit(0.0)))).alias("score"))
             .drop("row"))
