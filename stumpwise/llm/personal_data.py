@@ -90,56 +90,71 @@ def typed_spans(text: Column) -> Column:
     return F.concat(*by_kind)
 
 
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+
+
+def _if_small(table: DataFrame, most_rows: int = 50_000) -> DataFrame:
+    """Broadcast a stored table of short rows if it has few of them."""
+    return F.broadcast(table) if table.count() <= most_rows else table
+
+
+def _mentions(found: DataFrame, context_words: int) -> DataFrame:
+    """(text_hash, kind, value, terms): each protected value with the words around it."""
+    # at most so many characters hold the words around a value; longer words identify nobody
+    reach, text = 40 * context_words, F.col("text")
+    before = F.regexp_extract(F.substring(text, F.greatest(F.col("start") - reach, F.lit(0)) + 1,
+                                          F.least(F.col("start"), F.lit(reach))),
+                              rf"(?:\S+\s+){{0,{context_words}}}\S*$", 0)
+    after = F.regexp_extract(F.substring(text, F.col("end") + 1, F.lit(reach)),
+                             rf"^\S*(?:\s+\S+){{0,{context_words}}}", 0)
+    return (found.where(F.size("spans") > 0).select(text_hash(text).alias("text_hash"), "text", F.inline("spans"))
+            .select("text_hash", "kind", "value", _words(F.concat_ws(" ", before, after)).alias("terms")).distinct())
+
+
 def disclosing_terms(found: DataFrame, context_words: int = 4, least_contexts: int = 3,
-                     threshold: float = 0.7, removal: float = 0.9) -> DataFrame:
-    """(term, kind): terms whose use near protected values discloses one of them.
+                     threshold: float = 0.7, removal: float = 0.9) -> tuple[DataFrame, DataFrame]:
+    """Terms whose use near protected values discloses one of them, and the texts that hold them.
 
     ``found`` has text and spans (of ``typed_spans``) of every document. A term is a word
     in lower case, near a value if it is among ``context_words`` words before or after it.
-    With p(v) the share of documents that hold value v and p(v|t) the share of those with
+    With p(v) the share of texts that hold value v and p(v|t) the share of those with
     term t, a term discloses log(p(v|t)/p(v)) / log(1/p(v)) of the value. Copies of a
-    passage say nothing new: only terms that stand near the value in ``least_contexts``
-    different wordings count. The kind is ``name`` from ``removal`` on (such terms all but
-    name the value and go), else ``term`` (they give way to a general label).
-    """
-    n_docs = found.count()
-    text = F.coalesce("text", F.lit(""))
-    # at most so many characters hold the words around a value; longer words identify nobody
-    reach = 40 * context_words
-    near = (found.where(F.size("spans") > 0).select(text.alias("text"), F.inline("spans"))
-            .select("kind", "value",
-                    F.regexp_extract(F.substring(F.col("text"), F.greatest(F.col("start") - reach, F.lit(0)) + 1,
-                                                 F.least(F.col("start"), F.lit(reach))),
-                                     rf"(?:\S+\s+){{0,{context_words}}}\S*$", 0).alias("before"),
-                    F.regexp_extract(F.substring(F.col("text"), F.col("end") + 1, F.lit(reach)),
-                                     rf"^\S*(?:\s+\S+){{0,{context_words}}}", 0).alias("after")))
-    wording = F.xxhash64("before", "after")
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit(_TERM), F.lit(0)))
-    linked = (near.select("kind", "value", wording.alias("wording"), F.explode(terms).alias("term"))
-              .distinct().groupBy("kind", "value", "term").count().where(F.col("count") >= least_contexts))
-    linked = cut_lineage(linked.select("kind", "value", "term"))
-    if not linked.count():
-        return linked.select("term", F.lit("term").alias("kind"))
+    passage, edited ones too, say nothing new: only terms that stand near the value in
+    ``least_contexts`` different wordings count.
 
+    The first table is (term, kind): ``name`` from ``removal`` on (such terms all but name
+    the value and go), else ``term`` (they give way to a general label). The second is
+    (text_hash, term) for all terms that were looked into.
+    """
+    n_texts = F.lit(max(2, found.count()))
+    mentions = cut_lineage(_mentions(found, context_words))
+    value = ["kind", "value"]
+    each = mentions.select(*value, "terms").distinct().select(
+        *value, (1 / F.size("terms")).alias("part"), F.explode("terms").alias("term"))
+    near = each.groupBy(*value, "term").agg(F.count(F.lit(1)).alias("n"), F.sum("part").alias("parts"))
+    # Two wordings of an edited copy share more than three quarters of their words, on average over all of them.
+    shared = F.sum(F.col("n") * F.col("n")) / F.sum("parts") / F.sum("n")
+    varied = near.groupBy(*value).agg(shared.alias("shared")).where("shared <= 0.75").select(*value)
+    n_value = mentions.groupBy(*value).agg(F.countDistinct("text_hash").alias("n_value"))
+    own = F.log(n_texts / F.col("n_value")) + 1e-9
+    # A word beside many other values, like an article, can't reach the threshold: no need to count it everywhere.
+    beside = (mentions.select("text_hash", F.explode("terms").alias("term")).groupBy("term")
+              .agg(F.countDistinct("text_hash").alias("beside")))
+    linked = cut_lineage(near.where(F.col("n") >= least_contexts).join(varied, value).join(n_value, value).join(beside, "term")
+                         .where(F.log(n_texts / F.greatest("beside", "n_value")) / own >= threshold)
+                         .select(*value, "n_value", "term"))
     asked = cut_lineage(linked.select("term").distinct())
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
-    inside = found.select("spans", F.explode(words).alias("term"))
-    if asked.count() <= 100_000:
-        inside = inside.join(F.broadcast(asked), "term")
-    else:
-        inside = inside.join(asked, "term")
-    used = inside.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    both = (inside.where(F.size("spans") > 0)
-            .select("term", F.explode(F.array_distinct(F.transform("spans", lambda s: F.struct(s["kind"], s["value"])))).alias("v"))
-            .select("term", "v.kind", "v.value").groupBy("term", "kind", "value").agg(F.count(F.lit(1)).alias("n_both")))
-    held = (found.where(F.size("spans") > 0)
-            .select(F.explode(F.array_distinct(F.transform("spans", lambda s: F.struct(s["kind"], s["value"])))).alias("v"))
-            .select("v.kind", "v.value").groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n_value")))
-    own = F.greatest(F.log(n_docs / F.col("n_value")), F.lit(1e-9))
-    degree = F.log(F.col("n_both") * n_docs / (F.col("n_term") * F.col("n_value"))) / own
-    return (linked.join(both, ["term", "kind", "value"]).join(used, "term").join(held, ["kind", "value"])
-            .groupBy("term").agg(F.max(degree).alias("degree")).where(F.col("degree") >= threshold)
-            .select("term", F.when(F.col("degree") >= removal, "name").otherwise("term").alias("kind")))
+    holds = cut_lineage(found.select(text_hash(F.col("text")).alias("text_hash"), F.explode(_words(F.col("text"))).alias("term"))
+                        .join(_if_small(asked), "term").distinct())
+    n_term = holds.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    both = (mentions.select("text_hash", *value).distinct().join(holds, "text_hash")
+            .groupBy("term", *value).agg(F.count(F.lit(1)).alias("n_both")))
+    degree = F.log(F.col("n_both") * n_texts / (F.col("n_term") * F.col("n_value"))) / own
+    terms = (linked.join(both, ["term", *value]).join(n_term, "term").groupBy("term").agg(F.max(degree).alias("degree"))
+             .where(F.col("degree") >= threshold)
+             .select("term", F.when(F.col("degree") >= removal, "name").otherwise("term").alias("kind")))
+    return terms, holds.select("text_hash", "term")
 
 
 def find_personal_data(docs: DataFrame, **settings) -> DataFrame:
@@ -147,23 +162,18 @@ def find_personal_data(docs: DataFrame, **settings) -> DataFrame:
 
     Kinds are email, ip, card and phone, then ``name`` and ``term`` for disclosing terms
     (``settings`` are those of ``disclosing_terms``); within a kind, spans are in text order
-    and do not overlap. A null or empty text has none. Repeated rows are treated alike. An existing
-    column ``spans`` is replaced.
+    and do not overlap. A null or empty text has none. Repeated rows are treated alike. An
+    existing column ``spans`` is replaced.
     """
-    text = F.coalesce("text", F.lit(""))
+    text, kinds = F.coalesce("text", F.lit("")), ("name", "term")
     base = docs.withColumn("spans", typed_spans(text))
-    terms = cut_lineage(disclosing_terms(base.select("text", "spans"), **settings))
-    if not terms.count():
-        return base
-    # Which texts hold which terms: joined by word, so a text's search pattern has its own terms only.
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
-    asked = docs.select(text_hash(F.col("text")).alias("_hash"), F.explode(words).alias("term"))
-    named = asked.join(F.broadcast(terms) if terms.count() <= 100_000 else terms, "term")
+    terms, holds = disclosing_terms(base.select("text", "spans"), **settings)
+    # A text is searched for its own terms only.
     quoted = F.concat(F.lit(r"\Q"), F.col("term"), F.lit(r"\E"))
-    kinds = ("name", "term")
-    named = named.groupBy("_hash").agg(*(F.array_join(F.sort_array(F.collect_set(
-        F.when(F.col("kind") == kind, quoted)), asc=False), "|").alias(f"_{kind}s") for kind in kinds))
-    joined = base.join(named, text_hash(base["text"]) == named["_hash"], "left")
+    named = cut_lineage(holds.join(terms, "term").groupBy(F.col("text_hash").alias("_hash")).agg(*(
+        F.array_join(F.sort_array(F.collect_set(F.when(F.col("kind") == kind, quoted)), asc=False), "|").alias(f"_{kind}s")
+        for kind in kinds)))
+    joined = base.join(_if_small(named), text_hash(base["text"]) == F.col("_hash"), "left")
 
     def more(kind: str) -> Column:
         either = F.coalesce(F.col(f"_{kind}s"), F.lit(""))

@@ -91,8 +91,8 @@ def most_rejected(n: Column, share: float, chance: Column) -> Column:
 def learn_thresholds(counts: DataFrame, labels: DataFrame, share: float = 0.02, chance: float = 0.05) -> DataFrame:
     """(lang, rule, threshold): a document of that language fails at the threshold or above.
 
-    ``counts`` comes from ``measured``, ``labels`` has doc_id and quality (1: good, 0: bad;
-    null labels are ignored). All rules together reject more than ``share`` of the good
+    ``counts`` are the stored rows of ``measured`` (they are read several times), ``labels``
+    has doc_id and quality (1: good, 0: bad; null labels are ignored). All rules together reject more than ``share`` of the good
     documents of some language with at most ``chance``. A rule gets a threshold in a
     language only where that rejects more bad than good documents; of those, the one
     with the greatest surplus. Without enough labels there is none.
