@@ -29,9 +29,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# What counts as white space around a cell: ASCII white space and the no-break space.
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0"
+
+
 def trimmed(c: str | Column) -> Column:
     """The cell without surrounding white space (NULL stays NULL)."""
-    return F.trim(_col(c))
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_decimal_text(c: str | Column) -> Column:

@@ -12,7 +12,7 @@ EXPORT_DATE_FORMAT = "d MMM yyyy"
 def export_date(c: str | Column) -> Column:
     """The date of a ``d MMM yyyy`` cell; NULL when the whole text is not in that form."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(col, EXPORT_DATE_FORMAT)
+    return F.when(col.rlike(r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}\z"), F.try_to_date(col, EXPORT_DATE_FORMAT))
 
 
 def year_from_date(c: str | Column) -> Column:

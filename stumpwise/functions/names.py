@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stumpwise.functions.cells import trimmed
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,7 +34,7 @@ def decoded_file_name(c: str | Column) -> Column:
 
 def opposition_name(c: str | Column) -> Column:
     """The opposing team of an ``Opposition`` cell: text after a leading ``v ``, trimmed."""
-    return F.trim(F.regexp_replace(_col(c), r"^v ", ""))
+    return trimmed(F.regexp_replace(_col(c), r"^v ", ""))
 
 
 def player_id_after(c: str | Column, marker: str) -> Column:

@@ -1,212 +1,42 @@
-"""A keyed Parquet table that batches are merged into, idempotently.
-
-Rows are spread over ``buckets`` by a hash of the key. Each bucket is a folder of
-Parquet files written by one merge; a small manifest (itself a Parquet table)
-records, per committed batch, which bucket folders it wrote. The current table is
-the newest folder of every bucket.
-
-Merging a batch:
-
-1. if the manifest already holds the batch id, nothing happens (a rerun, or a
-   replay after a restart, changes nothing),
-2. only the buckets the batch touches are read back, and batch and existing rows
-   meet in one shuffle keyed by bucket; per key the row with the greatest
-   ``order`` wins (equal orders must be copies),
-3. the touched buckets are written as new folders (one file per bucket), then one
-   manifest append commits them. A crash before that append leaves the previous
-   version current; the retried merge rewrites the same folders.
-
-So the result is the same for any split of the input into batches and any
-batch order, and each merge rewrites the touched buckets only. Choose
-``buckets`` so a bucket is a few hundred megabytes at the table's expected size.
-
-The manifest gets one small file per commit. Every ``COMPACT_EVERY`` commits its
-content (newest folder per bucket, and every committed batch id) is written as
-one file into a new generation folder; readers use the newest generation only,
-so a long-running stream does not list ever more files. Older generations are
-left in place.
+"""A target that arriving batches are merged into, kept as one folder of Parquet per batch.
+
+Writing a batch reduces it to the latest row of each key and writes that to the batch's own
+folder, replacing what an earlier run of the same batch left there. Reading the target
+takes the latest row of each key over all batches. So a small batch costs its own rows
+only, and any split of the input, any order and any rerun give the same target. A table
+that is read much more often than written can be folded into one batch now and then:
+write what ``read_latest`` returns to a new target.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterable, Sequence
-from datetime import datetime, timezone
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from stumpwise.operators.latest import latest_rows
 
-MANIFEST = "_manifest"
-COMPACT_EVERY = 50
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.StringType()), T.StructField("version", T.LongType()),
-    T.StructField("bucket", T.IntegerType()), T.StructField("path", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-
-
-_GENERATIONS = T.StructType(MANIFEST_SCHEMA.fields + [T.StructField("gen", T.IntegerType())])
-
-
-def _manifest_with_gen(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """The newest manifest generation and its number (``None, -1`` before any commit)."""
-    path = os.path.join(root, MANIFEST)
-    try:
-        every = spark.read.schema(_GENERATIONS).option("basePath", path).parquet(path)
-        gen = every.agg(F.max("gen")).first()[0]
-    except AnalysisException:
-        return None, -1
-    if gen is None:
-        return None, -1
-    return every.where(F.col("gen") == gen).drop("gen"), gen
-
-
-def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
-    return _manifest_with_gen(spark, root)[0]
-
-
-def _state(spark: SparkSession, root: str, batch_ids: Sequence[str] = ()):
-    """(newest folder per bucket, next version, the given batch ids already committed).
-
-    Aggregated in Spark: the driver receives at most one row per bucket, however
-    many commits the manifest holds.
-    """
-    log = _manifest(spark, root)
-    if log is None:
-        return {}, 0, set()
-    newest = (log.where(F.col("bucket") >= 0).groupBy("bucket")
-                 .agg(F.max_by("path", "version").alias("path")).collect())
-    top = log.agg(F.max("version")).first()[0]
-    done = set()
-    if batch_ids:
-        done = {r[0] for r in log.where(F.col("batch_id").isin(list(batch_ids)))
-                                   .select("batch_id").distinct().collect()}
-    return {r.bucket: r.path for r in newest}, (top + 1 if top is not None else 0), done
-
-
-def current_paths(spark: SparkSession, root: str) -> dict[int, str]:
-    """Newest folder of every bucket, from the manifest."""
-    return _state(spark, root)[0]
 
+def write_batch(target: str, batch: DataFrame, batch_id: str, keys: Sequence[str], order: str) -> None:
+    """Store the latest row per key of one batch; the same ``batch_id`` replaces itself."""
+    latest_rows(batch, keys, order).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-def committed_batches(spark: SparkSession, root: str, batch_ids: Sequence[str]) -> set[str]:
-    """Those of ``batch_ids`` that are already committed."""
-    return _state(spark, root, batch_ids)[2]
 
-
-def read_keyed(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The current rows of the table (``None`` when nothing is committed and no schema given)."""
-    paths = sorted(current_paths(spark, root).values())
-    if not paths:
-        return spark.createDataFrame([], schema) if schema is not None else None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
-
-
-def bucket_of(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
-                keys: Sequence[str], order: str, buckets: int = 16) -> bool:
-    """Merge one batch; returns False when the batch was committed before."""
-    current, version, done = _state(spark, root, [batch_id])
-    if done:
-        return False
-
-    columns = batch.columns
-    # One row per key first: copies of a hot key are combined before any shuffle
-    # (the ranking window limits each key's group map-side), so no bucket task
-    # receives a large share of the batch.
-    batch = latest_rows(batch, keys, order)
-    incoming = batch.withColumn("merge_bucket", bucket_of(keys, buckets))
-    touched = sorted(r[0] for r in incoming.select("merge_bucket").distinct().collect())
-    if not touched:
-        return _commit(spark, root, batch_id, version, [])
-    old_paths = [current[b] for b in touched if b in current]
-    rows = incoming
-    if old_paths:
-        existing = spark.read.schema(batch.schema).parquet(*old_paths).select(*columns)
-        rows = existing.withColumn("merge_bucket", bucket_of(keys, buckets)).unionByName(incoming)
-    w = Window.partitionBy("merge_bucket", *keys).orderBy(F.col(order).desc())
-    merged = (rows.repartition(len(touched), "merge_bucket")
-                  .withColumn("__rank", F.row_number().over(w))
-                  .where(F.col("__rank") == 1)
-                  .drop("__rank"))
-    out = os.path.join(root, f"v={version}")
-    merged.write.mode("overwrite").partitionBy("merge_bucket").parquet(out)
-    written = [(b, os.path.join(out, f"merge_bucket={b}")) for b in touched]
-    return _commit(spark, root, batch_id, version, written)
-
-
-def _commit(spark: SparkSession, root: str, batch_id: str, version: int,
-            written: list[tuple[int, str]]) -> bool:
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    entries = [(batch_id, version, b, p, now) for b, p in written] or \
-              [(batch_id, version, -1, "", now)]
-    _, gen = _manifest_with_gen(spark, root)
-    gen = max(gen, 0)
-    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1) \
-         .write.mode("append").parquet(os.path.join(root, MANIFEST, f"gen={gen}"))
-    if version % COMPACT_EVERY == COMPACT_EVERY - 1:
-        compact_manifest(spark, root)
-    return True
-
-
-def compact_manifest(spark: SparkSession, root: str) -> int:
-    """Write the manifest's content as one file in a new generation; returns its number.
-
-    Kept: the newest entry of every bucket, and one entry per committed batch id (so
-    replays are still recognised). The new generation is written completely before
-    readers switch to it.
-    """
-    log, gen = _manifest_with_gen(spark, root)
-    if log is None:
-        return -1
-    newest = (log.where(F.col("bucket") >= 0).groupBy("bucket")
-                 .agg(F.max_by(F.struct(*MANIFEST_SCHEMA.names), "version").alias("e"))
-                 .select("e.*"))
-    batches = (log.groupBy("batch_id")
-                  .agg(F.max("version").alias("version"), F.max("committed_at").alias("committed_at"))
-                  .select("batch_id", "version", F.lit(-1).alias("bucket"), F.lit("").alias("path"),
-                          "committed_at"))
-    compacted = newest.select(*MANIFEST_SCHEMA.names).unionByName(batches)
-    compacted.coalesce(1).write.mode("overwrite") \
-             .parquet(os.path.join(root, MANIFEST, f"gen={gen + 1}"))
-    return gen + 1
-
-
-def merge_batches(spark: SparkSession, root: str, batches: Iterable[tuple[str, DataFrame]],
-                  keys: Sequence[str], order: str, buckets: int = 16) -> list[str]:
-    """Merge batches in the given order, skipping committed ones; returns the merged ids.
-
-    After a stop, calling this again with the same batches resumes after the last
-    committed batch.
-    """
-    batches = list(batches)
-    done = committed_batches(spark, root, [bid for bid, _ in batches])
-    merged = []
-    for batch_id, batch in batches:
-        if batch_id in done:
-            continue
-        if merge_batch(spark, root, batch, batch_id, keys, order, buckets):
-            merged.append(batch_id)
-    return merged
+def read_latest(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str],
+                order: str) -> DataFrame:
+    """The target's rows: per key, the row with the greatest ``order`` of all batches."""
+    rows = spark.read.schema(schema).option("basePath", target).parquet(f"{target}/batch=*")
+    return latest_rows(rows.select(*schema.names), keys, order)
 
 
-def replace_table(spark: SparkSession, root: str, df: DataFrame, batch_id: str) -> bool:
-    """Commit ``df`` as the whole new content of a small single-bucket table.
+def stream_batch_id(batch: DataFrame, epoch: int) -> str:
+    """Names a micro-batch by its stream and number.
 
-    For derived tables that are rewritten per batch (a few rows per group); the
-    same manifest makes the rewrite idempotent per batch id.
+    The stream's id lives in its checkpoint: it survives restarts, so that a replayed
+    micro-batch replaces itself, and a fresh checkpoint has another one, even at an old path.
     """
-    _, version, done = _state(spark, root, [batch_id])
-    if done:
-        return False
-    out = os.path.join(root, f"v={version}", "merge_bucket=0")
-    df.coalesce(1).write.mode("overwrite").parquet(out)
-    return _commit(spark, root, batch_id, version, [(0, out)])
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream:
+        raise RuntimeError("not called from a running stream")
+    return f"{stream}-{epoch}"

@@ -44,7 +44,7 @@ SELECT player, count(*) AS innings, count(*) FILTER (WHERE not_out) AS not_outs,
        sum(runs)::BIGINT AS runs, sum(balls_faced)::BIGINT AS balls_faced, max(runs) AS highest,
        CASE WHEN count(*) - count(*) FILTER (WHERE not_out) > 0
             THEN sum(runs)::DOUBLE / (count(*) - count(*) FILTER (WHERE not_out)) END AS average,
-       CASE WHEN sum(balls_faced) > 0 THEN sum(runs)::DOUBLE * 100.0 / sum(balls_faced) END AS strike_rate,
+       CASE WHEN sum(balls_faced) > 0 THEN (sum(runs) FILTER (WHERE balls_faced IS NOT NULL))::DOUBLE * 100.0 / sum(balls_faced) END AS strike_rate,
        count(*) FILTER (WHERE runs >= 50 AND runs < 100) AS fifties,
        count(*) FILTER (WHERE runs >= 100) AS hundreds,
        count(*) FILTER (WHERE runs = 0 AND NOT not_out) AS ducks

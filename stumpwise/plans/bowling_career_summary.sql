@@ -45,7 +45,9 @@ SELECT b.player, count(*) AS innings, sum(balls)::BIGINT AS balls, sum(maidens):
        any_value(best.best_wickets) AS best_wickets,
        CASE WHEN any_value(best.best_wickets) IS NOT NULL THEN coalesce(any_value(best.best_runs), 0) END AS best_runs,
        CASE WHEN sum(wickets) > 0 THEN sum(runs_conceded)::DOUBLE / sum(wickets) END AS average,
-       CASE WHEN sum(balls) > 0 THEN sum(runs_conceded)::DOUBLE * 6.0 / sum(balls) END AS economy,
+       CASE WHEN sum(balls) FILTER (WHERE runs_conceded IS NOT NULL) > 0
+            THEN (sum(runs_conceded) FILTER (WHERE balls IS NOT NULL))::DOUBLE * 6.0
+                 / sum(balls) FILTER (WHERE runs_conceded IS NOT NULL) END AS economy,
        CASE WHEN sum(wickets) > 0 THEN sum(balls)::DOUBLE / sum(wickets) END AS strike_rate,
        count(*) FILTER (WHERE wickets >= 5) AS five_wicket_innings
 FROM bowled b JOIN best ON b.player = best.player GROUP BY b.player

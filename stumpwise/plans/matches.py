@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stumpwise.functions.cells import trimmed
 from stumpwise.sources.tables import read_table
 
 # Winner cells that mean the match had no result.
@@ -28,7 +29,7 @@ def ranked_team_names(spark: SparkSession, tables_dir: str, ranks: Sequence[int]
     """Trimmed names of the teams holding the given ranks, in rank order."""
     rows = (read_table(spark, tables_dir, "team_ranking")
             .where(F.col("team_ranking").isin(list(ranks)))
-            .select("team_ranking", F.trim("team_name").alias("team_name"))
+            .select("team_ranking", trimmed("team_name").alias("team_name"))
             .limit(len(ranks) + 1)
             .collect())
     if len(rows) > len(ranks):
@@ -139,15 +140,15 @@ def team_record_vs_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     outer join that keeps every ranking row.
     """
     results = read_table(spark, tables_dir, "match_results").dropDuplicates()
-    winner = F.trim("winner")
+    winner = trimmed("winner")
     kept = results.where(winner.isNotNull() & ~winner.isin(*UNDECIDED))
-    teams = F.explode(F.array_distinct(F.array(F.trim("team_1"), F.trim("team_2"))))
+    teams = F.explode(F.array_distinct(F.array(trimmed("team_1"), trimmed("team_2"))))
     per_team = kept.select(teams.alias("team"), winner.alias("winner")) \
                    .groupBy("team").agg(
                        F.count(F.lit(1)).alias("played"),
                        F.count(F.when(F.col("winner") == F.col("team"), 1)).alias("won"))
     ranking = read_table(spark, tables_dir, "team_ranking") \
-        .select("team_ranking", F.trim("team_name").alias("team_name"), "rating")
+        .select("team_ranking", trimmed("team_name").alias("team_name"), "rating")
     joined = ranking.join(per_team, ranking.team_name == per_team.team, "left")
     played = F.coalesce(F.col("played"), F.lit(0)).cast("bigint")
     won = F.coalesce(F.col("won"), F.lit(0)).cast("bigint")

@@ -35,12 +35,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpwise.plans.matches import match_shortlist, shortlist
+from stumpwise.sources.storage import job_folder, path_exists
+from stumpwise.sources.tables import table_path
 
 SEED = 42
 TEST_FRACTION = 0.2
 NUM_TREES = 500
 MAX_DEPTH = 30
 FOREST_SEED = 0
+PARTITIONS = 8
 TREE_GRID = (500, 600, 750)
 DEPTH_GRID = (10, 20, 30)
 ENCODED_COLUMNS = ("team_1", "team_2", "winner")
@@ -140,29 +143,25 @@ def prepared_rows(spark: SparkSession, tables_dir: str, teams: Sequence[str] | N
     return with_split(match_shortlist(spark, tables_dir, teams), seed, test_fraction)
 
 
-def training_rows(model: MatchWinnerModel, rows: DataFrame,
-                  rows_per_partition: int = 100) -> DataFrame:
+def training_rows(model: MatchWinnerModel, rows: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
     """Encoded training rows in a fixed layout, persisted for the many passes of tree growing.
 
     MLlib draws each tree's bootstrap per partition, so the forest depends on how
     rows are partitioned and ordered. Rows are therefore hash-partitioned by
-    ``match_ref`` and sorted within partitions, into as many partitions as the
-    cluster runs tasks at once (fewer for small inputs): the same data on the same
-    cluster always grows the same forest, whatever the session's shuffle setting.
+    ``match_ref`` and sorted within partitions, always into ``partitions``: the same
+    rows grow the same forest on any cluster. Raise it for more matches than so many
+    tasks can hold; the forest is then another, equally valid one.
     """
     train = model.encode(rows.where(F.col("split") == "train")).select("match_ref", "features", "label")
-    count = train.count()
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, -(-count // rows_per_partition)))
-    return (train.repartition(parts, "match_ref").sortWithinPartitions("match_ref")
+    return (train.repartition(partitions, "match_ref").sortWithinPartitions("match_ref")
                  .select("features", "label").persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def fit_model(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-              seed: int = FOREST_SEED) -> MatchWinnerModel:
+              seed: int = FOREST_SEED, partitions: int = PARTITIONS) -> MatchWinnerModel:
     """Fit encoders on all rows and the forest on the training side."""
     model = MatchWinnerModel(encoder_pipeline().fit(rows))
-    train = training_rows(model, rows)
+    train = training_rows(model, rows, partitions)
     try:
         model.forest = forest(num_trees, max_depth, seed).fit(train)
     finally:
@@ -178,11 +177,32 @@ def accuracy_report(model: MatchWinnerModel, rows: DataFrame) -> DataFrame:
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
 
 
+def model_folder(rows: DataFrame, num_trees: int, max_depth: int) -> str:
+    """Where the model of exactly these rows and settings is kept, under the session's shared folder."""
+    marks = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    name = f"match_winner-{marks[0]}-{marks[1]}-{num_trees}-{max_depth}"
+    return job_folder(rows.sparkSession, name, fresh=False)
+
+
+def fitted_model(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> MatchWinnerModel:
+    """The model that an earlier run saved for the same rows and settings; fitted and saved if there is none."""
+    path = model_folder(rows, num_trees, max_depth)
+    if path_exists(rows.sparkSession, f"{path}/forest/metadata/_SUCCESS"):
+        return MatchWinnerModel.load(path)
+    model = fit_model(rows, num_trees, max_depth)
+    model.save(path)
+    return model
+
+
 def match_winner_report(spark: SparkSession, tables_dir: str, teams: Sequence[str] | None = None,
                         num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Train and test accuracy of the match-winner forest."""
-    rows = prepared_rows(spark, tables_dir, teams)
-    model = fit_model(rows, num_trees, max_depth)
+    """Train and test accuracy of the match-winner forest, whose encoders and trees are kept for scoring."""
+    rows = prepared_rows(spark, tables_dir, teams).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_model(rows, num_trees, max_depth)
+        model.save(model_folder(rows, num_trees, max_depth))
+    finally:
+        rows.unpersist()
     return accuracy_report(model, rows)
 
 
@@ -221,7 +241,7 @@ def outcome_predictions(spark: SparkSession, tables_dir: str, teams: Sequence[st
                         num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Class probabilities, predicted class and winner name for every test match."""
     rows = prepared_rows(spark, tables_dir, teams)
-    model = fit_model(rows, num_trees, max_depth)
+    model = fitted_model(rows, num_trees, max_depth)
     scored = model.score(rows.where(F.col("split") == "test"))
     return scored.select("match_ref", "label", "prediction",
                          vector_to_array("probability").alias("probability"),
@@ -238,7 +258,7 @@ def winner_fixture_predictions(spark: SparkSession, tables_dir: str,
     """
     teams = list(teams) if teams is not None else shortlist(spark, tables_dir)
     rows = prepared_rows(spark, tables_dir, teams)
-    model = fit_model(rows, num_trees, max_depth)
+    model = fitted_model(rows, num_trees, max_depth)
     vocab = model.vocabularies
     pairs = [(a, b) for a, b in itertools.permutations(dict.fromkeys(teams), 2)
              if a in vocab["team_1"] and b in vocab["team_2"]]
@@ -250,6 +270,23 @@ def winner_fixture_predictions(spark: SparkSession, tables_dir: str,
                          F.array_max(vector_to_array("probability")).alias("probability"))
 
 
+def fixture_scores(spark: SparkSession, tables_dir: str, teams: Sequence[str] | None = None,
+                   num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """Winner and probability of every scheduled match, by the saved model.
+
+    ``known`` tells whether the model has seen both teams on their sides; only such
+    fixtures get a prediction.
+    """
+    model = fitted_model(prepared_rows(spark, tables_dir, teams), num_trees, max_depth)
+    vocab = model.vocabularies
+    known = F.coalesce(F.col("team_1").isin(vocab["team_1"]) & F.col("team_2").isin(vocab["team_2"]), F.lit(False))
+    fixtures = (spark.read.parquet(table_path(tables_dir, "fixtures"))
+                .select("fixture_id", "team_1", "team_2", known.alias("known")))
+    scored = model.score(fixtures.where("known"), with_label=False).select(
+        "fixture_id", "predicted_winner", F.array_max(vector_to_array("probability")).alias("probability"))
+    return fixtures.join(scored, "fixture_id", "left")
+
+
 def tune(train: DataFrame, trees: Sequence[int] = TREE_GRID, depths: Sequence[int] = DEPTH_GRID,
          folds: int = 2, seed: int = SEED, parallelism: int = 5):
     """Cross-validate forests over trees x depths; returns (grid, mean accuracies, best model).
@@ -257,7 +294,7 @@ def tune(train: DataFrame, trees: Sequence[int] = TREE_GRID, depths: Sequence[in
     Grid points are fitted in parallel threads (``parallelism``); the best point,
     the earliest on ties with tree count varying slowest, is refitted on all rows.
     """
-    rf = forest(seed=None)
+    rf = forest()
     grid = [{rf.numTrees: t, rf.maxDepth: d} for t in trees for d in depths]
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid,
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
@@ -269,14 +306,19 @@ def tune(train: DataFrame, trees: Sequence[int] = TREE_GRID, depths: Sequence[in
 def match_winner_tuning(spark: SparkSession, tables_dir: str, teams: Sequence[str] | None = None,
                         trees: Sequence[int] = TREE_GRID, depths: Sequence[int] = DEPTH_GRID,
                         parallelism: int = 5) -> DataFrame:
-    """Mean two-fold accuracy of each grid point on the training rows, and the chosen one."""
+    """Mean two-fold accuracy of each grid point on the training rows, and the chosen one.
+
+    The chosen forest, refitted on all training rows, is saved as ``match_winner_tuned``
+    under the session's shared folder.
+    """
     rows = prepared_rows(spark, tables_dir, teams)
     model = MatchWinnerModel(encoder_pipeline().fit(rows))
     train = training_rows(model, rows)
     try:
-        grid, metrics, _ = tune(train, trees, depths, parallelism=parallelism)
+        grid, metrics, model.forest = tune(train, trees, depths, parallelism=parallelism)
     finally:
         train.unpersist()
+    model.save(job_folder(spark, "match_winner_tuned", fresh=False))
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     out = [(int(t), int(d), float(m), i == best) for i, ((t, d), m) in enumerate(zip(grid, metrics))]
     return spark.createDataFrame(out, "num_trees int, max_depth int, mean_accuracy double, best boolean")

@@ -2,8 +2,7 @@
 
 The target holds, per ``(file_name, match_ref)``, the delivery with the greatest
 ``loaded_at``, every column as delivered. Batches may come in any split and any
-order and may be rerun; see ``stumpwise.operators.merge`` for how a batch is
-merged and committed.
+order and may be rerun; see ``stumpwise.operators.merge`` for how they are kept.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpwise.operators.latest import INNINGS_KEY
-from stumpwise.operators.merge import merge_batches, read_keyed
+from stumpwise.operators.merge import read_latest, write_batch
 from stumpwise.sources.tables import BATTING_INNINGS, BOWLING_INNINGS
 
 # Column order of the upsert targets: key first, then the rest as delivered.
@@ -32,14 +31,14 @@ def _layout(kind: str):
 
 
 def upsert_innings(spark: SparkSession, target: str, batches: Iterable[tuple[str, DataFrame]],
-                   kind: str = "batting", buckets: int = 16) -> list[str]:
-    """Merge ``(batch_id, rows)`` batches into the target in order; committed ids are skipped."""
+                   kind: str = "batting") -> None:
+    """Merge ``(batch_id, rows)`` batches into the target; a batch id given before replaces its rows."""
     schema, _ = _layout(kind)
-    prepared = ((bid, df.select(*schema.names)) for bid, df in batches)
-    return merge_batches(spark, target, prepared, INNINGS_KEY, "loaded_at", buckets)
+    for batch_id, rows in batches:
+        write_batch(target, rows.select(*schema.names), batch_id, INNINGS_KEY, "loaded_at")
 
 
 def read_innings_target(spark: SparkSession, target: str, kind: str = "batting") -> DataFrame:
     """The target's current rows in the upsert column order."""
     schema, columns = _layout(kind)
-    return read_keyed(spark, target, schema).select(*columns)
+    return read_latest(spark, target, schema, INNINGS_KEY, "loaded_at").select(*columns)

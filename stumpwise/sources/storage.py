@@ -9,6 +9,7 @@ would be wrong, so there the setting is required).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -34,3 +35,14 @@ def job_folder(spark: SparkSession, job: str, fresh: bool = True) -> str:
     """A folder for one job under the shared root; ``fresh`` gives every run its own."""
     name = f"{job}-{uuid.uuid4().hex[:12]}" if fresh else job
     return os.path.join(shared_root(spark), name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store Spark finds it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def input_mark(path: str) -> str:
+    """A short name for an input's path, to keep the outputs of different inputs apart."""
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:12]

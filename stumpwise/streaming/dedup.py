@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpwise.operators.merge import merge_batch, read_keyed
+from stumpwise.operators.merge import read_latest, stream_batch_id, write_batch
 from stumpwise.operators.pages import extract_links, usable
 from stumpwise.streaming.sources import run_to_end
 
@@ -45,12 +45,10 @@ def roster_updates(pages: DataFrame) -> DataFrame:
         F.max_by("link_text", order).alias("player_name"), F.max(order).alias("anchor_order"))
 
 
-def start_roster(spark: SparkSession, pages: DataFrame, target: str, checkpoint: str,
-                 buckets: int = 8, available_now: bool = True):
-    """Keep a roster table (one row per player id) current as squad page fetches arrive."""
+def start_roster(pages: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Keep a roster (one row per player id) current as squad page fetches arrive."""
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_batch(spark, target, batch, f"{checkpoint}#{epoch}", ["player_id"],
-                    "anchor_order", buckets)
+        write_batch(target, batch, stream_batch_id(batch, epoch), ["player_id"], "anchor_order")
 
     writer = (roster_updates(pages).writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -59,8 +57,7 @@ def start_roster(spark: SparkSession, pages: DataFrame, target: str, checkpoint:
 
 
 def stream_roster(spark: SparkSession, pages: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    run_to_end(start_roster(spark, pages, target, checkpoint))
-    roster = read_keyed(spark, target)
-    if roster is None:
-        return spark.createDataFrame([], "player_id string, player_name string")
-    return roster.select("player_id", "player_name")
+    """Run the roster over everything the stream has now and return it."""
+    run_to_end(start_roster(pages, target, checkpoint))
+    return read_latest(spark, target, roster_updates(pages).schema, ["player_id"], "anchor_order") \
+        .select("player_id", "player_name")

@@ -1,126 +1,61 @@
 """Streaming yearly trends that stay exact under late corrections.
 
 Lines arrive in any order, some years late, and a later delivery of a
-``(file_name, match_ref)`` replaces the earlier one. The stream therefore keeps,
-per file and match, the delivery that currently counts (Spark's state store,
-checkpointed with the query). When a later delivery arrives it emits two
-contribution rows: minus the old delivery's (title, year, rate) and plus the new
-one's. Each micro-batch's contributions are summed per (title, year) and added
-to a small sums table, committed per micro-batch (replays are skipped). The trend
-is the sums table's ``sum / count``, the same exact mean as the batch job.
-
-Rates travel as whole millionths (``decimal(24,6)`` scaled to a long), so sums
-stay exact and the final mean equals the batch result to the last bit.
+``(file_name, match_ref)`` replaces the earlier one. A streaming aggregate keeps the delivery
+that counts per file and match in Spark's state store and emits the keys whose delivery
+changed. These few small rows go to a keyed target (``stumpwise.operators.merge``); the trend
+is the yearly mean over its latest rows, the same exact mean as the batch job's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stumpwise.functions.cells import dash_zero_number
+from stumpwise.functions.cells import dash_zero_number, exact_mean
 from stumpwise.functions.dates import year_from_date
 from stumpwise.functions.names import title_from_file_name
 from stumpwise.operators.latest import INNINGS_KEY
-from stumpwise.operators.merge import read_keyed, replace_table
+from stumpwise.operators.merge import read_latest, stream_batch_id, write_batch
 from stumpwise.streaming.sources import run_to_end
 
-MICRO = 1_000_000
-
-CONTRIBUTION = T.StructType([
-    T.StructField("title", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("rate_sum", T.LongType()), T.StructField("rate_count", T.LongType()),
-    T.StructField("rows", T.LongType()),
+COUNTED = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("match_ref", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()), T.StructField("year", T.IntegerType()),
+    T.StructField("rate", T.DecimalType(18, 6)),
 ])
-STATE = T.StructType([
-    T.StructField("loaded_us", T.LongType()), T.StructField("title", T.StringType()),
-    T.StructField("year", T.IntegerType()), T.StructField("rate", T.LongType()),
-])
-SUMS = T.StructType([
-    T.StructField("title", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("rate_sum", T.LongType()), T.StructField("rate_count", T.LongType()),
-    T.StructField("rows", T.LongType()),
-])
-
-
-def cleaned_lines(stream: DataFrame, rate_column: str) -> DataFrame:
-    """Key, arrival time, title, year and exact rate (millionths) of each streamed line."""
-    rate = dash_zero_number(rate_column) * MICRO
-    return stream.select(*INNINGS_KEY,
-                         F.unix_micros("loaded_at").alias("loaded_us"),
-                         title_from_file_name("file_name").alias("title"),
-                         year_from_date("start_date").alias("year"),
-                         rate.cast("bigint").alias("rate"))
-
-
-def _contributions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[rows["loaded_us"].idxmax()]
-    out = []
-    if state.exists:
-        loaded_us, title, year, rate = state.get
-        if int(best["loaded_us"]) <= loaded_us:
-            return
-        if year is not None and not pd.isna(year):
-            has_rate = rate is not None
-            out.append((title, int(year), -rate if has_rate else 0, -1 if has_rate else 0, -1))
-    year = None if pd.isna(best["year"]) else int(best["year"])
-    rate = None if pd.isna(best["rate"]) else int(best["rate"])
-    if year is not None:
-        out.append((best["title"], year, rate or 0, 1 if rate is not None else 0, 1))
-    state.update((int(best["loaded_us"]), best["title"], year, rate))
-    if out:
-        yield pd.DataFrame(out, columns=CONTRIBUTION.names)
-
-
-def contributions(lines: DataFrame) -> DataFrame:
-    """Plus/minus contribution rows as the delivery that counts changes per key."""
-    return lines.groupBy(*INNINGS_KEY).applyInPandasWithState(
-        _contributions, CONTRIBUTION, STATE, "append", GroupStateTimeout.NoTimeout)
-
 
-def add_contributions(spark: SparkSession, sums_root: str, batch: DataFrame, batch_id: str) -> bool:
-    """Add one micro-batch of contributions to the sums table (skipped if already added)."""
-    delta = batch.groupBy("title", "year").agg(
-        F.sum("rate_sum").alias("rate_sum"), F.sum("rate_count").alias("rate_count"),
-        F.sum("rows").alias("rows"))
-    current = read_keyed(spark, sums_root, SUMS)
-    new = (current.unionByName(delta).groupBy("title", "year")
-                  .agg(F.sum("rate_sum").cast("bigint").alias("rate_sum"),
-                       F.sum("rate_count").cast("bigint").alias("rate_count"),
-                       F.sum("rows").cast("bigint").alias("rows"))
-                  .where(F.col("rows") > 0))
-    return replace_table(spark, sums_root, new, batch_id)
 
+def counted_deliveries(stream: DataFrame, rate_column: str) -> DataFrame:
+    """Per file and match, the year and rate of the latest delivery so far."""
+    value = F.struct(year_from_date("start_date").alias("year"), dash_zero_number(rate_column).alias("rate"))
+    latest = stream.groupBy(*INNINGS_KEY).agg(F.max("loaded_at").alias("loaded_at"),
+                                              F.max_by(value, "loaded_at").alias("value"))
+    return latest.select(*INNINGS_KEY, "loaded_at", "value.year", "value.rate")
 
-def start_trend(spark: SparkSession, stream: DataFrame, rate_column: str, sums_root: str,
-                checkpoint: str, available_now: bool = True):
-    """Start the streaming trend query; sums are kept under ``sums_root``."""
-    deltas = contributions(cleaned_lines(stream, rate_column))
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        add_contributions(spark, sums_root, batch, f"{checkpoint}#{epoch}")
+def start_trend(stream: DataFrame, rate_column: str, target: str, checkpoint: str,
+                available_now: bool = True):
+    """Start the streaming trend query; what counts is kept under ``target``."""
+    def store(batch: DataFrame, epoch: int) -> None:
+        write_batch(target, batch, stream_batch_id(batch, epoch), INNINGS_KEY, "loaded_at")
 
-    writer = deltas.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = (counted_deliveries(stream, rate_column).writeStream.outputMode("update")
+              .foreachBatch(store).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_trend(spark: SparkSession, sums_root: str, out_name: str) -> DataFrame:
-    """The current trend: mean rate per title and year from the sums table."""
-    sums = read_keyed(spark, sums_root, SUMS)
-    mean = F.when(F.col("rate_count") > 0,
-                  F.col("rate_sum").cast("double") / MICRO / F.col("rate_count"))
-    return sums.select("title", "year", mean.alias(out_name))
+def read_trend(spark: SparkSession, target: str, out_name: str) -> DataFrame:
+    """The current trend: mean rate per title and year."""
+    rows = read_latest(spark, target, COUNTED, INNINGS_KEY, "loaded_at").where("year is not null")
+    return (rows.groupBy(title_from_file_name("file_name").alias("title"), "year")
+            .agg(exact_mean(F.col("rate")).alias(out_name)))
 
 
 def stream_trend(spark: SparkSession, stream: DataFrame, rate_column: str, out_name: str,
-                 sums_root: str, checkpoint: str) -> DataFrame:
+                 target: str, checkpoint: str) -> DataFrame:
     """Run the trend over everything the stream has now and return the result."""
-    run_to_end(start_trend(spark, stream, rate_column, sums_root, checkpoint))
-    return read_trend(spark, sums_root, out_name)
+    run_to_end(start_trend(stream, rate_column, target, checkpoint))
+    return read_trend(spark, target, out_name)

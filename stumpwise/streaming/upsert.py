@@ -1,8 +1,7 @@
 """Streaming upsert: every micro-batch of innings lines is merged into a keyed target.
 
-Progress lives in the stream's checkpoint; the target's manifest records which
-micro-batches were merged. A micro-batch replayed after a restart carries the
-same id (checkpoint folder and epoch) and is skipped, so nothing is applied twice.
+Progress lives in the stream's checkpoint. A micro-batch replayed after a restart writes to
+the same folder of the target again, so nothing is applied twice.
 """
 
 from __future__ import annotations
@@ -10,19 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpwise.operators.latest import INNINGS_KEY
-from stumpwise.operators.merge import merge_batch
+from stumpwise.operators.merge import stream_batch_id, write_batch
 from stumpwise.streaming.sources import run_to_end
 
 
-def start_upsert(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
-                 keys=INNINGS_KEY, order: str = "loaded_at", buckets: int = 16,
-                 available_now: bool = True):
+def start_upsert(stream: DataFrame, target: str, checkpoint: str, keys=INNINGS_KEY,
+                 order: str = "loaded_at", available_now: bool = True):
     """Start the merging query; with ``available_now`` it stops once the backlog is merged."""
-    columns = stream.columns
-
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_batch(spark, target, batch.select(*columns), f"{checkpoint}#{epoch}",
-                    keys, order, buckets)
+        write_batch(target, batch, stream_batch_id(batch, epoch), keys, order)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -30,6 +25,6 @@ def start_upsert(spark: SparkSession, stream: DataFrame, target: str, checkpoint
 
 
 def upsert_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str,
-                  keys=INNINGS_KEY, order: str = "loaded_at", buckets: int = 16) -> None:
+                  keys=INNINGS_KEY, order: str = "loaded_at") -> None:
     """Merge everything the stream has now, then return."""
-    run_to_end(start_upsert(spark, stream, target, checkpoint, keys, order, buckets))
+    run_to_end(start_upsert(stream, target, checkpoint, keys, order))

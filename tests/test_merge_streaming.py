@@ -15,7 +15,7 @@ import random
 import pandas as pd
 import pytest
 
-from stumpwise.operators.merge import merge_batch, merge_batches, read_keyed
+from stumpwise.operators.merge import write_batch
 from stumpwise.plans import trends
 from stumpwise.plans.upsert import read_innings_target, upsert_innings
 from stumpwise.sources.tables import BATTING_INNINGS
@@ -70,24 +70,24 @@ def test_any_split_and_order_gives_the_latest_rows(spark, scratch_dir, seed):
     parts = [rows[a:b] for a, b in zip([0, *cuts], [*cuts, len(rows)])]
     target = os.path.join(scratch_dir, "t")
     batches = [(f"b{i}", frame(spark, p)) for i, p in enumerate(parts)]
-    upsert_innings(spark, target, batches, "batting", buckets=4)
+    upsert_innings(spark, target, batches)
     got = {(r.file_name, r.match_ref): (r.sr, r.loaded_at)
            for r in read_innings_target(spark, target).collect()}
     want = {k: (v[7], v[16]) for k, v in latest_by_hand(rows).items()}
     assert got == want
 
 
-def test_rerun_and_resume_change_nothing(spark, scratch_dir):
+def test_rerun_changes_nothing_and_a_small_batch_writes_its_own_rows(spark, scratch_dir):
     rows = deliveries()
     target = os.path.join(scratch_dir, "t")
-    first = [("b0", frame(spark, rows[:4])), ("b1", frame(spark, rows[4:]))]
-    assert merge_batches(spark, target, first[:1], ["file_name", "match_ref"], "loaded_at", 4) == ["b0"]
-    # Resume: b0 is committed and skipped, b1 is merged.
-    assert merge_batches(spark, target, first, ["file_name", "match_ref"], "loaded_at", 4) == ["b1"]
-    before = sorted(map(tuple, read_keyed(spark, target).collect()))
-    assert not merge_batch(spark, target, frame(spark, rows[:2]), "b0", ["file_name", "match_ref"],
-                           "loaded_at", 4)
-    assert sorted(map(tuple, read_keyed(spark, target).collect())) == before
+    batches = [("b0", frame(spark, rows[:4])), ("b1", frame(spark, rows[4:]))]
+    upsert_innings(spark, target, batches)
+    before = sorted(map(str, read_innings_target(spark, target).collect()))
+    upsert_innings(spark, target, batches[:1])
+    assert sorted(map(str, read_innings_target(spark, target).collect())) == before
+    write_batch(target, frame(spark, rows[:1]), "b2", ["file_name", "match_ref"], "loaded_at")
+    assert spark.read.parquet(f"{target}/batch=b2").count() == 1
+    assert sorted(map(str, read_innings_target(spark, target).collect())) == before
 
 
 def _write_files(spark, folder, parts):
@@ -101,12 +101,12 @@ def test_streaming_trend_with_restart(spark, scratch_dir):
     sums, ckpt = os.path.join(scratch_dir, "sums"), os.path.join(scratch_dir, "ckpt")
     _write_files(spark, folder, [rows[:3], rows[3:6]])
     stream = parquet_stream(spark, folder, BATTING_INNINGS, files_per_batch=1)
-    q = start_trend(spark, stream, "sr", sums, ckpt)
+    q = start_trend(stream, "sr", sums, ckpt)
     q.awaitTermination()
     partial = read_trend(spark, sums, "m").toPandas()
     assert len(partial) > 0
     _write_files(spark, folder, [rows[6:]])
-    q = start_trend(spark, parquet_stream(spark, folder, BATTING_INNINGS, files_per_batch=1),
+    q = start_trend(parquet_stream(spark, folder, BATTING_INNINGS, files_per_batch=1),
                     "sr", sums, ckpt)
     q.awaitTermination()
     got = read_trend(spark, sums, "m").toPandas().sort_values(["title", "year"]).reset_index(drop=True)
@@ -121,8 +121,18 @@ def test_streaming_upsert_matches_batch_merge(spark, scratch_dir):
     _write_files(spark, folder, [rows[i:i + 2] for i in range(0, len(rows), 2)])
     target = os.path.join(scratch_dir, "target")
     upsert_stream(spark, parquet_stream(spark, folder, BATTING_INNINGS, files_per_batch=1),
-                  target, os.path.join(scratch_dir, "ckpt"), buckets=4)
-    got = {(r.file_name, r.match_ref): r.loaded_at for r in read_keyed(spark, target).collect()}
+                  target, os.path.join(scratch_dir, "ckpt"))
+    got = {(r.file_name, r.match_ref): r.loaded_at for r in read_innings_target(spark, target).collect()}
+    assert got == {k: v[16] for k, v in latest_by_hand(rows).items()}
+
+
+def test_a_fresh_checkpoint_at_an_old_path_loses_nothing(spark, scratch_dir):
+    rows, target = deliveries(), os.path.join(scratch_dir, "target")
+    for n, part in enumerate((rows[:5], rows[5:])):
+        folder = os.path.join(scratch_dir, f"in{n}")
+        _write_files(spark, folder, [part])
+        upsert_stream(spark, parquet_stream(spark, folder, BATTING_INNINGS), target, os.path.join(scratch_dir, f"ckpt{n}"))
+    got = {(r.file_name, r.match_ref): r.loaded_at for r in read_innings_target(spark, target).collect()}
     assert got == {k: v[16] for k, v in latest_by_hand(rows).items()}
 
 
@@ -144,21 +154,6 @@ def test_batches_of_every_permutation(spark, scratch_dir):
     for n, order in enumerate(itertools.islice(itertools.permutations(range(3)), 3)):
         parts = [rows[0:2], rows[2:4], rows[4:6]]
         target = os.path.join(scratch_dir, f"p{n}")
-        upsert_innings(spark, target, [(f"b{i}", frame(spark, parts[i])) for i in order], buckets=2)
+        upsert_innings(spark, target, [(f"b{i}", frame(spark, parts[i])) for i in order])
         got = {(r.file_name, r.match_ref): r.loaded_at for r in read_innings_target(spark, target).collect()}
         assert got == want
-
-
-def test_manifest_compaction_keeps_state(spark, scratch_dir, monkeypatch):
-    from stumpwise.operators import merge
-    monkeypatch.setattr(merge, "COMPACT_EVERY", 3)
-    rows = deliveries()
-    target = os.path.join(scratch_dir, "t")
-    batches = [(f"b{i}", frame(spark, [r])) for i, r in enumerate(rows)]
-    upsert_innings(spark, target, batches, "batting", buckets=4)
-    gens = sorted(os.listdir(os.path.join(target, merge.MANIFEST)))
-    assert len([g for g in gens if g.startswith("gen=")]) >= 3
-    got = {(r.file_name, r.match_ref): r.loaded_at for r in read_innings_target(spark, target).collect()}
-    assert got == {k: v[16] for k, v in latest_by_hand(rows).items()}
-    # Every batch is still known after compaction: rerunning them changes nothing.
-    assert upsert_innings(spark, target, batches, "batting", buckets=4) == []
