@@ -49,10 +49,7 @@ def player_id_from_url(c: str | Column) -> Column:
     return F.nullif(F.regexp_extract(_col(c), r"/player/([0-9]+)", 1), F.lit(""))
 
 
-def innings_url(base: str | Column, player_id: str | Column, kind: str | Column) -> Column:
-    """Address of a player's innings list page; the key into a crawled pages table."""
-    def text(v: str | Column) -> Column:
-        return F.lit(v) if isinstance(v, str) else v
-
-    return F.concat(text(base), F.lit("/player/"), _col(player_id),
-                    F.lit("/innings?type="), text(kind), F.lit("&view=list"))
+def innings_url(base: str, player_id: str | Column, kind: str | Column) -> Column:
+    """Address of a player's innings list page under ``base`` (which ends in ``/player/``)."""
+    kind = F.lit(kind) if isinstance(kind, str) else kind
+    return F.concat(F.lit(base), _col(player_id), F.lit("/innings?type="), kind, F.lit("&view=list"))

@@ -68,6 +68,16 @@ def extract_links(pages: DataFrame, keep: Sequence[str] = ("page_id",),
     return links.withColumn("player_id", player_id_after("href", href_marker))
 
 
+def header_and_rows(html: str, index: int) -> tuple[list[str], list[list[str]]]:
+    """First row with cells of the page's ``index``-th visible table, and all rows after it.
+
+    Rows without cells keep their place, so that rows are numbered as in the page.
+    """
+    rows = nth_visible_table(html, index) or []
+    at = next((i for i, cells in enumerate(rows) if cells), len(rows))
+    return (rows[at] if at < len(rows) else []), rows[at + 1:]
+
+
 def extract_table_cells(pages: DataFrame, index: int = 3,
                         keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """Long form of each page's ``index``-th visible table: one row per data cell.
@@ -87,10 +97,7 @@ def extract_table_cells(pages: DataFrame, index: int = 3,
             out = {c: [] for c in schema.names}
             for rec in pdf.itertuples(index=False):
                 row = rec._asdict()
-                rows = [r for r in (nth_visible_table(row["html"], index) or []) if r]
-                if not rows:
-                    continue
-                header, body = rows[0], rows[1:]
+                header, body = header_and_rows(row["html"], index)
                 for r_i, cells in enumerate(body, start=1):
                     for c_i, text in enumerate(cells):
                         for c in keep:
@@ -124,12 +131,11 @@ def extract_table_columns(pages: DataFrame, columns: Mapping[str, str], index: i
             out = {c: [] for c in schema.names}
             for rec in pdf.itertuples(index=False):
                 row = rec._asdict()
-                rows = [r for r in (nth_visible_table(row["html"], index) or []) if r]
-                if not rows:
-                    continue
-                header = rows[0]
+                header, body = header_and_rows(row["html"], index)
                 where = {n: (header.index(h) if h in header else None) for n, h in columns.items()}
-                for r_i, cells in enumerate(rows[1:], start=1):
+                for r_i, cells in enumerate(body, start=1):
+                    if not cells:
+                        continue
                     for c in keep:
                         out[c].append(row[c])
                     out["row_index"].append(r_i)

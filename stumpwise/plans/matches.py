@@ -112,26 +112,32 @@ def match_shortlist(spark: SparkSession, tables_dir: str,
     return rows.select("match_ref", "team_1", "team_2", "winner")
 
 
-def head_to_head_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Meetings and wins for every ordered pair of teams that met in decided matches.
+def _meetings(results: DataFrame, *by: str) -> DataFrame:
+    """Meetings and wins for every ordered pair of different teams, split by further columns.
 
-    Each result row is read once and turned into its two perspectives (team_1
-    against team_2, and the reverse) by a generator, then counted per pair with a
-    map-side combined aggregate; a popular pairing does not gather its raw rows in
-    one task.
+    Each result row is turned into its two perspectives (team_1 against team_2, and the
+    reverse) and counted in a map-side combined aggregate, so a popular pairing does not
+    gather its raw rows in one task.
     """
-    results = decided(read_table(spark, tables_dir, "match_results"))
-    sides = F.explode(F.array(
+    sides = F.inline(F.array(
         F.struct(F.col("team_1").alias("team"), F.col("team_2").alias("opponent")),
         F.struct(F.col("team_2").alias("team"), F.col("team_1").alias("opponent"))))
-    pairs = results.select(sides.alias("p"), "winner") \
-                   .select("p.team", "p.opponent", "winner") \
-                   .where(F.col("team") != F.col("opponent"))
-    return pairs.groupBy("team", "opponent").agg(
+    pairs = results.select(sides, "winner", *by).where(F.col("team") != F.col("opponent"))
+    return pairs.groupBy("team", "opponent", *by).agg(
         F.count(F.lit(1)).alias("played"),
         F.count(F.when(F.col("winner") == F.col("team"), 1)).alias("wins"))
 
 
+def head_to_head_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meetings and wins for every ordered pair of teams that met in decided matches."""
+    return _meetings(decided(read_table(spark, tables_dir, "match_results")))
+
+
+def team_head_to_head_by_ground(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The head-to-head record of every pair of teams at each ground, to show venue effects."""
+    return _meetings(decided(read_table(spark, tables_dir, "match_results")).where("ground is not null"), "ground")
+
+
 def team_record_vs_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ranked team's rating beside its decided-match record (names trimmed).
 

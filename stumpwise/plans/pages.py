@@ -10,15 +10,16 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpwise.functions.cells import dash_zero_number, exact_mean
 from stumpwise.functions.dates import year_from_date
-from stumpwise.functions.names import player_id_from_url
+from stumpwise.functions.names import innings_url, player_id_from_url
 from stumpwise.operators.pages import (extract_links, extract_table_cells, extract_table_columns,
                                        latest_fetch, usable)
-from stumpwise.sources.storage import job_folder
+from stumpwise.sources.storage import input_mark, job_folder
 from stumpwise.sources.tables import read_table
 
 INNINGS_TABLE_INDEX = 3
@@ -64,6 +65,7 @@ def write_roster_csv(roster: DataFrame, path: str) -> None:
            .option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false")
            .option("quoteAll", "true")
+           .option("nullValue", "\\N")
            .option("escape", '"')
            .csv(path))
 
@@ -71,6 +73,7 @@ def write_roster_csv(roster: DataFrame, path: str) -> None:
 def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema("player_id string, player_name string")
                  .option("header", "false").option("multiLine", "true")
+                 .option("nullValue", "\\N").option("emptyValue", "")
                  .option("escape", '"')
                  .option("ignoreLeadingWhiteSpace", "false")
                  .option("ignoreTrailingWhiteSpace", "false")
@@ -78,37 +81,35 @@ def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def extract_squad_roster(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Roster job: extract, write the CSV folder, and return the written roster."""
-    write_roster_csv(squad_roster(spark, tables_dir), out_path)
-    return read_roster_csv(spark, out_path)
+    """Roster job: extract, write the CSV folder, and return the roster exactly as extracted."""
+    roster = squad_roster(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    write_roster_csv(roster, out_path)
+    return roster
 
 
 def squad_roster_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Roster job writing to ``squad_roster/roster_csv`` under the session's shared folder."""
-    out = os.path.join(job_folder(spark, "squad_roster", fresh=False), "roster_csv")
+    """Roster job writing to a folder for this input under the session's shared folder."""
+    out = os.path.join(job_folder(spark, f"squad_roster-{input_mark(tables_dir)}", fresh=False), "roster_csv")
     return extract_squad_roster(spark, tables_dir, out)
 
 
-def latest_usable_innings_pages(pages: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """(usable fetches of one innings kind, ids of the latest fetch of each address).
+def latest_usable_innings_pages(pages: DataFrame, kind: str) -> DataFrame:
+    """The latest fetch of each address of one innings kind, where it is usable.
 
-    The latest fetch is chosen on the small columns only; pages are then parsed
-    where they were read and joined to the chosen ids afterwards, so the HTML is
-    never shuffled.
+    It is chosen on the small columns only, and outdated pages are dropped before any
+    is parsed; Spark broadcasts the chosen ids where they are few.
     """
     of_kind = pages.where(F.col("url").contains(f"type={kind}"))
     chosen = latest_fetch(of_kind.select("url", "page_id", "fetched_at", "status")) \
         .where(F.col("status") == 200).select("page_id")
-    return usable(of_kind), chosen
+    return usable(of_kind).join(chosen, "page_id", "left_semi")
 
 
 def page_rate_trend(pages: DataFrame, kind: str, header: str, out_name: str) -> DataFrame:
     """Mean rate per player id and year from the innings table of the latest usable pages."""
-    candidates, chosen = latest_usable_innings_pages(pages, kind)
-    rows = extract_table_columns(candidates, {"rate": header, "start_date": "Start Date"},
+    rows = extract_table_columns(latest_usable_innings_pages(pages, kind), {"rate": header, "start_date": "Start Date"},
                                  INNINGS_TABLE_INDEX, keep=["page_id", "url"])
-    kept = rows.join(chosen, "page_id", "left_semi")
-    values = kept.select(player_id_from_url("url").alias("player_id"),
+    values = rows.select(player_id_from_url("url").alias("player_id"),
                          year_from_date("start_date").alias("year"),
                          dash_zero_number("rate").alias("rate"))
     return (values.where(F.col("year").isNotNull())
@@ -168,3 +169,18 @@ def squad_page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("player_id", "player_name",
                          F.coalesce("bat", F.lit(False)).alias("has_batting_page"),
                          F.coalesce("bowl", F.lit(False)).alias("has_bowling_page"))
+
+
+def innings_pages_to_crawl(spark: SparkSession, tables_dir: str,
+                           base: str = "https://stats.crease-stats.test/player/") -> DataFrame:
+    """Addresses of the innings pages that no usable fetch covers yet, one per player and discipline.
+
+    ``attempts`` counts the fetches of exactly this address, all of them failed.
+    """
+    asked = F.inline(F.array(*(F.struct(F.lit(kind).alias("discipline"), F.col(f"has_{kind}_page").alias("there"))
+                               for kind in ("batting", "bowling"))))
+    missing = (squad_page_coverage(spark, tables_dir).select("player_id", asked).where(~F.col("there"))
+               .select("player_id", "discipline", innings_url(base, "player_id", F.col("discipline")).alias("url")))
+    fetched = read_table(spark, tables_dir, "innings_pages").groupBy("url").agg(F.count(F.lit(1)).alias("attempts"))
+    return missing.join(fetched, "url", "left").select("player_id", "discipline", "url",
+                                                       F.coalesce("attempts", F.lit(0)).alias("attempts"))

@@ -60,17 +60,21 @@ def read_innings_csv(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     """Match results with every column as text (no inference); extra columns are kept.
 
-    The known columns are checked by name (case-insensitive) and renamed to the
-    stored table's names; any further columns follow them unchanged.
+    Columns are found by name in any order and letter case. The date column may be called
+    ``Date``, and the match reference may be missing (it is then NULL). Any further
+    columns follow unchanged. Line breaks inside quoted cells survive.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = (spark.read.option("header", "true").option("inferSchema", "false").option("multiLine", "true")
+           .option("escape", '"').csv(path))
     by_lower = {c.lower(): c for c in raw.columns}
-    missing = [f.name for f in MATCH_RESULTS.fields if f.name not in by_lower]
+    names = {f.name: by_lower.get(f.name) for f in MATCH_RESULTS.fields}
+    names["match_date"] = names["match_date"] or by_lower.get("date")
+    missing = [name for name, column in names.items() if column is None and name != "match_ref"]
     if missing:
         raise ValueError(f"{path}: missing result columns {missing}")
-    known = [F.col(f"`{by_lower[f.name]}`").alias(f.name) for f in MATCH_RESULTS.fields]
-    extra = [F.col(f"`{c}`") for c in raw.columns if c.lower() not in
-             {f.name for f in MATCH_RESULTS.fields}]
+    known = [(F.col(f"`{column}`") if column else F.lit(None).cast("string")).alias(name)
+             for name, column in names.items()]
+    extra = [F.col(f"`{c}`") for c in raw.columns if c not in names.values()]
     return raw.select(*known, *extra)
 
 

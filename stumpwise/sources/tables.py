@@ -79,22 +79,25 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = False,
+               keep_extra: bool = False) -> DataFrame:
     """Read one stored table under its declared schema.
 
-    With ``check`` the file's own column names and order are compared with the
-    declaration first (a metadata-only read), so a re-exported table with moved or
-    renamed columns fails loudly instead of binding values to the wrong names.
+    With ``check`` the column names of all its files are compared with the declaration
+    first (a read of footers only), so a re-exported file with moved or renamed columns
+    fails loudly instead of giving NULLs. ``keep_extra`` allows further columns and
+    returns them after the declared ones.
     """
     schema = SCHEMAS[name]
     path = table_path(tables_dir, name)
-    if check:
-        check_columns(spark.read.parquet(path).schema, schema, path)
+    if check or keep_extra:
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        extra = [f for f in found.fields if f.name not in schema.names] if keep_extra else []
+        check_columns(T.StructType([f for f in found.fields if f not in extra]), schema, path)
+        schema = T.StructType([*schema.fields, *extra])
     return spark.read.schema(schema).parquet(path)
 
 
 def check_columns(found: T.StructType, declared: T.StructType, where: str) -> None:
-    got = [f.name for f in found.fields]
-    want = [f.name for f in declared.fields]
-    if got != want:
-        raise SchemaMismatch(f"{where}: columns {got} differ from the declared {want}")
+    if found.names != declared.names:
+        raise SchemaMismatch(f"{where}: columns {found.names} differ from the declared {declared.names}")

@@ -47,5 +47,5 @@ def test_names(spark):
     assert one(spark, "https://a.test/content/player/77", lambda c: names.player_id_after(c, marker)) == "77"
     assert one(spark, "/content/ground/5.html", lambda c: names.player_id_after(c, marker)) is None
     assert one(spark, "https://s.test/player/123/innings?type=batting", names.player_id_from_url) == "123"
-    url = spark.range(1).select(names.innings_url("https://s.test", F.lit("42"), "batting").alias("u")).first().u
+    url = spark.range(1).select(names.innings_url("https://s.test/player/", F.lit("42"), "batting").alias("u")).first().u
     assert url == "https://s.test/player/42/innings?type=batting&view=list"

@@ -14,6 +14,7 @@ CASES = [
     (matches.shortlisted_match_count, []),
     (matches.match_shortlist, ["match_ref"]),
     (matches.head_to_head_wins, ["team", "opponent"]),
+    (matches.team_head_to_head_by_ground, ["team", "opponent", "ground"]),
     (matches.team_record_vs_ranking, ["team_ranking"]),
 ]
 
