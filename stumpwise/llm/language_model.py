@@ -96,7 +96,7 @@ class PairModel:
         return self.total + 0.5 * (self.distinct + 1)
 
 
-def count_tokens(docs: DataFrame, held: int = 400_000) -> DataFrame:
+def count_tokens(docs: DataFrame, held: int = 300_000) -> DataFrame:
     """(token, n) over whole texts (one ``text`` column); each task sums before the shuffle."""
     def run(batches):
         counts: Counter[bytes] = Counter()
@@ -142,7 +142,7 @@ def count_pairs(docs: DataFrame, words: dict[bytes, int]) -> DataFrame:
                 found = [look_up(w, -1) for w in (END, *tokens_of(text.as_py() or b""))]
                 keys.append(_pair_keys(np.array(found, np.int64))[0])
                 size += len(keys[-1])
-                if size > 8_000_000:
+                if size > 3_000_000:
                     yield rows(keys)
                     keys, size = [np.zeros(0, np.uint64)], 0
         yield rows(keys)
@@ -197,7 +197,7 @@ def learn(docs: DataFrame, resolution: int = 500_000, most_frequent: int = 300_0
     return PairModel(counts, total, distinct, frequent, n.astype(float), follow, made)
 
 
-def score(docs: DataFrame, model: PairModel, smoothing: float = 50.0, slice_tokens: int = 300_000) -> DataFrame:
+def score(docs: DataFrame, model: PairModel, smoothing: float = 50.0, slice_tokens: int = 150_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known, base_score and score.
 
     ``base_score`` sums the log10 probability of every token by its exact count alone, half

@@ -26,8 +26,9 @@ _ASIDE = set("nav header footer aside form button select dialog menu head".split
 _ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog form menu".split())
 _MARKS = re.compile(
     r"(?:^|[-_\s])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|"
-    r"sidebar\w*|comments?|disqus|replies|respond|cookie\w*|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
+    r"sidebar\w*|comment\w*|disqus|replies|respond|cookie\w*|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
     r"share|sharing|social|related|recommended|widget|login|signup|search)(?=$|[-_\s\d])", re.I)
+_OTHER_ARTICLES = re.compile(r"(?:^|[-_\s])(?:comment\w*|related|recommended|teaser|sponsor\w*|promo\w*|advert\w*)", re.I)
 #: A paragraph's start ends an open paragraph, and so on.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
@@ -39,6 +40,7 @@ class Node:
     tag: str
     parent: Node | None = None
     aside: bool = False
+    inside: bool = False  # an article or main element
     parts: list = field(default_factory=list)  # texts and child nodes in page order
     chars: int = 0
     link_chars: int = 0
@@ -48,17 +50,24 @@ class Node:
     density_sum: float = 0.0
 
 
-def _is_aside(tag: str, attributes: str, parent: Node) -> bool:
-    if tag == "header" and parent.tag in ("article", "main"):
-        return False  # the article's own heading
+def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element holds no article text; ``inside`` an article, a header is its own heading."""
+    if tag == "header" and inside:
+        return False
     if tag in _ASIDE:
         return True
-    if not attributes or tag in ("html", "body", "article", "main"):
+    if not attributes or tag in ("html", "body", "main"):
         return False
     values = {m[0].lower(): m[1] or m[2] or m[3] for m in _ATTRIBUTE.findall(attributes)}
+    marks = f"{values.get('class', '')} {values.get('id', '')}"
+    if tag == "article":
+        return _OTHER_ARTICLES.search(marks) is not None
+    if inside:
+        marks = re.sub(r"(?i)header", "", marks)
     return (values.get("role", "").lower() in _ROLES or values.get("aria-hidden") == "true"
             or re.search(r"(?:^|\s)hidden(?:\s|$)", _ATTRIBUTE.sub(" ", attributes)) is not None
-            or bool(_MARKS.search(f"{values.get('class', '')} {values.get('id', '')}")))
+            or re.search(r"display\s*:\s*none", values.get("style", ""), re.I) is not None
+            or bool(_MARKS.search(marks)))
 
 
 def parse(html: str) -> Node:
@@ -96,7 +105,8 @@ def parse(html: str) -> Node:
                 node = at.parent
             if tag not in ("html", "body") or node is not root:
                 child = Node(tag, node)
-                child.aside = node.aside or _is_aside(tag, attributes, node)
+                child.inside = node.inside or tag in ("article", "main")
+                child.aside = node.aside or _is_aside(tag, attributes, node.inside)
                 node.parts.append(child)
                 node = child
     return root

@@ -38,6 +38,9 @@ FILLER = "This made-up paragraph is long enough to count as the text of an artic
      f"<section class=comments><p>{FILLER}</p></section><form><p>{FILLER}</p></form></body>", (FILLER * 3).strip()),
     (f"<body><div role=alert>{FILLER}</div><div><p>{FILLER}</p></div><aside>{FILLER}</aside><script>if (a<b) '<p>'</script>"
      f"<div class='cookie-notice'>{FILLER}</div></body>", FILLER.strip()),
+    (f"<body><article><header><h1>Its title</h1></header><div class='entry-header'>By me</div><p>{FILLER}</p>"
+     f"<div class=ad>{FILLER}</div><p style='display: none'>{FILLER}</p><ol class=commentlist><li>{FILLER}</ol></article>"
+     f"<article class=related><p>{FILLER}</p></article></body>", f"Its title By me {FILLER.strip()}"),
 ])
 def test_pages_made_for_the_test(page, text):
     assert extract(page) == text
