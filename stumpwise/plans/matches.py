@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stumpwise.functions.cells import trimmed
+from stumpwise.functions.dates import export_date
 from stumpwise.sources.tables import read_table
 
 # Winner cells that mean the match had no result.
@@ -161,3 +162,27 @@ def team_record_vs_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("team_ranking", "team_name", "rating",
                          played.alias("played"), won.alias("won"),
                          F.when(played > 0, won / played).alias("win_share"))
+
+
+def match_rating_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Won matches with both sides' ranking as it stood before the match day.
+
+    Each ranking row holds from its publication to the team's next one, so a match finds at
+    most one row per side, and none if the team was not ranked yet. Midnight is UTC.
+    """
+    lists = (read_table(spark, tables_dir, "ranking_history")
+             .groupBy(trimmed("team_name").alias("name"), F.unix_micros("published_at").alias("since"))
+             .agg(F.min(F.struct("position", (-F.col("rating")).alias("minus"))).alias("best")))
+    until = F.lead("since").over(Window.partitionBy("name").orderBy("since"))
+    lists = lists.select("name", "since", until.alias("until"), "best.position", (-F.col("best.minus")).alias("rating"))
+    rows = read_table(spark, tables_dir, "match_results").distinct().select(
+        "match_ref", export_date(trimmed("match_date")).alias("match_date"), trimmed("team_1").alias("team_1"),
+        trimmed("team_2").alias("team_2"), trimmed("winner").alias("winner"))
+    rows = rows.where(F.col("match_date").isNotNull() & (F.col("winner").isin(F.col("team_1"), F.col("team_2"))))
+    midnight = F.unix_date("match_date").cast("long") * 86_400_000_000
+    for side in (1, 2):
+        held = lists.select(*(F.col(c).alias(f"{c}_{side}") for c in lists.columns))
+        rows = rows.join(held, (F.col(f"team_{side}") == F.col(f"name_{side}")) & (F.col(f"since_{side}") < midnight)
+                         & (F.col(f"until_{side}").isNull() | (F.col(f"until_{side}") >= midnight)), "left")
+    return rows.select("match_ref", "match_date", "team_1", "team_2", "position_1", "rating_1", "position_2", "rating_2",
+                       (F.col("winner") == F.col("team_1")).alias("team_1_won"))

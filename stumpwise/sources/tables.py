@@ -44,6 +44,11 @@ TEAM_RANKING = T.StructType([
     T.StructField("rating", T.IntegerType()),
 ])
 
+RANKING_HISTORY = T.StructType([
+    T.StructField("published_at", T.TimestampType()), T.StructField("team_name", S),
+    T.StructField("position", T.IntegerType()), T.StructField("rating", T.IntegerType()),
+])
+
 TEAM_SUMMARY = T.StructType([
     T.StructField("team_name", S), T.StructField("team_ranking", T.IntegerType()),
     T.StructField("titles", T.IntegerType()), T.StructField("win_percentage_odi", T.DoubleType()),
@@ -66,6 +71,7 @@ SCHEMAS = {
     "match_results": MATCH_RESULTS,
     "team_ranking": TEAM_RANKING,
     "team_summary": TEAM_SUMMARY,
+    "ranking_history": RANKING_HISTORY,
     "squad_pages": PAGES,
     "innings_pages": PAGES,
 }

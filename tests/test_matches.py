@@ -16,6 +16,7 @@ CASES = [
     (matches.head_to_head_wins, ["team", "opponent"]),
     (matches.team_head_to_head_by_ground, ["team", "opponent", "ground"]),
     (matches.team_record_vs_ranking, ["team_ranking"]),
+    (matches.match_rating_features, ["match_ref"]),
 ]
 
 
