@@ -26,7 +26,9 @@ def measured(docs: DataFrame) -> DataFrame:
 
     n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines with a word
     that equal an earlier line) and n_repeat_words (words inside three-word windows that
-    occur twice or more). A null text has no words.
+    occur twice or more). A null text has no words. Store the result (``cut_lineage``)
+    before filtering by a count: Spark would else move the filter into the steps below and
+    compute a text's counts anew for each of its words.
     """
     text = F.coalesce("text", F.lit(""))
     words, hashes, order = F.col("_words"), F.col("_windows"), F.col("_sorted")
