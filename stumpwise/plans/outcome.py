@@ -31,7 +31,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stumpwise.plans.matches import match_shortlist, shortlist
@@ -270,6 +270,12 @@ def winner_fixture_predictions(spark: SparkSession, tables_dir: str,
                          F.array_max(vector_to_array("probability")).alias("probability"))
 
 
+def known_to(model: MatchWinnerModel) -> Column:
+    """Whether the model has seen both teams of a fixture on their sides; false for a null team."""
+    vocab = model.vocabularies
+    return F.coalesce(F.col("team_1").isin(vocab["team_1"]) & F.col("team_2").isin(vocab["team_2"]), F.lit(False))
+
+
 def fixture_scores(spark: SparkSession, tables_dir: str, teams: Sequence[str] | None = None,
                    num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Winner and probability of every scheduled match, by the saved model.
@@ -278,15 +284,45 @@ def fixture_scores(spark: SparkSession, tables_dir: str, teams: Sequence[str] |
     fixtures get a prediction.
     """
     model = fitted_model(prepared_rows(spark, tables_dir, teams), num_trees, max_depth)
-    vocab = model.vocabularies
-    known = F.coalesce(F.col("team_1").isin(vocab["team_1"]) & F.col("team_2").isin(vocab["team_2"]), F.lit(False))
     fixtures = (spark.read.parquet(table_path(tables_dir, "fixtures"))
-                .select("fixture_id", "team_1", "team_2", known.alias("known")))
+                .select("fixture_id", "team_1", "team_2", known_to(model).alias("known")))
     scored = model.score(fixtures.where("known"), with_label=False).select(
         "fixture_id", "predicted_winner", F.array_max(vector_to_array("probability")).alias("probability"))
     return fixtures.join(scored, "fixture_id", "left")
 
 
+def expected_standings(fixtures: DataFrame, model: MatchWinnerModel) -> DataFrame:
+    """Expected wins and place of each team per tournament of ``fixtures`` (tournament, team_1, team_2).
+
+    A team's expected wins are the sum of its winning probabilities over the fixtures that
+    the model knows. Teams without such a fixture are left out, as are matches outside of a
+    tournament. Each pairing is scored once, however many fixtures repeat it; probabilities
+    are summed exactly, so equal teams tie and go by name.
+    """
+    games = (fixtures.where("tournament is not null")
+             .select("tournament", "team_1", "team_2", known_to(model).alias("known")))
+    pairs = games.where("known").select("team_1", "team_2").distinct()
+    winners = F.array(*[F.lit(v) for v in model.vocabularies["winner"]])
+    chances = model.score(pairs, with_label=False).select(
+        "team_1", "team_2", F.map_from_arrays(winners, vector_to_array("probability")).alias("chances"))
+    sides = F.explode(F.array_distinct(F.array("team_1", "team_2")))
+    teams = games.join(chances, ["team_1", "team_2"], "left").select("tournament", "known", "chances", sides.alias("team"))
+    chance = F.coalesce(F.try_element_at("chances", F.col("team")), F.lit(0.0)).cast("decimal(28,18)")
+    table = (teams.where("team is not null").groupBy("tournament", "team")
+             .agg(F.count(F.lit(1)).alias("matches"), F.count_if("known").alias("scored"),
+                  F.sum(chance).cast("double").alias("expected_wins"))
+             .where("scored > 0"))
+    best_first = Window.partitionBy("tournament").orderBy(F.desc("expected_wins"), "team")
+    return table.withColumn("place", F.row_number().over(best_first))
+
+
+def tournament_standings_forecast(spark: SparkSession, tables_dir: str, teams: Sequence[str] | None = None,
+                                  num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """The final table of every scheduled tournament as the saved match-winner model expects it."""
+    model = fitted_model(prepared_rows(spark, tables_dir, teams), num_trees, max_depth)
+    return expected_standings(spark.read.parquet(table_path(tables_dir, "fixtures")), model)
+
+
 def tune(train: DataFrame, trees: Sequence[int] = TREE_GRID, depths: Sequence[int] = DEPTH_GRID,
          folds: int = 2, seed: int = SEED, parallelism: int = 5):
     """Cross-validate forests over trees x depths; returns (grid, mean accuracies, best model).

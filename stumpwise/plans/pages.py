@@ -19,6 +19,8 @@ from stumpwise.functions.dates import year_from_date
 from stumpwise.functions.names import innings_url, player_id_from_url
 from stumpwise.operators.pages import (extract_links, extract_table_cells, extract_table_columns,
                                        latest_fetch, usable)
+from stumpwise.sources.exports import read_innings_csv
+from stumpwise.sources.innings_files import write_innings_files
 from stumpwise.sources.storage import input_mark, job_folder
 from stumpwise.sources.tables import read_table
 
@@ -129,6 +131,49 @@ def page_economy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "mean_economy")
 
 
+def squad_form_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each squad's mean strike rate and economy by year, from crawled pages alone.
+
+    A squad is the player list of its page's latest fetch, if that is usable. Every player
+    weighs the same in a year, however many innings they had; ``batters`` and ``bowlers``
+    count those with a figure, ``squad_size`` all players listed.
+    """
+    fetches = read_table(spark, tables_dir, "squad_pages")
+    chosen = latest_fetch(fetches.select("url", "page_id", "fetched_at", "status")).select("page_id")
+    links = extract_links(usable(fetches).join(chosen, "page_id", "left_semi"), keep=["url"])
+    squads = (links.groupBy("url").agg(F.collect_set("player_id").alias("players"))  # one page's players
+              .select("url", F.size("players").cast("bigint").alias("squad_size"), F.explode("players").alias("player_id")))
+    form = page_strike_rate_trend(spark, tables_dir).join(page_economy_trend(spark, tables_dir),
+                                                          ["player_id", "year"], "full_outer")
+    return (squads.join(form, "player_id").groupBy("url", "year")
+            .agg(F.first("squad_size").alias("squad_size"),
+                 F.count("mean_strike_rate").alias("batters"), F.avg("mean_strike_rate").alias("mean_strike_rate"),
+                 F.count("mean_economy").alias("bowlers"), F.avg("mean_economy").alias("mean_economy")))
+
+
+def innings_files_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawled innings pages written as the two folders of per-player CSV files, and loaded from there.
+
+    Every run writes new folders under the session's shared folder, so no file of an earlier
+    crawl is read again. One row per innings line, with all cells as text.
+    """
+    folder = job_folder(spark, "innings_files")
+    fetches = read_table(spark, tables_dir, "innings_pages").withColumn("player_id", player_id_from_url("url"))
+    loaded = []
+    for kind in ("batting", "bowling"):
+        of_kind = fetches.where(F.col("player_id").isNotNull() & F.col("url").contains(f"type={kind}"))
+        chosen = latest_fetch(of_kind.select("player_id", "page_id", "fetched_at", "status"), ["player_id"])
+        pages = usable(of_kind).join(chosen.select("page_id"), "page_id", "left_semi")
+        write_innings_files(pages, f"{folder}/{kind}", kind, INNINGS_TABLE_INDEX)
+        lines = read_innings_csv(spark, f"{folder}/{kind}", kind)
+        loaded.append(lines.select(F.lit(kind).alias("discipline"),
+                                   F.regexp_extract("file_name", r"^([0-9]+)_", 1).alias("player_id"),
+                                   F.col("seq").alias("line"), *lines.columns[2:-1]))
+    both = loaded[0].unionByName(loaded[1], allowMissingColumns=True)
+    return both.select("discipline", "player_id", "line", "runs", "mins", "bf", "fours", "sixes", "sr", "overs", "mdns",
+                       "wkts", "econ", "pos", "dismissal", "inns", "opposition", "ground", "start_date", "match_ref")
+
+
 def innings_table_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cell of the innings table of every usable innings page fetch, named by header."""
     pages = usable(read_table(spark, tables_dir, "innings_pages"))

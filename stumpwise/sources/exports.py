@@ -41,13 +41,15 @@ def read_innings_csv(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
     A file whose header differs from the export header fails the read (Spark
     compares each file's header with the declared schema). ``loaded_at`` is the
-    file's modification time.
+    file's modification time. Quotes and line breaks inside quoted cells survive.
     """
     header = BATTING_HEADER if kind == "batting" else BOWLING_HEADER
     raw = (spark.read.schema(_header_schema(header))
            .option("header", "true")
            .option("enforceSchema", "false")
            .option("pathGlobFilter", "*.csv")
+           .option("multiLine", "true")
+           .option("escape", '"')
            .option("mode", "FAILFAST")
            .csv(folder))
     cols = [F.col(f"`{raw.columns[i]}`").alias(name) for i, (_, name) in enumerate(header)]
