@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stumpwise.functions.cells import trimmed
 from stumpwise.functions.dates import export_date
-from stumpwise.sources.tables import read_table
+from stumpwise.sources.inputs import read_table
 
 # Winner cells that mean the match had no result.
 UNDECIDED = ("Match abandoned", "No result")

@@ -22,7 +22,7 @@ from stumpwise.operators.pages import (extract_links, extract_table_cells, extra
 from stumpwise.sources.exports import read_innings_csv
 from stumpwise.sources.innings_files import write_innings_files
 from stumpwise.sources.storage import input_mark, job_folder
-from stumpwise.sources.tables import read_table
+from stumpwise.sources.inputs import read_table
 
 INNINGS_TABLE_INDEX = 3
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stumpwise.functions.cells import trimmed
 from stumpwise.functions.names import decoded_file_name
 from stumpwise.sources.tables import MATCH_RESULTS, TEAM_RANKING, TEAM_SUMMARY
 
@@ -80,6 +81,16 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*known, *extra)
 
 
+def with_match_reference(results: DataFrame) -> DataFrame:
+    """Results whose missing match references are digests of the line's other declared cells.
+
+    White space around cells makes no difference, so lines that repeat a match agree.
+    """
+    cells = [F.nullif(trimmed(c), F.lit("")).alias(c) for c in MATCH_RESULTS.names if c != "match_ref"]
+    digest = F.sha2(F.to_json(F.struct(*cells), {"ignoreNullFields": "false"}), 256)
+    return results.withColumn("match_ref", F.coalesce("match_ref", digest))
+
+
 def _read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).option("header", "true").option("enforceSchema", "false")
             .option("mode", "FAILFAST").csv(path))

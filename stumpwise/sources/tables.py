@@ -85,8 +85,8 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, check: bool = False,
-               keep_extra: bool = False) -> DataFrame:
+def read_stored_table(spark: SparkSession, tables_dir: str, name: str, check: bool = False,
+                      keep_extra: bool = False) -> DataFrame:
     """Read one stored table under its declared schema.
 
     With ``check`` the column names of all its files are compared with the declaration

@@ -8,9 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stumpwise.plans import trends
+from stumpwise.plans import forecast, matches, trends
 from stumpwise.sources import exports
-from stumpwise.sources.tables import read_table
+from stumpwise.sources.inputs import read_table
+from stumpwise.sources.tables import SCHEMAS
+from tests.helpers import assert_same_rows
 
 
 def _write_innings_files(folder, table: pd.DataFrame, header):
@@ -92,3 +94,30 @@ def test_odd_file_names_and_header_only_file(spark, scratch_dir):
     assert by_file["GH-batting.csv"].player is None
     assert by_file["C+D_batting.csv"].title == "C+D_batting"
     assert all(r.runs == "12*" and r.start_date == "3 Mar 2015" for r in got)
+
+
+def test_jobs_read_a_folder_of_exports(spark, data_root, scratch_dir):
+    """The same results from downloaded CSV files as from the stored tables."""
+    source = os.path.join(data_root, "sf0.001")
+    stored, exported = os.path.join(scratch_dir, "stored"), os.path.join(scratch_dir, "exported")
+    os.makedirs(stored)
+    for kind, header in (("batting", exports.BATTING_HEADER), ("bowling", exports.BOWLING_HEADER)):
+        table = pd.read_parquet(os.path.join(source, f"{kind}_innings.parquet"))
+        table = table.sort_values("loaded_at").groupby(["file_name", "match_ref"]).tail(1)
+        spark.createDataFrame(table, SCHEMAS[f"{kind}_innings"]).write.parquet(f"{stored}/{kind}_innings.parquet")
+        _write_innings_files(f"{exported}/{kind}_innings", table, header)
+    for name in ("match_results", "team_ranking"):
+        table = pd.read_parquet(os.path.join(source, f"{name}.parquet"))
+        table = table.replace({"": None})  # CSV files don't tell empty cells from missing ones
+        spark.createDataFrame(table, SCHEMAS[name]).write.parquet(f"{stored}/{name}.parquet")
+        if name == "match_results":
+            table = table.drop(columns="match_ref").rename(columns={"match_date": "Date"})
+        table.to_csv(f"{exported}/{name}.csv", index=False)
+    for job in (trends.batting_strike_rate_trend, forecast.economy_forecast, matches.focus_team_record,
+                matches.head_to_head_wins):
+        want = job(spark, stored).toPandas()
+        key = [c for c in want.columns if want[c].dtype == object or c == "year"]
+        assert len(want)
+        assert_same_rows(job(spark, exported).toPandas(), want, key)
+    refs = read_table(spark, exported, "match_results")
+    assert refs.distinct().count() == refs.select("match_ref").distinct().count()
