@@ -27,7 +27,8 @@ _ROLES = set("navigation banner contentinfo complementary search dialog alert al
 _MARKS = re.compile(
     r"(?:^|[-_\s])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|"
     r"sidebar\w*|comment\w*|disqus|replies|respond|cookie\w*|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
-    r"share|sharing|social|related|recommended|widget|login|signup|search)(?=$|[-_\s\d])", re.I)
+    r"share|sharing|social|related|recommended|widget|login|signup|search|masthead|topbar|toolbar|secondary|colophon|"
+    r"copyright|pagination|pager|popular|trending)(?=$|[-_\s\d])", re.I)
 _OTHER_ARTICLES = re.compile(r"(?:^|[-_\s])(?:comment\w*|related|recommended|teaser|sponsor\w*|promo\w*|advert\w*)", re.I)
 #: A paragraph's start ends an open paragraph, and so on.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -148,7 +149,7 @@ def main_node(root: Node) -> Node:
 
     The least density on the way from the densest node up to the body is the threshold for
     text: an ancestor whose other parts reach it holds more of the article, and so does an
-    enclosing article element.
+    enclosing article element, or a block that has a heading before the text.
     """
     nodes = measure(root)
     densest = max(nodes, key=lambda n: n.density)
@@ -161,13 +162,25 @@ def main_node(root: Node) -> Node:
     while at.parent is not None:
         inside, at = at, at.parent
         others = [p for p in at.parts if isinstance(p, Node) and p is not inside and not p.aside]
-        if at.tag in ("article", "main") or any(p.density >= threshold for p in others):
+        titled = at.tag not in ("html", "body") and any(
+            isinstance(p, Node) and p.tag in ("h1", "h2") and not p.aside for p in at.parts[:at.parts.index(inside)])
+        if at.tag in ("article", "main") or titled or any(p.density >= threshold for p in others):
             chosen = at
         if at.tag == "article":
             break
+    _leave_link_lists_out(chosen)
     return chosen
 
 
+def _leave_link_lists_out(chosen: Node) -> None:
+    """Menus without a mark: blocks of several links and hardly any other text beside an article."""
+    if 2 * chosen.link_chars < chosen.chars:
+        for node in _nodes(chosen)[1:]:
+            if (node.links > 1 and 5 * node.link_chars >= 4 * node.chars
+                    and not node.inside and node.tag not in _INLINE):
+                node.aside = True
+
+
 def text_of(node: Node) -> str:
     """Text of the subtree without its asides: blocks and runs of white space become one space."""
     out, stack = [], [node]

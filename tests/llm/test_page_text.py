@@ -41,6 +41,11 @@ FILLER = "This made-up paragraph is long enough to count as the text of an artic
     (f"<body><article><header><h1>Its title</h1></header><div class='entry-header'>By me</div><p>{FILLER}</p>"
      f"<div class=ad>{FILLER}</div><p style='display: none'>{FILLER}</p><ol class=commentlist><li>{FILLER}</ol></article>"
      f"<article class=related><p>{FILLER}</p></article></body>", f"Its title By me {FILLER.strip()}"),
+    (f"<body><table><tr><td><a href=1>May</a><br><a href=2>June</a></td><td>{FILLER}<br>{FILLER}</td></tr></table>"
+     f"<div id=colophon>{FILLER}</div></body>", (FILLER * 2).strip()),
+    (f"<body><div><p>Weather</p></div><div class=post><h2>Its title</h2><div><p>{FILLER}<p>{FILLER}</div></div></body>",
+     f"Its title {(FILLER * 2).strip()}"),
+    (f"<body><p><a href=1>{FILLER}</a></p><p><a href=2>{FILLER}</a></p></body>", (FILLER * 2).strip()),
 ])
 def test_pages_made_for_the_test(page, text):
     assert extract(page) == text
