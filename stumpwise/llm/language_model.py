@@ -2,8 +2,9 @@
 
 After Talbot and Osborne (Smoothed Bloom Filter Language Models, 2007): the count of a word
 pair is quantised on a logarithmic scale, and the pair is entered once for every step up to
-its own. Probing step after step until one is missing gives the count back. The filter
-goes to every worker; all other counts stay distributed.
+its own. Probing step after step until one is missing gives the count back. Every pair is
+held: the filter is cut into shards of bounded size by the hash of the pair, and texts send
+their pairs to the shards. Only the most common words and pairs go to every worker.
 """
 
 from __future__ import annotations
@@ -71,25 +72,31 @@ class LogFrequencyFilter:
             asked = asked[there]
             found[asked] = step
             step += 1
+        return self.estimates(found)
+
+    def estimates(self, steps: np.ndarray) -> np.ndarray:
         exact = self.least == 1  # then the first step holds the count 1 alone
-        return np.where(found == 0, 0.0, np.where(exact & (found == 1), 1.0, self.least * self.base ** (found - 0.5)))
+        return np.where(steps == 0, 0.0, np.where(exact & (steps == 1), 1.0, self.least * self.base ** (steps - 0.5)))
 
 
 @dataclass
 class PairModel:
     """A learnt model: exact totals, the frequent words with their counts, and the filter of pairs.
 
-    ``counts`` (token, n) stays a distributed table. ``follow`` is, for each frequent word,
-    how many of its occurrences are followed by a word that the filter has with it.
+    ``filters`` stays a distributed table with one row for each of ``shards``: the filter's
+    bits for its pairs, and the exact counts of its words that are not frequent.
+    ``common`` are the sorted keys of the most common pairs, ``common_counts`` what the
+    filter says of them.
     """
 
-    counts: DataFrame
     total: int
     distinct: int
     frequent: dict[bytes, int]
     frequent_counts: np.ndarray
-    follow: np.ndarray
-    pairs: LogFrequencyFilter
+    shards: int
+    filters: DataFrame
+    common: np.ndarray
+    common_counts: np.ndarray
 
     @property
     def mass(self) -> float:
@@ -118,51 +125,93 @@ def count_tokens(docs: DataFrame, held: int = 300_000) -> DataFrame:
             .groupBy("token").agg(F.sum("n").alias("n")))
 
 
-def _pair_keys(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of neighbouring frequent words (id -1: not frequent), and where the second one stands."""
-    first, second = ids[:-1], ids[1:]
-    at = np.flatnonzero((first >= 0) & (second >= 0))
-    return (first[at] << 32 | second[at]).astype(np.uint64), at
+def _hashes(tokens: list[bytes]) -> np.ndarray:
+    values = np.empty(len(tokens), object)
+    values[:] = tokens
+    return pd.util.hash_array(values, categorize=False)
 
 
-def count_pairs(docs: DataFrame, words: dict[bytes, int]) -> DataFrame:
-    """(pair, n) of neighbouring ``words`` (token to id); the pair is one long of both ids."""
-    held = docs.sparkSession.sparkContext.broadcast(words)
+class _Reader:
+    """Turns tokens into the ids of frequent words (-1: another word), word hashes and pair keys."""
 
-    def run(batches):
-        look_up = held.value.get
+    def __init__(self, frequent: dict[bytes, int], shards: int):
+        self.look_up, self.shards = frequent.get, np.uint64(shards)
+        self.hashes = np.append(_hashes(list(frequent)), np.uint64(0))
+
+    def read(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each token of whole texts: id, hash, and the key of the pair that it ends.
+
+        A key's upper half is the shard. Pairs that end in a word that is not frequent are
+        in the shard of that word, which knows its count.
+        """
+        ids = np.array([self.look_up(t, -1) for t in tokens], np.int64)
+        words = self.hashes[ids]
+        rare = np.flatnonzero(ids < 0)
+        words[rare] = _hashes([tokens[i] for i in rare.tolist()])
+        before = np.concatenate([_hashes([END]), words[:-1]])
+        pairs = _mixed(before * _MIX[1] + words)
+        return ids, words, self.shard_of(np.where(ids < 0, words, pairs)) << np.uint64(32) | pairs & np.uint64(0xFFFFFFFF)
+
+    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(32)) % self.shards
+
+
+def _dealt(shards: np.ndarray, *columns: np.ndarray):
+    """Each shard with its part of the columns."""
+    order = np.argsort(shards, kind="stable")
+    found, starts = np.unique(shards[order], return_index=True)
+    for shard, at in zip(found.tolist(), np.split(order, starts[1:])):
+        yield shard, *(c[at] for c in columns)
 
-        def rows(keys):
-            pairs, n = np.unique(np.concatenate(keys), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
 
-        keys, size = [np.zeros(0, np.uint64)], 0
+def count_pairs(docs: DataFrame, frequent: dict[bytes, int], shards: int) -> DataFrame:
+    """(shard, rare, keys, n): counts of pairs, and of words that are not frequent (``rare``), in packed parts."""
+    held = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(batches):
+        reader = _Reader(held.value, shards)
+
+        def rows(pairs, words):
+            out = []
+            for rare, keys in ((False, pairs), (True, words)):
+                keys, n = np.unique(np.concatenate(keys), return_counts=True)
+                of = reader.shard_of(keys) if rare else keys >> np.uint64(32)
+                out += [(shard, rare, k.tobytes(), m.tobytes()) for shard, k, m in _dealt(of, keys, n) if len(k)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in out], kind) for i, kind in enumerate((pa.int32(), pa.bool_(), pa.binary(), pa.binary()))],
+                names=["shard", "rare", "keys", "n"])
+
+        none = np.zeros(0, np.uint64)
+        pairs, words, tokens, size = [none], [none], [], 0
         for batch in batches:
             for text in batch.column(0):
-                found = [look_up(w, -1) for w in (END, *tokens_of(text.as_py() or b""))]
-                keys.append(_pair_keys(np.array(found, np.int64))[0])
-                size += len(keys[-1])
+                tokens += tokens_of(text.as_py() or b"")
+                if len(tokens) > 100_000:
+                    ids, hashes, keys = reader.read(tokens)
+                    pairs.append(keys), words.append(hashes[ids < 0])
+                    tokens, size = [], size + len(keys)
                 if size > 3_000_000:
-                    yield rows(keys)
-                    keys, size = [np.zeros(0, np.uint64)], 0
-        yield rows(keys)
+                    yield rows(pairs, words)
+                    pairs, words, size = [none], [none], 0
+        if tokens:
+            ids, hashes, keys = reader.read(tokens)
+            pairs.append(keys), words.append(hashes[ids < 0])
+        yield rows(pairs, words)
 
-    return (docs.select(F.col("text").cast("binary")).mapInArrow(run, "pair long, n long")
-            .groupBy("pair").agg(F.sum("n").alias("n")))
+    return docs.select(F.col("text").cast("binary")).mapInArrow(run, "shard int, rare boolean, keys binary, n binary")
 
 
-def learn(docs: DataFrame, resolution: int = 500_000, most_frequent: int = 300_000,
-          bits_per_step: int = 12) -> PairModel:
+def learn(docs: DataFrame, resolution: int = 1_000_000, most_frequent: int = 300_000,
+          bits_per_step: int = 12, shard_tokens: int = 2_000_000) -> PairModel:
     """Learn from the whole texts of ``docs`` (column text; a null text is an empty one).
 
-    A pair is held if it makes up at least one in ``resolution`` of all tokens, so the
-    filter never holds more than ``resolution`` pairs however large the corpus is; both
-    its words are then as frequent, so other pairs need not be counted. Exact counts of
-    at most ``most_frequent`` words are broadcast; those of all others stay in the table.
+    Every pair is held, however rare. ``most_frequent`` bounds the words and ``resolution``
+    the pairs (those that make up at least one in so many tokens) that are broadcast to
+    save look-ups; scores do not depend on either. The number of shards grows with the
+    corpus, one for every ``shard_tokens``, and a pair has 32 bits of its hash inside one.
     """
     counts = cut_lineage(count_tokens(docs))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(1.0, total / resolution)
     sizes = counts.groupBy(F.floor(F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
     floor, held = 1 << 62, 0
     for size, n in sizes:
@@ -174,89 +223,151 @@ def learn(docs: DataFrame, resolution: int = 500_000, most_frequent: int = 300_0
     order = np.argsort(-chosen["n"].to_numpy(), kind="stable")
     words, n = chosen["token"].to_pylist(), chosen["n"].to_numpy()[order]
     frequent = {words[i]: at for at, i in enumerate(order)}
-
-    paired = {w: i for w, i in frequent.items() if n[i] >= least}
-    pairs = cut_lineage(count_pairs(docs, paired).where(F.col("n") >= least))
-    steps = pairs.agg(F.sum(F.floor(F.log("n") - float(np.log(least))) * 3 + 2)).first()[0] or 1
-    shape = (int(steps) * bits_per_step, least)
-
-    def fill(part: pd.DataFrame) -> pd.DataFrame:
-        """The filter's bits that one part of the pairs sets, as pieces of 64 KB."""
-        made = LogFrequencyFilter(*shape)
-        made.add(part["pair"].to_numpy(np.int64).view(np.uint64), part["n"].to_numpy())
-        pieces = [made.words[i:i + 8192] for i in range(0, len(made.words), 8192)]
-        return pd.DataFrame([(i, p.tobytes()) for i, p in enumerate(pieces) if p.any()], columns=["piece", "bits"])
-
-    parts = pairs.groupBy(F.pmod(F.hash("pair"), F.lit(8))).applyInPandas(fill, "piece int, bits binary")
-    made = LogFrequencyFilter(*shape)
-    for piece, bits in parts.toLocalIterator():
-        made.words[piece * 8192:(piece + 1) * 8192] |= np.frombuffer(bits, np.uint64)
-    follow = np.zeros(len(n))
-    for word, mass in pairs.groupBy(F.shiftright("pair", 32)).agg(F.sum("n")).toLocalIterator():
-        follow[word] = mass
-    return PairModel(counts, total, distinct, frequent, n.astype(float), follow, made)
-
-
-def score(docs: DataFrame, model: PairModel, smoothing: float = 50.0, slice_tokens: int = 150_000) -> DataFrame:
+    shards, least = 64 + total // shard_tokens, max(1.0, total / resolution)
+
+    def fill(parts: pd.DataFrame) -> pd.DataFrame:
+        """One shard's filter, its other words with their counts, and its common pairs."""
+        def summed(of: pd.DataFrame):
+            keys, at = np.unique(np.frombuffer(b"".join(of["keys"]), np.uint64), return_inverse=True)
+            n = np.frombuffer(b"".join(of["n"]), np.int64)
+            return keys, np.bincount(at, n, len(keys)).astype(np.int64)
+
+        pairs, n = summed(parts[~parts["rare"]])
+        words, word_counts = summed(parts[parts["rare"]])
+        made = LogFrequencyFilter(1, 1)
+        steps = made.steps(n)
+        made = LogFrequencyFilter(int(steps.sum()) * bits_per_step, 1)
+        made.add(pairs, n)
+        common = n >= least
+        packed = (made.words, words, word_counts, pairs[common], made.estimates(steps[common]))
+        return pd.DataFrame([(parts["shard"].iloc[0], *(a.tobytes() for a in packed))],
+                            columns=["shard", "bits", "words", "counts", "common", "common_counts"])
+
+    filters = cut_lineage(count_pairs(docs, frequent, shards).groupBy("shard").applyInPandas(
+        fill, "shard int, bits binary, words binary, counts binary, common binary, common_counts binary"))
+    found = filters.select("common", "common_counts").toArrow()
+    common, common_counts = (np.frombuffer(b"".join(found[name].to_pylist()), kind)
+                             for name, kind in (("common", np.uint64), ("common_counts", np.float64)))
+    order = np.argsort(common)
+    return PairModel(total, distinct, frequent, n.astype(float), shards, filters.drop("common", "common_counts"),
+                     common[order], common_counts[order])
+
+
+#: Rows on their way through the shards: a filter, a slice's own sums, pairs that end in a frequent word, in another.
+_FILTER, _OWN, _PAIRS, _RARE = range(4)
+
+
+def score(docs: DataFrame, model: PairModel, smoothing: float = 50.0, slice_tokens: int = 500_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_tokens, n_known, base_score and score.
 
     ``base_score`` sums the log10 probability of every token by its exact count alone, half
-    a count added to each distinct token and to an unknown one. ``score`` lets a frequent
-    word before it change a token's probability: pairs in the filter take their count, all
-    others share what is left in proportion to their own probability. A null text is
-    empty and has the end as its only token. Repeated rows are scored separately.
+    a count added to each distinct token and to an unknown one. ``score`` lets the word
+    before it change a token's probability: the pair's count in the filter, and
+    ``smoothing`` further counts shared out by the tokens' own probability, over the count
+    of the word before. A null text is empty and has the end as its only token. Repeated
+    rows are scored separately.
     """
     held = docs.sparkSession.sparkContext.broadcast(
-        (model.frequent, model.frequent_counts, model.follow, model.pairs))
-    mass = model.mass
+        (model.frequent, model.frequent_counts, model.common, model.common_counts))
+    mass, shards = model.mass, model.shards
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def by_count(counts):
+        """What a word adds to both sums by itself; it stands before another one as often as after one."""
+        return np.log10((counts + 0.5) / mass), np.log10(smoothing / (counts + smoothing))
+
+    def ask(batches):
+        frequent, counts, common, common_counts = held.value
+        reader = _Reader(frequent, shards)
+        alone, before = (np.append(a, 0.0) for a in by_count(counts))  # the last entry serves all other words, whose id is -1
+        prior = np.append(smoothing * (counts + 0.5) / mass, 1.0)
+
+        def asked(first_row, doc_ids, tokens, starts):
+            ids, words, pairs = reader.read(tokens)
+            texts = np.repeat(np.arange(len(starts)), np.diff([*starts, len(tokens)])).astype(np.uint16)
+            gain, known = before[ids], ids >= 0
+            at = np.minimum(np.searchsorted(common, pairs), max(0, len(common) - 1))
+            here = np.flatnonzero(known & (common[at] == pairs)) if len(common) else np.zeros(0, np.int64)
+            gain[here] += np.log10(1 + common_counts[at[here]] / prior[ids[here]])
+            sums = [np.bincount(texts, weights, len(starts)) for weights in (None, known, alone[ids], gain)]
+            rows = [(first_row % shards, _OWN, b"", b"", np.array(sums, float).tobytes())]
+            elsewhere = known.copy()
+            elsewhere[here] = False
+            for kind, chosen, third in ((_PAIRS, elsewhere, prior[ids].astype(np.float32)), (_RARE, ~known, words)):
+                chosen = np.flatnonzero(chosen)
+                rows += [(shard, kind, t.tobytes(), k.tobytes(), x.tobytes()) for shard, t, k, x in _dealt(
+                    pairs[chosen] >> np.uint64(32), texts[chosen], pairs[chosen].astype(np.uint32), third[chosen]) if len(t)]
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
+                (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))]
+            own = pa.ListArray.from_arrays(pa.array([0] + [len(doc_ids)] * len(rows), pa.int32()), doc_ids)
+            return pa.RecordBatch.from_arrays([pa.array([first_row] * len(rows), pa.int64()), *columns, own],
+                                              names=["slice", "shard", "kind", "texts", "keys", "data", "doc_ids"])
 
-    def run(batches):
-        frequent, counts, follow, pairs = held.value
-        alone = np.append((counts + 0.5) / mass, 1.0)  # the last entry serves all other words, whose id is -1
-        left = np.append((counts - np.minimum(follow, counts) + smoothing) / (counts + smoothing), 1.0)
-        weight, paired = np.append(counts + smoothing, 1.0), np.append(counts >= pairs.least, False)
-        logs, look_up = np.log10(alone), frequent.get
-
-        def scored(rows, doc_ids, tokens, starts):
-            """Texts one after the other: each one's end stands before the next one's first word."""
-            ids = np.array([look_up(t, -1) for t in (END, *tokens)], np.int64)
-            before, own = ids[:-1], ids[1:]
-            ratio = left[before]
-            at = np.flatnonzero(paired[before] & paired[own])
-            keys = (before[at] << 32 | own[at]).astype(np.uint64)
-            ratio[at] += pairs.counts(keys) / weight[before[at]] / alone[own[at]]
-            known = np.add.reduceat((own >= 0).astype(np.int64), starts)
-            sums = (np.diff([*starts, len(own)]), known, np.add.reduceat(logs[own], starts), np.add.reduceat(np.log10(ratio), starts))
-            nothing = pa.nulls(len(rows), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), doc_ids, nothing, *map(pa.array, sums)], names=names)
-            rare = np.flatnonzero(own < 0)
-            owner = np.array(rows)[np.searchsorted(starts, rare, "right") - 1]
-            words = pa.array([tokens[i] for i in rare.tolist()], pa.binary())
-            empty = [pa.nulls(len(rare), a.type) for a in (doc_ids, *map(pa.array, sums))]
-            yield pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), empty[0], words, *empty[1:]], names=names)
-
-        names = ["row", "doc_id", "token", "n_tokens", "n_known", "known_score", "gain"]
         for batch in batches:
             first, tokens, starts = 0, [], []
-            rows = batch.column(0).to_pylist()
             for i, text in enumerate(batch.column(2)):
                 starts.append(len(tokens))
                 tokens += tokens_of(text.as_py() or b"")
-                if len(tokens) > slice_tokens or i == len(rows) - 1:
-                    yield from scored(rows[first:i + 1], batch.column(1)[first:i + 1], tokens, starts)
+                if len(tokens) > slice_tokens or len(starts) > 65_535 or i == batch.num_rows - 1:
+                    doc_ids = pa.concat_arrays([batch.column(1)[first:i + 1]])
+                    yield asked(batch.column(0)[first].as_py(), doc_ids, tokens, starts)
                     first, tokens, starts = i + 1, [], []
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary"))
-             .mapInArrow(run, f"row long, doc_id {kind}, token binary, n_tokens long, n_known long, "
-                              "known_score double, gain double"))
-    # A text's own row joins nothing; a key with a space in it spreads these rows like tokens.
-    key = F.coalesce("token", F.concat(F.lit(" "), F.col("row").cast("string")).cast("binary"))
-    rare = model.counts.toDF("rare", "count")
-    alone = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / F.lit(mass))
-    base = F.sum(F.coalesce("known_score", alone))
-    return (parts.join(rare, key == F.col("rare"), "left").groupBy("row")
-            .agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
-                 F.sum(F.coalesce("n_known", F.col("count").isNotNull().cast("long"))).alias("n_known"),
-                 base.alias("base_score"), (base + F.sum(F.coalesce("gain", F.lit(0.0)))).alias("score"))
-            .drop("row"))
+    def answer(batches):
+        """Every shard's filter comes before what is asked of it."""
+        shard = None
+        for batch in batches:
+            texts_out, data_out = [], []
+            for of, kind, texts, keys, data in zip(*(batch.column(i).to_pylist() for i in range(1, 6))):
+                if kind == _FILTER:
+                    shard, pairs = of, LogFrequencyFilter(1, 1)
+                    pairs.words = np.frombuffer(texts, np.uint64)
+                    words, counts = np.frombuffer(keys, np.uint64), np.frombuffer(data, np.int64)
+                elif kind != _OWN:
+                    texts, keys = np.frombuffer(texts, np.uint16), np.frombuffer(keys, np.uint32)
+                    n = np.zeros(len(keys))
+                    if of == shard:
+                        n = pairs.counts(keys.astype(np.uint64) | np.uint64(of << 32))
+                    if kind == _PAIRS:
+                        seen = np.flatnonzero(n)
+                        texts, at = np.unique(texts[seen], return_inverse=True)
+                        gain = np.log10(1 + n[seen] / np.frombuffer(data, np.float32)[seen])
+                        data = np.bincount(at, gain, len(texts)).astype(np.float32).tobytes()
+                    else:
+                        asked, count = np.frombuffer(data, np.uint64), np.zeros(len(keys))
+                        if of == shard and len(words):
+                            at = np.minimum(np.searchsorted(words, asked), len(words) - 1)
+                            count = np.where(words[at] == asked, counts[at], 0)
+                        base, gain = by_count(count)
+                        gain = gain + np.log10(1 + n * mass / (smoothing * (count + 0.5)))
+                        texts, at = np.unique(texts, return_inverse=True)
+                        data = np.array([np.bincount(at, x, len(texts)) for x in (count > 0, base, gain)]).tobytes()
+                    texts = texts.tobytes()
+                texts_out.append(None if kind == _FILTER else texts), data_out.append(None if kind == _FILTER else data)
+            out = pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(texts_out, pa.binary()), pa.array(data_out, pa.binary()), batch.column(6)],
+                names=["slice", "kind", "texts", "data", "doc_ids"])
+            yield out.filter(out.column(3).is_valid())
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        rows = sorted(zip(*(parts[name].to_pylist() for name in ("kind", "texts", "data"))))
+        sums = np.frombuffer(rows[0][2], float).reshape(4, -1).copy()
+        for kind, texts, data in rows[1:]:
+            texts = np.frombuffer(texts, np.uint16)
+            if kind == _PAIRS:
+                sums[3, texts] += np.frombuffer(data, np.float32)
+            else:
+                sums[1:, texts] += np.frombuffer(data, float).reshape(3, -1)
+        doc_ids = pa.chunked_array([c.flatten() for c in parts["doc_ids"].chunks], parts["doc_ids"].type.value_type)
+        n_tokens, n_known = sums[:2].round().astype(np.int64)
+        return pa.table([doc_ids, pa.array(n_tokens), pa.array(n_known), pa.array(sums[2]), pa.array(sums[2] + sums[3])],
+                        names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    asked = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary"))
+             .mapInArrow(ask, "slice long, shard int, kind int, texts binary, keys binary, data binary, "
+                              f"doc_ids array<{id_type}>"))
+    filters = model.filters.select(F.lit(-1).cast("long"), "shard", F.lit(_FILTER), "bits", "words", "counts",
+                                   F.lit(None).cast(f"array<{id_type}>"))
+    return (asked.union(filters).repartition("shard").sortWithinPartitions("shard", "kind")
+            .mapInArrow(answer, f"slice long, kind int, texts binary, data binary, doc_ids array<{id_type}>")
+            .groupBy("slice").applyInArrow(add_up, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"))

@@ -52,6 +52,18 @@ def test_next_words_share_one(spark, documents):
     assert rows[1] > rows[2] and rows[1] > rows[4] and first[0] < 0
 
 
+def test_rare_pairs_count_in_a_large_corpus(spark, documents):
+    docs = documents(*["word " * 50_000] * 60, *["green apple", "red pear"] * 2)
+    asked = documents("green apple", "green pear", "red pear", "red apple", "green word new")
+    every = {r.doc_id: r for r in language_model.score(asked, language_model.learn(docs)).collect()}
+    assert every[0].score > every[1].score + 0.5 and every[2].score > every[3].score + 0.5
+    # the same without any word or pair held by every worker
+    other = language_model.learn(docs, resolution=1, most_frequent=0)
+    assert not other.frequent and not len(other.common)
+    for r in language_model.score(asked, other).collect():
+        assert tuple(r) == pytest.approx(tuple(every[r.doc_id]), rel=1e-6)
+
+
 def test_odd_rows(spark, documents):
     docs = documents(None, "", "word " * 50_000, "new word", "new word", (4, "other"), (None, "x"))
     model = language_model.learn(docs.where("doc_id < 3"))
