@@ -15,9 +15,12 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<|[^<]+", re.S)
+#: Quotes hold a tag's end back only where they start a value.
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"
+                    r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)>|<|[^<]+", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object"}
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in _RAW}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
               "span strike strong sub sup time tt u var wbr".split())
@@ -74,13 +77,10 @@ def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
 def parse(html: str) -> Node:
     """The page's tree; unclosed and misplaced tags are put right as far as text needs it."""
     node = root = Node("html")
-    skip = None
-    for token in _TOKEN.finditer(html):
+    place = 0
+    while token := _TOKEN.match(html, place):
+        place = token.end()
         end, tag, attributes = token[1], (token[2] or "").lower(), token[3] or ""
-        if skip:  # inside an element whose content is not markup
-            if end and tag == skip:
-                skip = None
-            continue
         if not tag:
             text = token[0]
             if text[:2] not in ("<!", "<?"):
@@ -92,7 +92,8 @@ def parse(html: str) -> Node:
             if at is not root:
                 node = at.parent
         elif tag in _RAW:
-            skip = tag
+            closing = _RAW_END[tag].search(html, place)  # what is before it is not markup
+            place = closing.end() if closing else len(html)
         elif tag in _VOID:
             if tag in ("br", "hr"):
                 node.parts.append(" ")

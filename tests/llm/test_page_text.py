@@ -45,6 +45,10 @@ FILLER = "This made-up paragraph is long enough to count as the text of an artic
      f"<div id=colophon>{FILLER}</div></body>", (FILLER * 2).strip()),
     (f"<body><div><p>Weather</p></div><div class=post><h2>Its title</h2><div><p>{FILLER}<p>{FILLER}</div></div></body>",
      f"Its title {(FILLER * 2).strip()}"),
+    (f"<body><script>for(i=0;i<n;i++){{f()}}</script><p>{FILLER}</p><STYLE>a<b</Style ><p>{FILLER}</p></body>", (FILLER * 2).strip()),
+    (f"<article><p><a title=Don't href=x>One</a> {FILLER}</p><p title='a > b' lang = \"x>y\">It's {FILLER}</p></article>",
+     f"One {FILLER}It's {FILLER.strip()}"),
+    (f"<body><p>{FILLER}</p><script>if (a<b) '</scripts>' <p>{FILLER}</p>", FILLER.strip()),
     (f"<body><p><a href=1>{FILLER}</a></p><p><a href=2>{FILLER}</a></p></body>", (FILLER * 2).strip()),
 ])
 def test_pages_made_for_the_test(page, text):
