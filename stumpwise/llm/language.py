@@ -124,15 +124,19 @@ def build_model(samples: dict[str, str], most_codes: int = 128) -> LanguageModel
 def learn(labelled: DataFrame, sample_chars: int = 40_000, sample_docs: int = 200) -> LanguageModel:
     """Model from rows (doc_id, text, lang): a bounded sample of whole texts per language.
 
-    Of each language, the ``sample_docs`` texts of least hash that are no longer than a
-    tenth of ``sample_chars`` are considered, and distinct ones taken until they hold
+    Of each language, the ``sample_docs`` distinct texts of least hash that are no longer
+    than a tenth of ``sample_chars`` are considered, and taken until they hold
     ``sample_chars`` characters. Rows with a null or wordless text or a null language
     teach nothing. Languages that only have longer texts are learnt from their shortest.
     """
-    size = F.length("text")
-    order = Window.partitionBy("lang").orderBy(F.greatest(size, F.lit(sample_chars // 10)), F.xxhash64("text"))
-    chosen = (labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
-              .select("lang", "text", F.row_number().over(order).alias("at")).where(F.col("at") <= sample_docs))
+    size = F.greatest(F.length("text"), F.lit(sample_chars // 10))
+    usable = (labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
+              .select("lang", size.alias("size"), F.xxhash64("text").alias("hash"), "text"))
+    # Copies are removed before ranking, else those of one text could fill the sample.
+    order = Window.partitionBy("lang").orderBy("size", "hash")
+    ranked = (usable.select("lang", "size", "hash").dropDuplicates()
+              .withColumn("at", F.row_number().over(order)).where(F.col("at") <= sample_docs))
+    chosen = usable.join(F.broadcast(ranked), ["lang", "size", "hash"]).select("lang", "text", "at").distinct()
     taken: dict[str, dict[str, None]] = {}
     held = Counter()
     for lang, text, _ in chosen.orderBy("lang", "at").toLocalIterator():

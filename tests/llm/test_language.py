@@ -34,6 +34,12 @@ def test_held_out_documents(spark, data_root):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_copies_do_not_fill_the_sample(documents):
+    texts = [f"{chr(97 + i) * 3} made up {chr(122 - i) * 4}" for i in range(12)]
+    model = language.learn(documents(*texts * 250))
+    assert model.phrases(texts)[:, 0].tolist() == [1] * len(texts)
+
+
 def test_odd_rows(spark, corpus, documents):
     rows = predicted_languages(spark, corpus).collect()
     assert len(rows) == spark.read.parquet(f"{corpus}/documents.parquet").count()
