@@ -1,10 +1,10 @@
 """Quality rules whose thresholds come with a bound on how many good documents they reject.
 
-Every document gets counts of its whole text. For each rule and group of documents, the
-strictest threshold is chosen that labelled good documents allow: an exact binomial test
-says that it rejects more than the allowed share of good documents with at most the
-stated chance, corrected for the number of rules and groups (Bonferroni). Everything is
-expressed in DataFrame functions.
+Every document gets counts of its whole text. For each group of documents, as many rules
+are used as labelled good documents allow: an exact binomial test says that together they
+reject more than the allowed share of good documents with at most the stated chance,
+corrected for the number of groups (Bonferroni). Everything is expressed in DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -90,34 +90,51 @@ def most_rejected(n: Column, share: float, chance: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.floor(n * share).cast("long")), start, add)["k"]
 
 
-def learn_thresholds(counts: DataFrame, labels: DataFrame, share: float = 0.02, chance: float = 0.05) -> DataFrame:
+def learn_thresholds(counts: DataFrame, labels: DataFrame, share: float = 0.02, chance: float = 0.05,
+                     folds: int = 5) -> DataFrame:
     """(lang, rule, threshold): a document of that language fails at the threshold or above.
 
     ``counts`` are the stored rows of ``measured`` (they are read several times), ``labels``
-    has doc_id and quality (1: good, 0: bad; null labels are ignored). All rules together reject more than ``share`` of the good
-    documents of some language with at most ``chance``. A rule gets a threshold in a
-    language only where that rejects more bad than good documents; of those, the one
-    with the greatest surplus. Without enough labels there is none.
+    has doc_id and quality (1: good, 0: bad; null labels are ignored). One in ``folds`` good
+    documents and all bad ones choose a threshold for each rule, where that rejects more bad
+    than good documents, and put the rules in order of that surplus. The other good documents
+    then test how many rules, from the first on, may be used: one test for each language.
+    All rules together reject more than ``share`` of the good documents of some language
+    with at most ``chance``. Languages with too few labels for a test are tested as one, and
+    the bound holds for them together; a language without good labels gets no threshold.
     """
     rules = _rules()
-    rule_share = share / len(rules)
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    named = F.array(*(F.struct(F.lit(name).alias("rule"), value.alias("value")) for name, value in rules.items()))
-    tally = (counts.where(~base_failed()).select("doc_id", "lang", F.inline(named)).join(marks, "doc_id")
-             .groupBy("lang", "rule", "value")
-             .agg(F.sum((F.col("quality") == 1).cast("long")).alias("good"),
-                  F.sum((F.col("quality") == 0).cast("long")).alias("bad")))
-    sizes = tally.groupBy("lang", "rule").agg(F.sum("good").alias("n"))
-    tests = max(1, sizes.count())
-    limits = sizes.select(F.col("lang").alias("_lang"), F.col("rule").alias("_rule"),
-                          most_rejected(F.col("n"), rule_share, F.lit(chance / tests)).alias("most"))
-    worst_first = Window.partitionBy("lang", "rule").orderBy(F.desc("value"))
-    gone = tally.select("lang", "rule", "value", F.sum("good").over(worst_first).alias("good"),
-                        F.sum("bad").over(worst_first).alias("bad"))
-    allowed = gone.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("rule") == F.col("_rule")))
-    return (allowed.where((F.col("good") <= F.col("most")) & (F.col("bad") > F.col("good")))
-            .groupBy("lang", "rule")
-            .agg(F.max_by("value", F.struct(F.col("bad") - F.col("good"), "value")).alias("threshold")))
+    chooses = (F.col("quality") == 0) | (F.pmod(F.xxhash64("doc_id"), F.lit(folds)) == 0)
+    marked = cut_lineage(counts.where(~base_failed()).join(marks, "doc_id").where("quality in (0, 1)").select(
+        "lang", text_hash(F.col("lang")).alias("group"), "quality", chooses.alias("chooses"),
+        *(value.alias(name) for name, value in rules.items())))
+    sizes = marked.groupBy("lang", "group").agg(F.sum((~F.col("chooses")).cast("long")).alias("n")).where("n > 0")
+    level = F.lit(chance / max(1, sizes.count()))
+    most = lambda n: most_rejected(F.col(n), share, level)
+    groups = cut_lineage(sizes.select("lang", "group", "n", F.when(most("n") >= 0, F.col("group")).otherwise(0).alias("tested")))
+    tests = groups.groupBy("tested").agg(F.sum("n").alias("n")).select("tested", most("n").alias("most"))
+    marked = marked.join(F.broadcast(groups.select("group", "tested")), "group")
+
+    named = F.array(*(F.struct(F.lit(name).alias("rule"), F.col(name).alias("value")) for name in rules))
+    tally = (marked.where("chooses").select("tested", "quality", F.inline(named)).groupBy("tested", "rule", "value")
+             .agg(F.sum(F.when(F.col("quality") == 1, -folds).otherwise(1)).alias("surplus")))
+    worst_first = Window.partitionBy("tested", "rule").orderBy(F.desc("value"))
+    chosen = (tally.withColumn("surplus", F.sum("surplus").over(worst_first)).where("surplus > 0")
+              .groupBy("tested", "rule").agg(F.max(F.struct("surplus", "value")).alias("best")))
+    # the rules of a group, best first; a document's place is that of the first one it breaks
+    ordered = cut_lineage(chosen.groupBy("tested").agg(F.sort_array(F.collect_list(
+        F.struct("best.surplus", "rule", F.col("best.value").alias("threshold"))), asc=False).alias("rules")))
+    value = F.create_map(*(x for name in rules for x in (F.lit(name), F.col(name))))
+    breaks = F.transform("rules", lambda r: F.element_at(value, r["rule"]) >= r["threshold"])
+    places = (marked.where("not chooses").join(F.broadcast(ordered), "tested")
+              .groupBy("tested", F.array_position(breaks, True).alias("place")).count().where("place > 0"))
+    lost = places.groupBy("tested").agg(F.collect_list(F.struct("place", "count")).alias("lost"))
+    rejected = lambda place: F.aggregate(F.coalesce("lost", F.array().cast("array<struct<place:bigint,count:bigint>>")),
+                                         F.lit(0).cast("long"), lambda n, x: n + F.when(x["place"] <= place, x["count"]).otherwise(0))
+    allowed = (ordered.join(tests, "tested").join(lost, "tested", "left")
+               .select("tested", "most", "lost", F.posexplode("rules").alias("at", "r")).where(rejected(F.col("at") + 1) <= F.col("most")))
+    return groups.join(allowed, "tested").select("lang", "r.rule", "r.threshold")
 
 
 def judge(docs: DataFrame, labels: DataFrame, share: float = 0.02, chance: float = 0.05) -> DataFrame:

@@ -50,6 +50,18 @@ def test_binomial_limits(spark):
         assert below(k) <= chance < below(k + 1)
 
 
+def test_few_labels_are_enough(spark):
+    random.seed(5)
+    word = lambda: "".join(random.choice("abcdefghij") for _ in range(5))
+    rows = []
+    for lang, n in (("en", 400), ("de", 150), ("fr", 150), ("es", 150)):  # made up: bad documents have a symbol after each word
+        rows += [(len(rows) + i, " ".join(word() + "&" * (i % 8 == 0) for _ in range(60)), lang, int(i % 8 > 0)) for i in range(n)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    kept = {r.doc_id for r in quality.judge(table, table).where("kept").collect()}
+    assert not any(i in kept for i, _, _, good in rows if not good)
+    assert sum(i not in kept for i, _, _, good in rows if good) <= 0.02 * len(rows)
+
+
 def test_thresholds_catch_bad_documents_and_spare_good_ones(spark):
     random.seed(4)
     word = lambda: "".join(random.choice("abcdefghij") for _ in range(5))
