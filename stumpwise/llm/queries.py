@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpwise.llm import (addresses, chat, decontamination, language, language_model, near_copies, packing,
-                           page_text, personal_data, quality)
+                           page_text, personal_data, quality, repeats, search, shared_shingles)
 from stumpwise.llm.rows import read
 
 #: Which parts of the crawl are wanted: a host with the start of a path, and the decision.
@@ -91,3 +91,26 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     of = lambda *chosen: F.filter("spans", lambda s: s["kind"].isin(*chosen))
     return found.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
                         F.sha2(as_text(of(*kinds)), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its looping passages, the longest one, and what is left without the repeats."""
+    found = repeats.find_repeats(docs, least_words=12)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"), "longest.length",
+        "longest.period", F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def documents_sharing_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many shingles every document has, and the smallest document that similar ones reach."""
+    docs = read(spark, tables_dir, "documents")
+    return shared_shingles.similar_groups(docs, shingle_words=4, percent=85).drop("text_hash")
+
+
+def documents_for_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest to each test item in its words."""
+    return search.rank_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), most=10)
