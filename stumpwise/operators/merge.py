@@ -1,8 +1,8 @@
 """A target that arriving batches are merged into, kept as one folder of Parquet per batch.
 
 Writing a batch reduces it to the latest row of each key and writes that to the batch's own
-folder, replacing what an earlier run of the same batch left there. Reading the target
-takes the latest row of each key over all batches. So a small batch costs its own rows
+folder, unless an earlier run has already done so. Reading the target takes the latest row
+of each key over all batches that were written to the end. So a small batch costs its own rows
 only, and any split of the input, any order and any rerun give the same target. A table
 that is read much more often than written can be folded into one batch now and then:
 write what ``read_latest`` returns to a new target.
@@ -16,17 +16,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stumpwise.operators.latest import latest_rows
+from stumpwise.sources.storage import path_exists, paths_like
+
+#: The file that Spark adds to a folder of output once every task has committed.
+COMPLETE = "_SUCCESS"
 
 
 def write_batch(target: str, batch: DataFrame, batch_id: str, keys: Sequence[str], order: str) -> None:
-    """Store the latest row per key of one batch; the same ``batch_id`` replaces itself."""
-    latest_rows(batch, keys, order).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    """Store the latest row per key of one batch.
+
+    A ``batch_id`` names the same rows in every run: once it is complete it is left as it is,
+    and what a stopped run left unfinished is replaced.
+    """
+    folder = f"{target}/batch={batch_id}"
+    if not path_exists(batch.sparkSession, f"{folder}/{COMPLETE}"):
+        latest_rows(batch, keys, order).write.mode("overwrite").parquet(folder)
 
 
 def read_latest(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str],
                 order: str) -> DataFrame:
-    """The target's rows: per key, the row with the greatest ``order`` of all batches."""
-    rows = spark.read.schema(schema).option("basePath", target).parquet(f"{target}/batch=*")
+    """The target's rows: per key, the row with the greatest ``order`` of all batches.
+
+    A target without batches, as of a stream that has received nothing yet, is empty.
+    """
+    batches = [mark.removesuffix(f"/{COMPLETE}") for mark in paths_like(spark, f"{target}/batch=*/{COMPLETE}")]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", target).parquet(*batches)
     return latest_rows(rows.select(*schema.names), keys, order)
 
 

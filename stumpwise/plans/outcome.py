@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stumpwise.plans.matches import match_shortlist, shortlist
-from stumpwise.sources.storage import job_folder, path_exists
+from stumpwise.sources.storage import current_version, job_folder, new_version, publish
 from stumpwise.sources.tables import table_path
 
 SEED = 42
@@ -114,13 +114,18 @@ class MatchWinnerModel:
                                  F.element_at(names, F.col("prediction").cast("int") + 1))
 
     def save(self, path: str) -> None:
-        self.encoders.write().overwrite().save(f"{path}/encoders")
-        self.forest.write().overwrite().save(f"{path}/forest")
+        """Write the model beside earlier ones in ``path``; it counts once all of it is there."""
+        version = new_version(path)
+        self.encoders.save(f"{version}/encoders")
+        self.forest.save(f"{version}/forest")
+        publish(SparkSession.active(), version)
 
     @classmethod
-    def load(cls, path: str) -> "MatchWinnerModel":
-        return cls(PipelineModel.load(f"{path}/encoders"),
-                   RandomForestClassificationModel.load(f"{path}/forest"))
+    def load(cls, path: str) -> MatchWinnerModel | None:
+        """The model last saved in ``path``; None if none was saved to the end."""
+        version = current_version(SparkSession.active(), path)
+        return version and cls(PipelineModel.load(f"{version}/encoders"),
+                               RandomForestClassificationModel.load(f"{version}/forest"))
 
 
 def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
@@ -187,10 +192,10 @@ def model_folder(rows: DataFrame, num_trees: int, max_depth: int) -> str:
 def fitted_model(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> MatchWinnerModel:
     """The model that an earlier run saved for the same rows and settings; fitted and saved if there is none."""
     path = model_folder(rows, num_trees, max_depth)
-    if path_exists(rows.sparkSession, f"{path}/forest/metadata/_SUCCESS"):
-        return MatchWinnerModel.load(path)
-    model = fit_model(rows, num_trees, max_depth)
-    model.save(path)
+    model = MatchWinnerModel.load(path)
+    if model is None:
+        model = fit_model(rows, num_trees, max_depth)
+        model.save(path)
     return model
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stumpwise.functions.cells import dash_zero_number, exact_mean
@@ -21,7 +21,7 @@ from stumpwise.operators.pages import (extract_links, extract_table_cells, extra
                                        latest_fetch, usable)
 from stumpwise.sources.exports import read_innings_csv
 from stumpwise.sources.innings_files import write_innings_files
-from stumpwise.sources.storage import input_mark, job_folder
+from stumpwise.sources.storage import input_mark, job_folder, new_version, publish
 from stumpwise.sources.inputs import read_table
 
 INNINGS_TABLE_INDEX = 3
@@ -151,13 +151,41 @@ def squad_form_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count("mean_economy").alias("bowlers"), F.avg("mean_economy").alias("mean_economy")))
 
 
+def membership_periods(fetches: DataFrame) -> DataFrame:
+    """From when to when each squad page listed each player, from its usable fetches.
+
+    A stay is an unbroken run of fetches of one address that all list the player; the first
+    fetch without the player ends it, and a later one that has them again starts another.
+    Fetches are put in order by their small columns; pages are parsed where they are read.
+    """
+    by_time = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    ordered = usable(fetches).select("url", "page_id", "fetched_at").select(
+        "*", F.row_number().over(by_time).alias("number"), F.lead("fetched_at").over(by_time).alias("next_fetch"))
+    listed = (extract_links(usable(fetches)).groupBy("page_id", "player_id")
+              .agg(F.max_by("link_text", "position").alias("player_name")))
+    # within a stay, the fetch's number and the player's own count of fetches rise together
+    own = F.row_number().over(Window.partitionBy("url", "player_id").orderBy("number"))
+    stays = listed.join(ordered, "page_id").withColumn("stay", F.col("number") - own)
+    return (stays.groupBy("url", "player_id", "stay")
+            .agg(F.min_by("page_id", "number").alias("first_page_id"), F.max_by("player_name", "number").alias("player_name"),
+                 F.min("fetched_at").alias("valid_from"), F.max_by("next_fetch", "number").alias("valid_to"),
+                 F.count(F.lit(1)).alias("fetches"))
+            .drop("stay"))
+
+
+def squad_membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each squad page listed each player."""
+    return membership_periods(read_table(spark, tables_dir, "squad_pages"))
+
+
 def innings_files_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawled innings pages written as the two folders of per-player CSV files, and loaded from there.
 
-    Every run writes new folders under the session's shared folder, so no file of an earlier
-    crawl is read again. One row per innings line, with all cells as text.
+    Every run writes its files beside the earlier ones and puts them in their place once all
+    are there (``storage.current_version`` finds them), so readers never see half a crawl.
+    One row per innings line, with all cells as text.
     """
-    folder = job_folder(spark, "innings_files")
+    folder = new_version(job_folder(spark, f"innings_files-{input_mark(tables_dir)}", fresh=False))
     fetches = read_table(spark, tables_dir, "innings_pages").withColumn("player_id", player_id_from_url("url"))
     loaded = []
     for kind in ("batting", "bowling"):
@@ -165,6 +193,8 @@ def innings_files_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         chosen = latest_fetch(of_kind.select("player_id", "page_id", "fetched_at", "status"), ["player_id"])
         pages = usable(of_kind).join(chosen.select("page_id"), "page_id", "left_semi")
         write_innings_files(pages, f"{folder}/{kind}", kind, INNINGS_TABLE_INDEX)
+    publish(spark, folder)
+    for kind in ("batting", "bowling"):
         lines = read_innings_csv(spark, f"{folder}/{kind}", kind)
         loaded.append(lines.select(F.lit(kind).alias("discipline"),
                                    F.regexp_extract("file_name", r"^([0-9]+)_", 1).alias("player_id"),

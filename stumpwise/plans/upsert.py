@@ -32,7 +32,7 @@ def _layout(kind: str):
 
 def upsert_innings(spark: SparkSession, target: str, batches: Iterable[tuple[str, DataFrame]],
                    kind: str = "batting") -> None:
-    """Merge ``(batch_id, rows)`` batches into the target; a batch id given before replaces its rows."""
+    """Merge ``(batch_id, rows)`` batches into the target; a batch that an earlier run completed is skipped."""
     schema, _ = _layout(kind)
     for batch_id, rows in batches:
         write_batch(target, rows.select(*schema.names), batch_id, INNINGS_KEY, "loaded_at")

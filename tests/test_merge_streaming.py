@@ -90,6 +90,24 @@ def test_rerun_changes_nothing_and_a_small_batch_writes_its_own_rows(spark, scra
     assert sorted(map(str, read_innings_target(spark, target).collect())) == before
 
 
+def test_a_restart_writes_only_what_was_missing(spark, scratch_dir):
+    rows = deliveries()
+    target = os.path.join(scratch_dir, "t")
+    batches = [(f"b{i}", frame(spark, part)) for i, part in enumerate((rows[:3], rows[3:6], rows[6:]))]
+    upsert_innings(spark, target, batches)
+    want = sorted(map(str, read_innings_target(spark, target).collect()))
+    os.rename(f"{target}/batch=b1/_SUCCESS", f"{scratch_dir}/mark")  # as if stopped before the end
+    assert len(read_innings_target(spark, target).collect()) < len(want)
+    before = {name: os.stat(f"{target}/{name}").st_mtime_ns for name in ("batch=b0", "batch=b2")}
+    upsert_innings(spark, target, batches)
+    assert {name: os.stat(f"{target}/{name}").st_mtime_ns for name in before} == before
+    assert sorted(map(str, read_innings_target(spark, target).collect())) == want
+
+
+def test_a_target_without_batches_is_empty(spark, scratch_dir):
+    assert read_innings_target(spark, os.path.join(scratch_dir, "nothing")).count() == 0
+
+
 def _write_files(spark, folder, parts):
     for p in parts:
         frame(spark, p).coalesce(1).write.mode("append").parquet(folder)

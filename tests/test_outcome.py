@@ -71,6 +71,28 @@ def test_model_round_trip(spark, small_model, scratch_dir):
     assert a == b
 
 
+def test_a_save_broken_off_half_way_is_ignored_and_replaced(small_model, scratch_dir, monkeypatch):
+    rows, model = small_model
+    monkeypatch.setattr(outcome, "model_folder", lambda *_: f"{scratch_dir}/half")
+    with monkeypatch.context() as broken:
+        broken.setattr(outcome, "publish", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):  # both parts are written, but the save never ends
+            model.save(f"{scratch_dir}/half")
+    assert outcome.MatchWinnerModel.load(f"{scratch_dir}/half") is None
+    assert outcome.fitted_model(rows, 3, 2).forest.getNumTrees == 3
+    assert outcome.fitted_model(rows, 5, 2).forest.getNumTrees == 3  # now it is read, not fitted again
+
+
+def test_a_model_stays_readable_while_the_next_is_saved(small_model, scratch_dir):
+    rows, model = small_model
+    model.save(f"{scratch_dir}/next")
+    before = outcome.MatchWinnerModel.load(f"{scratch_dir}/next")
+    newer = outcome.fit_model(rows, num_trees=3, max_depth=2)
+    newer.save(f"{scratch_dir}/next")
+    assert before.score(rows).where("prediction >= 0").count() == rows.count()
+    assert outcome.MatchWinnerModel.load(f"{scratch_dir}/next").forest.getNumTrees == 3
+
+
 def test_small_grid_tuning(spark, small_model):
     rows, model = small_model
     train = model.encode(rows.where(F.col("split") == "train")).select("features", "label")
