@@ -22,28 +22,30 @@ from stumpwise.sources.storage import path_exists, paths_like
 COMPLETE = "_SUCCESS"
 
 
-def write_batch(target: str, batch: DataFrame, batch_id: str, keys: Sequence[str], order: str) -> None:
-    """Store the latest row per key of one batch.
+def write_batch(target: str, batch: DataFrame, batch_id: str, keys: Sequence[str] = (), order: str = "") -> None:
+    """Store the latest row per key of one batch, or all its rows if no keys are given.
 
     A ``batch_id`` names the same rows in every run: once it is complete it is left as it is,
     and what a stopped run left unfinished is replaced.
     """
     folder = f"{target}/batch={batch_id}"
     if not path_exists(batch.sparkSession, f"{folder}/{COMPLETE}"):
-        latest_rows(batch, keys, order).write.mode("overwrite").parquet(folder)
+        rows = latest_rows(batch, keys, order) if keys else batch
+        rows.write.mode("overwrite").parquet(folder)
 
 
-def read_latest(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str],
-                order: str) -> DataFrame:
-    """The target's rows: per key, the row with the greatest ``order`` of all batches.
-
-    A target without batches, as of a stream that has received nothing yet, is empty.
-    """
+def read_all(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The rows of all complete batches; none if there is no batch yet, as before a stream's first rows."""
     batches = [mark.removesuffix(f"/{COMPLETE}") for mark in paths_like(spark, f"{target}/batch=*/{COMPLETE}")]
     if not batches:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", target).parquet(*batches)
-    return latest_rows(rows.select(*schema.names), keys, order)
+    return spark.read.schema(schema).option("basePath", target).parquet(*batches).select(*schema.names)
+
+
+def read_latest(spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str],
+                order: str) -> DataFrame:
+    """The target's rows: per key, the row with the greatest ``order`` of all batches."""
+    return latest_rows(read_all(spark, target, schema), keys, order)
 
 
 def stream_batch_id(batch: DataFrame, epoch: int) -> str:

@@ -12,7 +12,8 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpwise.plans.ingest import match_results_ingest
+from stumpwise.plans.ingest import classify_results
+from stumpwise.sources.inputs import read_table
 
 
 def wins_by_pair(results: DataFrame) -> DataFrame:
@@ -39,17 +40,20 @@ def fit_strengths(wins: DataFrame, prior_wins: float = 0.1) -> DataFrame:
     numbers = spark.createDataFrame(list(enumerate(teams)), "number long, team string")
 
     @F.udf(VectorUDT())
-    def difference(a: int, b: int) -> SparseVector:
+    def difference(a, b):
         return SparseVector(size, sorted([(a, 1.0), (b, -1.0)]))
 
+    def side(own, other, label):
+        return F.struct(F.col(own).alias("own"), F.col(other).alias("other"), F.lit(label).alias("label"))
+
     played = (wins.join(numbers.toDF("a", "winner"), "winner").join(numbers.toDF("b", "loser"), "loser")
               .select("a", "b", F.col("wins").cast("double").alias("weight")))
     pair = spark.range(size * size).select(F.floor(F.col("id") / size).alias("a"), (F.col("id") % size).alias("b"))
     rows = (played.union(pair.where("a <> b").withColumn("weight", F.lit(float(prior_wins))))
             .groupBy("a", "b").agg(F.sum("weight").alias("weight"))
-            # every result is told from the side of the team that comes first
-            .select(difference(F.least("a", "b"), F.greatest("a", "b")).alias("features"),
-                    (F.col("a") < F.col("b")).cast("double").alias("label"), "weight").persist())
+            # every result is told from both sides, so that no feature is the same in all rows
+            .select("weight", F.inline(F.array(side("a", "b", 1.0), side("b", "a", 0.0))))
+            .select(difference("own", "other").alias("features"), "label", "weight").persist())
     try:
         model = LogisticRegression(fitIntercept=False, standardization=False, regParam=0.0, weightCol="weight",
                                    maxIter=1000, tol=1e-14).fit(rows)
@@ -72,4 +76,4 @@ def rate_teams(results: DataFrame) -> DataFrame:
 
 def team_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every team's strength from all won matches, beside its plain record."""
-    return rate_teams(match_results_ingest(spark, tables_dir))
+    return rate_teams(classify_results(read_table(spark, tables_dir, "match_results", keep_extra=True))[0])
