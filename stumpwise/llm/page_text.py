@@ -2,7 +2,8 @@
 
 For every node of the page's tree: the characters of text for each tag under it, lowered
 where much of the text is links. The subtree whose children's densities sum to the most
-is the article. Elements that never hold article text are taken out before.
+is the article. Menus, forms, notices and the like are taken out before, unless what is
+marked as one turns out to hold the article, as with a page-wide form.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
               "span strike strong sub sup time tt u var wbr".split())
 #: Elements and roles without article text, and the words in class or id that mark such blocks.
-_ASIDE = set("nav header footer aside form button select dialog menu head".split()) | _RAW
-_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog form menu".split())
+_ASIDE = set("nav header footer aside button select dialog menu head".split()) | _RAW
+_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu".split())
 _MARKS = re.compile(
     r"(?:^|[-_\s])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|"
     r"sidebar\w*|comment\w*|disqus|replies|respond|cookie\w*|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
@@ -36,16 +37,25 @@ _OTHER_ARTICLES = re.compile(r"(?:^|[-_\s])(?:comment\w*|related|recommended|tea
 #: A paragraph's start ends an open paragraph, and so on.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
+_BLOCKS = ("article", "body", "div", "table", "td", "li", "section", "blockquote", "main")
 _HOLDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}}
 
 
-@dataclass(eq=False)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: What a page has where its article is.
+_SIGNS = {"article", "main", "h1"}
+
+
+@dataclass(eq=False, slots=True)
 class Node:
     tag: str
     parent: Node | None = None
     aside: bool = False
+    marked: bool = False  # an aside by its name only
     inside: bool = False  # an article or main element
     parts: list = field(default_factory=list)  # texts and child nodes in page order
+    body: int = 0  # characters outside of headings and links
+    signed: bool = False  # has an article, a main element or a title in it
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -54,31 +64,72 @@ class Node:
     density_sum: float = 0.0
 
 
+def _attributes(text: str) -> dict[str, str]:
+    return {m[0].lower(): m[1] or m[2] or m[3] for m in _ATTRIBUTE.findall(text)}
+
+
 def _is_aside(tag: str, attributes: str, inside: bool) -> bool:
     """Whether an element holds no article text; ``inside`` an article, a header is its own heading."""
     if tag == "header" and inside:
         return False
     if tag in _ASIDE:
         return True
+    if not attributes or tag in ("html", "body", "main", "article"):
+        return False
+    values = _attributes(attributes)
+    return (values.get("role", "").lower() in _ROLES or values.get("aria-hidden") == "true"
+            or re.search(r"(?:^|\s)hidden(?:\s|$)", _ATTRIBUTE.sub(" ", attributes)) is not None
+            or re.search(r"display\s*:\s*none", values.get("style", ""), re.I) is not None)
+
+
+def _is_marked(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element's name or class says that it holds no article text."""
+    if tag == "form":
+        return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    values = {m[0].lower(): m[1] or m[2] or m[3] for m in _ATTRIBUTE.findall(attributes)}
+    values = _attributes(attributes)
     marks = f"{values.get('class', '')} {values.get('id', '')}"
     if tag == "article":
         return _OTHER_ARTICLES.search(marks) is not None
-    if inside:
-        marks = re.sub(r"(?i)header", "", marks)
-    return (values.get("role", "").lower() in _ROLES or values.get("aria-hidden") == "true"
-            or re.search(r"(?:^|\s)hidden(?:\s|$)", _ATTRIBUTE.sub(" ", attributes)) is not None
-            or re.search(r"display\s*:\s*none", values.get("style", ""), re.I) is not None
-            or bool(_MARKS.search(marks)))
+    return _MARKS.search(re.sub(r"(?i)header", "", marks) if inside else marks) is not None
+
+
+class _Path:
+    """The open elements from the root to the current one, and how deep each kind of them lies."""
+
+    def __init__(self, root: Node):
+        self.nodes, self.depths = [root], {}
+
+    def deepest(self, tags) -> int:
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
+    def open(self, node: Node) -> None:
+        self.depths.setdefault(node.tag, []).append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close(self, depth: int) -> None:
+        """Close the element at this depth and all inside; the root (0) stays open."""
+        while len(self.nodes) > depth > 0:
+            self.depths[self.nodes.pop().tag].pop()
 
 
 def parse(html: str) -> Node:
-    """The page's tree; unclosed and misplaced tags are put right as far as text needs it."""
-    node = root = Node("html")
-    place = 0
-    while token := _TOKEN.match(html, place):
+    """The page's tree; unclosed and misplaced tags are put right as far as text needs it.
+
+    The time grows in proportion to the page, whatever is unclosed or misplaced in it.
+    """
+    root = Node("html")
+    path, place, last_end = _Path(root), 0, html.rfind(">")
+    while place < len(html):
+        node = path.nodes[-1]
+        if place > last_end and not html.startswith("<!--", place):  # no tag can end here any more
+            comment = html.find("<!--", place)
+            end = comment if comment >= 0 else len(html)
+            node.parts.append(unescape(html[place:end]))
+            place = end
+            continue
+        token = _TOKEN.match(html, place)
         place = token.end()
         end, tag, attributes = token[1], (token[2] or "").lower(), token[3] or ""
         if not tag:
@@ -86,11 +137,7 @@ def parse(html: str) -> Node:
             if text[:2] not in ("<!", "<?"):
                 node.parts.append(unescape(text))
         elif end:
-            at = node
-            while at is not root and at.tag != tag:
-                at = at.parent
-            if at is not root:
-                node = at.parent
+            path.close(path.deepest([tag]))
         elif tag in _RAW:
             closing = _RAW_END[tag].search(html, place)  # what is before it is not markup
             place = closing.end() if closing else len(html)
@@ -98,22 +145,60 @@ def parse(html: str) -> Node:
             if tag in ("br", "hr"):
                 node.parts.append(" ")
         else:
-            ends = _CLOSES.get(tag, set() if tag in _INLINE else {"p"})
-            stops = _HOLDS.get(tag, {"article", "body", "div", "table", "td", "li", "section", "blockquote", "main"})
-            at = node
-            while at is not root and at.tag not in ends and at.tag not in stops:
-                at = at.parent
-            if at is not root and at.tag in ends:
-                node = at.parent
+            closed = path.deepest(_CLOSES.get(tag, () if tag in _INLINE else ("p",)))
+            if closed > path.deepest(_HOLDS.get(tag, _BLOCKS)):
+                path.close(closed)
+                node = path.nodes[-1]
             if tag not in ("html", "body") or node is not root:
                 child = Node(tag, node)
                 child.inside = node.inside or tag in ("article", "main")
                 child.aside = node.aside or _is_aside(tag, attributes, node.inside)
+                child.marked = _is_marked(tag, attributes, node.inside)
                 node.parts.append(child)
-                node = child
+                path.open(child)
+    _set_marked_aside(root)
     return root
 
 
+def _set_marked_aside(root: Node) -> None:
+    """Leave marked blocks out, but not those around the article.
+
+    A page's own text outside of marked blocks decides: if it has neither an article nor a
+    title, or next to no text, then the marked block that does is a container and is opened.
+    """
+    for node in reversed(_nodes(root)):
+        node.body += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        if node.parent is not None:
+            if node.tag != "a" and node.tag not in _HEADINGS:
+                node.parent.body += node.body
+            node.parent.signed |= node.signed or node.tag in _SIGNS and not node.marked
+    marked, body, signed, region = [], 0, False, [root]
+    while True:
+        while region:
+            node = region.pop()
+            body += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+            for part in node.parts:
+                if isinstance(part, Node) and not part.aside:
+                    if part.marked:
+                        marked.append(part)
+                    else:
+                        signed |= part.tag in _SIGNS
+                        if part.tag != "a" and part.tag not in _HEADINGS:
+                            region.append(part)
+        if not marked:
+            return
+        fullest = max(marked, key=lambda n: (n.signed and not signed, n.body))
+        if not (fullest.body > 10 * body if not signed else fullest.body > body == 0) and not (
+                fullest.signed and not signed and fullest.body >= body):
+            break
+        marked.remove(fullest)
+        signed |= fullest.tag in _SIGNS
+        fullest.marked = False
+        region.append(fullest)
+    for node in marked:
+        node.aside = True
+
+
 def _nodes(root: Node) -> list[Node]:
     """Nodes outside of asides, parents before their children."""
     found = [root]

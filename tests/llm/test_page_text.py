@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 
@@ -53,3 +54,24 @@ FILLER = "This made-up paragraph is long enough to count as the text of an artic
 ])
 def test_pages_made_for_the_test(page, text):
     assert extract(page) == text
+
+
+ARTICLE = f"<h1>Its title</h1><p>{FILLER}</p><p>{FILLER}</p>"
+
+
+@pytest.mark.parametrize("name", ["no-sidebar", "has-sidebar", "header-fixed", "share-enabled", "post-comments-open", "menu-open"])
+@pytest.mark.parametrize("element", ["div", "article", "section"])
+def test_names_of_containers_do_not_hide_the_article(name, element):
+    beside = f"<nav><a href=1>Home</a></nav><div class=sidebar><p>{FILLER}</p></div><div id=comments><p>{FILLER * 9}</p></div>"
+    want = f"Its title {(FILLER * 2).strip()}"
+    assert extract(f"<body><div class='{name}'><{element}>{ARTICLE}</{element}>{beside}</div></body>") == want
+    assert extract(f"<body><form action=/><div id='{name}'>{beside}<{element}>{ARTICLE}</{element}></div></form></body>") == want
+    assert extract(f"<body><div class='{name}'><p>{FILLER}</p><p>{FILLER}</p></div></body>") == (FILLER * 2).strip()
+
+
+@pytest.mark.parametrize("piece", ["<a", "<i>", "</b>", "<h2>", "<p><i>", "<li><ul>", "<!", "<!--", "<a b='", "&", "<div class=menu>"])
+def test_broken_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    extract(f"<body><p>{FILLER}</p>" + piece * (1_000_000 // len(piece)))
+    extract(piece * (1_000_000 // len(piece)) + f"<p>{FILLER}</p></body>")
+    assert time.process_time() - start < 30
