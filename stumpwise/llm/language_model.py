@@ -63,7 +63,7 @@ class LogFrequencyFilter:
         return np.floor(np.log(counts / self.least) / np.log(self.base) + 1e-9).astype(np.int64) + 1
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Estimates: 0 where not even the first step is there, else the middle of the last one's range."""
+        """Estimates: 0 where not even the first step is there, else the least count of the last one."""
         found, asked, step = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
         while len(asked):
             there = np.ones(len(asked), bool)
@@ -75,8 +75,7 @@ class LogFrequencyFilter:
         return self.estimates(found)
 
     def estimates(self, steps: np.ndarray) -> np.ndarray:
-        exact = self.least == 1  # then the first step holds the count 1 alone
-        return np.where(steps == 0, 0.0, np.where(exact & (steps == 1), 1.0, self.least * self.base ** (steps - 0.5)))
+        return np.where(steps == 0, 0.0, self.least * self.base ** (steps - 1.0))
 
 
 @dataclass
@@ -84,7 +83,8 @@ class PairModel:
     """A learnt model: exact totals, the frequent words with their counts, and the filter of pairs.
 
     ``filters`` stays a distributed table with one row for each of ``shards``: the filter's
-    bits for its pairs, and the exact counts of its words that are not frequent.
+    bits for its pairs, and exact counts: of its words that are not frequent, and of the few
+    pairs whose count the filter would overstate.
     ``common`` are the sorted keys of the most common pairs, ``common_counts`` what the
     filter says of them.
     """
@@ -201,6 +201,12 @@ def count_pairs(docs: DataFrame, frequent: dict[bytes, int], shards: int) -> Dat
     return docs.select(F.col("text").cast("binary")).mapInArrow(run, "shard int, rare boolean, keys binary, n binary")
 
 
+def _by_shard(rows: DataFrame, shards: int) -> DataFrame:
+    """Rows dealt by shard into partitions of a few shards each, however many there are."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, shards // 2), "shard")
+
+
 def learn(docs: DataFrame, resolution: int = 1_000_000, most_frequent: int = 300_000,
           bits_per_step: int = 12, shard_tokens: int = 2_000_000) -> PairModel:
     """Learn from the whole texts of ``docs`` (column text; a null text is an empty one).
@@ -226,7 +232,7 @@ def learn(docs: DataFrame, resolution: int = 1_000_000, most_frequent: int = 300
     shards, least = 64 + total // shard_tokens, max(1.0, total / resolution)
 
     def fill(parts: pd.DataFrame) -> pd.DataFrame:
-        """One shard's filter, its other words with their counts, and its common pairs."""
+        """One shard's filter, what it must know exactly, and its common pairs."""
         def summed(of: pd.DataFrame):
             keys, at = np.unique(np.frombuffer(b"".join(of["keys"]), np.uint64), return_inverse=True)
             n = np.frombuffer(b"".join(of["n"]), np.int64)
@@ -238,12 +244,14 @@ def learn(docs: DataFrame, resolution: int = 1_000_000, most_frequent: int = 300
         steps = made.steps(n)
         made = LogFrequencyFilter(int(steps.sum()) * bits_per_step, 1)
         made.add(pairs, n)
-        common = n >= least
-        packed = (made.words, words, word_counts, pairs[common], made.estimates(steps[common]))
+        common, over = n >= least, made.counts(pairs) > n
+        exact, exact_counts = np.append(words, pairs[over]), np.append(word_counts, n[over])
+        order = np.argsort(exact)
+        packed = (made.words, exact[order], exact_counts[order], pairs[common], made.estimates(steps[common]))
         return pd.DataFrame([(parts["shard"].iloc[0], *(a.tobytes() for a in packed))],
                             columns=["shard", "bits", "words", "counts", "common", "common_counts"])
 
-    filters = cut_lineage(count_pairs(docs, frequent, shards).groupBy("shard").applyInPandas(
+    filters = cut_lineage(_by_shard(count_pairs(docs, frequent, shards), shards).groupBy("shard").applyInPandas(
         fill, "shard int, bits binary, words binary, counts binary, common binary, common_counts binary"))
     found = filters.select("common", "common_counts").toArrow()
     common, common_counts = (np.frombuffer(b"".join(found[name].to_pylist()), kind)
@@ -264,7 +272,9 @@ def score(docs: DataFrame, model: PairModel, smoothing: float = 50.0, slice_toke
     a count added to each distinct token and to an unknown one. ``score`` lets the word
     before it change a token's probability: the pair's count in the filter, and
     ``smoothing`` further counts shared out by the tokens' own probability, over the count
-    of the word before. A null text is empty and has the end as its only token. Repeated
+    of the word before. A pair's count is never overstated, so no token is more than certain
+    and the words that followed one in training share a probability of one at most; a pair
+    never seen is taken for one seen once in about 150 cases, as the filter can't tell. A null text is empty and has the end as its only token. Repeated
     rows are scored separately.
     """
     held = docs.sparkSession.sparkContext.broadcast(
@@ -327,7 +337,11 @@ def score(docs: DataFrame, model: PairModel, smoothing: float = 50.0, slice_toke
                     texts, keys = np.frombuffer(texts, np.uint16), np.frombuffer(keys, np.uint32)
                     n = np.zeros(len(keys))
                     if of == shard:
-                        n = pairs.counts(keys.astype(np.uint64) | np.uint64(of << 32))
+                        keys = keys.astype(np.uint64) | np.uint64(of << 32)
+                        n = pairs.counts(keys)
+                        if len(words):
+                            at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
+                            n = np.where(words[at] == keys, counts[at], n)
                     if kind == _PAIRS:
                         seen = np.flatnonzero(n)
                         texts, at = np.unique(texts[seen], return_inverse=True)
@@ -368,6 +382,6 @@ def score(docs: DataFrame, model: PairModel, smoothing: float = 50.0, slice_toke
                               f"doc_ids array<{id_type}>"))
     filters = model.filters.select(F.lit(-1).cast("long"), "shard", F.lit(_FILTER), "bits", "words", "counts",
                                    F.lit(None).cast(f"array<{id_type}>"))
-    return (asked.union(filters).repartition("shard").sortWithinPartitions("shard", "kind")
+    return (_by_shard(asked.union(filters), shards).sortWithinPartitions("shard", "kind")
             .mapInArrow(answer, f"slice long, kind int, texts binary, data binary, doc_ids array<{id_type}>")
             .groupBy("slice").applyInArrow(add_up, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,8 @@ TIERS = (256, 512, 1024, 2048)
 #: How byte-level BPE of this vocabulary splits text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
+#: White space as the pattern above means it, in runs that are too long for a regular expression.
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=2)
@@ -36,6 +39,21 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
                              special_tokens={_END_OF_TEXT: len(ranks)})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, however long its runs of white space are.
+
+    Such a run is one piece for the merging of bytes, without its last character if text
+    follows. Long ones are therefore merged by themselves, and the rest of the text as usual.
+    """
+    ids, place = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        ids += encoding.encode(text[place:gap.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[gap.start():end])
+        place = end
+    return ids + encoding.encode(text[place:], allowed_special="all")
+
+
 class Packer:
     """Packs pieces of documents into full windows; holds a bounded number of them.
 
@@ -112,7 +130,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, tiers: tuple[int, ..
     """One row per piece of a document: where it came from, where it went, and its token ids.
 
     ``docs`` has doc_id and text. A document is the ids of its text and ``end_id``; a null
-    text is empty. ``start`` and ``length`` give the piece in its document of
+    text is empty, and very long texts are tokenised whole. ``start`` and ``length`` give the piece in its document of
     ``doc_tokens`` ids, ``sequence_id`` and ``offset`` its place; ``context_size`` is the
     sequence's tier and ``step`` the training step it belongs to. ``ids`` holds the tokens
     as little-endian unsigned 32-bit numbers. Repeated rows are packed as often as they
@@ -152,7 +170,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, tiers: tuple[int, ..
         for batch in batches:
             id_type = batch.schema.field(0).type
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = token_ids(encoding, text.as_py() or "")
                 ids.append(end_id)
                 ids, total, doc_id = np.array(ids, "<u4"), len(ids), doc_id.as_py()
                 whole = total - total % largest

@@ -39,7 +39,7 @@ def test_filter_gives_quantised_counts_back():
     made = language_model.LogFrequencyFilter(2_000_000, 1)
     made.add(keys[:10_000], counts[:10_000])
     ratio = made.counts(keys[:10_000]) / counts[:10_000]
-    assert np.quantile(ratio, 0.01) > 1 / 1.5 and np.quantile(ratio, 0.97) < 1.5 and ratio.min() > 1 / 1.5
+    assert np.quantile(ratio, 0.97) <= 1 and ratio.min() > 1 / 1.5 - 1e-9
     assert (made.counts(keys[10_000:]) > 0).mean() < 0.03
 
 
@@ -52,6 +52,54 @@ def test_next_words_share_one(spark, documents):
     assert rows[1] > rows[2] and rows[1] > rows[4] and first[0] < 0
 
 
+def plain_score(text, words, pairs, smoothing=50):
+    """The pair model with exact pair counts."""
+    mass, before, total = words.total() + 0.5 * (len(words) + 1), None, 0
+    for token in tokens(text):
+        own = smoothing * (words[token] + 0.5) / mass
+        total += math.log10((pairs[before, token] + own) / (words[before] + smoothing))
+        before = token
+    return total
+
+
+def test_scores_match_exact_pair_counts(spark, documents):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.3, 60).clip(1, 300)) for _ in range(300)]
+    words, pairs = Counter(), Counter()
+    for text in texts:
+        words.update(tokens(text)), pairs.update(zip([None, *tokens(text)], tokens(text)))
+    exact = {i: plain_score(text, words, pairs) for i, text in enumerate(texts)}
+    rounded = Counter({pair: 1.5 ** math.floor(math.log(n, 1.5) + 1e-9) for pair, n in pairs.items()})
+    least = {i: plain_score(text, words, rounded) for i, text in enumerate(texts)}
+    docs = documents(*texts)
+    for settings in ({}, {"resolution": 1, "most_frequent": 0}):  # with and without broadcast words and pairs
+        for r in language_model.score(docs, language_model.learn(docs, **settings)).collect():
+            assert least[r.doc_id] - 1e-4 <= r.score <= exact[r.doc_id] + 1e-4
+
+
+def test_probabilities_of_the_next_word_sum_to_one_at_most(spark, documents):
+    docs = documents(*["red fox " * 2_000] * 29, *["red hen", "blue fox", "red"] * 7)
+    model = language_model.learn(docs)
+    assert all(r.score < 0 for r in language_model.score(docs, model).collect())
+    words, ends = Counter(), Counter()
+    for r in docs.collect():
+        words.update(tokens(r.text)), ends.update(r.text.split()[-1:])
+    mass = words.total() + 0.5 * (len(words) + 1)
+
+    def end(word):
+        """The model's probability that a text ends after ``word``, whose count is held on a scale of 1.5."""
+        held = 1.5 ** math.floor(math.log(ends[word], 1.5) + 1e-9) if ends[word] else 0
+        return (held + 50 * (words[None] + 0.5) / mass) / (words[word] + 50)
+
+    following = ["red", "fox", "hen", "blue", "new"]
+    for start in ("red", "fox", "blue", "new"):
+        asked = documents(start, *[f"{start} {word}" for word in following])
+        chance = {r.doc_id: 10 ** r.score for r in language_model.score(asked, model).collect()}
+        first = chance[0] / end(start)
+        shares = [chance[i] / first / end(word) for i, word in enumerate(following, 1)]
+        assert 0.3 < sum(shares) + end(start) < 1 + 1e-6
+
+
 def test_rare_pairs_count_in_a_large_corpus(spark, documents):
     docs = documents(*["word " * 50_000] * 60, *["green apple", "red pear"] * 2)
     asked = documents("green apple", "green pear", "red pear", "red apple", "green word new")

@@ -50,6 +50,14 @@ def test_special_strings_odd_texts_and_empty_tables(spark, documents):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_long_white_space_gives_the_ids_of_the_tokenizer():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoding = packing.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for gap in (" " * 2_000_000, "\t" * 2_000_000, "\n" * 2_000_000, " \n\u2003" * 20_000, "\x85" * 10_001, "\x1f" * 10_001):
+        for text in (gap, f"a{gap}b", f"{gap}{gap}\n", f"{gap}!{gap}\u00e9 c"):
+            assert packing.token_ids(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packer_fills_windows_and_keeps_most_documents_whole():
     random.seed(2)
     packer, sizes = packing.Packer(), [min(2047, int(random.paretovariate(0.8) * 40)) for _ in range(5000)]
