@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpwise.llm.components import smallest_reachable
 from stumpwise.llm.rows import cut_lineage, text_hash
 
 #: Patterns by kind. Possessive repeats and the look-behinds keep each search linear in the
@@ -99,62 +100,79 @@ def _if_small(table: DataFrame, most_rows: int = 50_000) -> DataFrame:
     return F.broadcast(table) if table.count() <= most_rows else table
 
 
-def _mentions(found: DataFrame, context_words: int) -> DataFrame:
-    """(text_hash, kind, value, terms): each protected value with the words around it."""
-    # at most so many characters hold the words around a value; longer words identify nobody
-    reach, text = 40 * context_words, F.col("text")
-    before = F.regexp_extract(F.substring(text, F.greatest(F.col("start") - reach, F.lit(0)) + 1,
-                                          F.least(F.col("start"), F.lit(reach))),
-                              rf"(?:\S+\s+){{0,{context_words}}}\S*$", 0)
-    after = F.regexp_extract(F.substring(text, F.col("end") + 1, F.lit(reach)),
-                             rf"^\S*(?:\s+\S+){{0,{context_words}}}", 0)
-    return (found.where(F.size("spans") > 0).select(text_hash(text).alias("text_hash"), "text", F.inline("spans"))
-            .select("text_hash", "kind", "value", _words(F.concat_ws(" ", before, after)).alias("terms")).distinct())
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """(text_hash, group) for texts (text_hash, terms) that share three quarters of their words with another.
 
-
-def disclosing_terms(found: DataFrame, context_words: int = 4, least_contexts: int = 3,
-                     threshold: float = 0.7, removal: float = 0.9) -> tuple[DataFrame, DataFrame]:
-    """Terms whose use near protected values discloses one of them, and the texts that hold them.
+    Texts meet if they have the same least hashes of words in one of six bands. There, each is
+    compared with the text whose words are the most common ones, as an unedited original's
+    are; what such comparisons link is one group.
+    """
+    word, words = F.xxhash64("term"), texts.select("text_hash", F.explode("terms").alias("term"))
+    usual = (words.join(words.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term")
+             .groupBy("text_hash").agg(F.avg("n").alias("usual")))
+    least = words.groupBy("text_hash", F.pmod(word, F.lit(12)).alias("part")).agg(F.min(word).alias("hash"))
+    bands = (least.groupBy("text_hash", F.floor(F.col("part") / 2).alias("band")).agg(F.bit_xor("hash").alias("key"))
+             .join(usual, "text_hash"))
+    first = bands.groupBy("band", "key").agg(F.max_by("text_hash", F.struct("usual", "text_hash")).alias("first"))
+    pairs = bands.join(first, ["band", "key"]).where("first <> text_hash").select("text_hash", "first").distinct()
+    other = texts.select(F.col("text_hash").alias("first"), F.col("terms").alias("other"))
+    alike = (pairs.join(texts, "text_hash").join(other, "first")
+             .where(4 * F.size(F.array_intersect("terms", "other")) >= 3 * F.size(F.array_union("terms", "other"))))
+    return smallest_reachable(alike.select("text_hash", "first")).toDF("text_hash", "group")
+
+
+def disclosing_terms(found: DataFrame, least_documents: int = 3, threshold: float = 0.7,
+                     removal: float = 0.9) -> tuple[DataFrame, DataFrame]:
+    """Terms whose use in the same documents as a protected value discloses it, and the texts that hold them.
 
     ``found`` has text and spans (of ``typed_spans``) of every document. A term is a word
-    in lower case, near a value if it is among ``context_words`` words before or after it.
-    With p(v) the share of texts that hold value v and p(v|t) the share of those with
-    term t, a term discloses log(p(v|t)/p(v)) / log(1/p(v)) of the value. Copies of a
-    passage, edited ones too, say nothing new: only terms that stand near the value in
-    ``least_contexts`` different wordings count.
+    in lower case, wherever in the document it stands. With p(v) the share of documents that
+    hold value v and p(v|t) the share of those with term t, a term discloses
+    log(p(v|t)/p(v)) / log(1/p(v)) of the value. Copies say nothing new: equal texts count
+    once, and so do near copies among the texts with a value. A term and a value must be
+    together in ``least_documents`` documents counted that way.
 
     The first table is (term, kind): ``name`` from ``removal`` on (such terms all but name
     the value and go), else ``term`` (they give way to a general label). The second is
     (text_hash, term) for all terms that were looked into.
     """
-    n_texts = F.lit(max(2, found.count()))
-    mentions = cut_lineage(_mentions(found, context_words))
-    value = ["kind", "value"]
-    each = mentions.select(*value, "terms").distinct().select(
-        *value, (1 / F.size("terms")).alias("part"), F.explode("terms").alias("term"))
-    near = each.groupBy(*value, "term").agg(F.count(F.lit(1)).alias("n"), F.sum("part").alias("parts"))
-    # Two wordings of an edited copy share more than three quarters of their words, on average over all of them.
-    shared = F.sum(F.col("n") * F.col("n")) / F.sum("parts") / F.sum("n")
-    varied = near.groupBy(*value).agg(shared.alias("shared")).where("shared <= 0.75").select(*value)
-    n_value = mentions.groupBy(*value).agg(F.countDistinct("text_hash").alias("n_value"))
+    value, every = ["kind", "value"], found.select(text_hash(F.col("text")).alias("text_hash"), "text")
+    n_texts = F.lit(max(2, every.select("text_hash").distinct().count()))
+    each = (found.where(F.size("spans") > 0).select(text_hash(F.col("text")).alias("text_hash"), F.inline("spans"))
+            .select("text_hash", *value).distinct())
+    often = each.groupBy(*value).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_documents)
+    held = cut_lineage(each.join(often, value).select("text_hash", *value))
+    beside_value = replaced(F.col("text"), F.transform(typed_spans(F.col("text")), lambda s: s.withField("kind", F.lit("name"))))
+    texts = cut_lineage(every.join(_if_small(held.select("text_hash").distinct()), "text_hash", "left_semi")
+                        .dropDuplicates(["text_hash"]).select("text_hash", _words(beside_value).alias("terms")))
+    groups = cut_lineage(_near_copies(texts))
+
+    def counted(rows: DataFrame, *by: str) -> DataFrame:
+        """In how many documents, near copies once, each combination of ``by`` is."""
+        return (rows.join(_if_small(groups), "text_hash", "left")
+                .groupBy(*by).agg(F.countDistinct(F.coalesce("group", "text_hash")).alias("documents")))
+
+    words = texts.select("text_hash", F.explode("terms").alias("term"))
     own = F.log(n_texts / F.col("n_value")) + 1e-9
-    # A word beside many other values, like an article, can't reach the threshold: no need to count it everywhere.
-    beside = (mentions.select("text_hash", F.explode("terms").alias("term")).groupBy("term")
-              .agg(F.countDistinct("text_hash").alias("beside")))
-    linked = cut_lineage(near.where(F.col("n") >= least_contexts).join(varied, value).join(n_value, value).join(beside, "term")
-                         .where(F.log(n_texts / F.greatest("beside", "n_value")) / own >= threshold)
-                         .select(*value, "n_value", "term"))
-    asked = cut_lineage(linked.select("term").distinct())
-    holds = cut_lineage(found.select(text_hash(F.col("text")).alias("text_hash"), F.explode(_words(F.col("text"))).alias("term"))
+    # so many documents may hold a term at most if it is to reach the threshold
+    allowed = F.col("n_both") * n_texts / F.col("n_value") / F.exp(threshold * own)
+    linked = cut_lineage(
+        counted(held.join(words, "text_hash"), "term", *value).withColumnRenamed("documents", "n_both")
+        .where(F.col("n_both") >= least_documents)
+        .join(counted(held, *value).withColumnRenamed("documents", "n_value"), value)
+        .withColumn("allowed", allowed).join(counted(words, "term"), "term").where("documents <= allowed").drop("documents"))
+    terms = cut_lineage(linked.groupBy("term").agg(F.max("allowed").alias("allowed")))
+    # most terms have too many documents in a part of the corpus already, and need not be counted in all
+    part = every.where(F.pmod("text_hash", F.lit(16)) == 0).select("text_hash", F.explode(_words(F.col("text"))).alias("term"))
+    common = counted(part.join(_if_small(terms), "term"), "term", "allowed").where("documents > allowed")
+    asked = cut_lineage(terms.join(common, "term", "left_anti").select("term"))
+    holds = cut_lineage(every.select("text_hash", F.explode(_words(F.col("text"))).alias("term"))
                         .join(_if_small(asked), "term").distinct())
-    n_term = holds.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    both = (mentions.select("text_hash", *value).distinct().join(holds, "text_hash")
-            .groupBy("term", *value).agg(F.count(F.lit(1)).alias("n_both")))
-    degree = F.log(F.col("n_both") * n_texts / (F.col("n_term") * F.col("n_value"))) / own
-    terms = (linked.join(both, ["term", *value]).join(n_term, "term").groupBy("term").agg(F.max(degree).alias("degree"))
-             .where(F.col("degree") >= threshold)
-             .select("term", F.when(F.col("degree") >= removal, "name").otherwise("term").alias("kind")))
-    return terms, holds.select("text_hash", "term")
+    degree = F.log(F.col("n_both") * n_texts / (F.col("documents") * F.col("n_value"))) / own
+    disclosing = (linked.join(counted(holds, "term"), "term").groupBy("term").agg(F.max(degree).alias("degree"))
+                  .where(F.col("degree") >= threshold)
+                  .select("term", F.when(F.col("degree") >= removal, "name").otherwise("term").alias("kind")))
+    return disclosing, holds.select("text_hash", "term")
 
 
 def find_personal_data(docs: DataFrame, **settings) -> DataFrame:
@@ -162,7 +180,7 @@ def find_personal_data(docs: DataFrame, **settings) -> DataFrame:
 
     Kinds are email, ip, card and phone, then ``name`` and ``term`` for disclosing terms
     (``settings`` are those of ``disclosing_terms``); within a kind, spans are in text order
-    and do not overlap. A null or empty text has none. Repeated rows are treated alike. An
+    and do not overlap. Very long texts are searched whole. A null or empty text has none. Repeated rows are treated alike. An
     existing column ``spans`` is replaced.
     """
     text, kinds = F.coalesce("text", F.lit("")), ("name", "term")
@@ -205,7 +223,7 @@ def replaced(text: Column, found: Column) -> Column:
 
 def sanitise(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with its personal data replaced in ``text``; all other columns and rows stay."""
-    columns = docs.columns
-    found = find_personal_data(docs.withColumn("_original_spans", F.col("spans")) if "spans" in columns else docs, **settings)
-    clean = found.withColumn("text", replaced(F.col("text"), F.col("spans"))).drop("spans")
-    return clean.withColumnRenamed("_original_spans", "spans").select(*(f"`{c}`" for c in columns))
+    rows = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    found = find_personal_data(rows, **settings)
+    return found.select(*((replaced(F.col("text"), F.col("spans")) if c == "text" else F.col("_row").getField(c)).alias(c)
+                          for c in docs.columns))
