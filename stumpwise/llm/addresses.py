@@ -9,9 +9,13 @@ components share their decisions.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from html import unescape
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stumpwise.llm.components import smallest_reachable
 from stumpwise.llm.rows import lower_ascii
@@ -40,21 +44,35 @@ def plain_address(url: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(bare, r"[?&]$", ""), r"^(?i)http://", "https://")
 
 
-def alias_links(pages: DataFrame) -> DataFrame:
-    """(url, target) edges from pages (url, html): canonical links, refreshes, plain forms."""
-    url = F.col("url")
-    site = F.regexp_extract(url, r"^[^:/?#]+://[^/?#]*", 0)
+@F.pandas_udf(StringType())
+def _resolved(url: pd.Series, target: pd.Series) -> pd.Series:
+    """A target as a browser at ``url`` takes it: character references read, relative parts joined."""
+    def one(base: str | None, link: str | None) -> str | None:
+        if not base or not link:
+            return None
+        try:
+            return urljoin(base, unescape(link))
+        except ValueError:  # not an address, such as one with half of a bracket
+            return None
+
+    return pd.Series([one(base, link) for base, link in zip(url, target)], dtype=object)
 
-    def absolute(target: Column) -> Column:
-        return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
-                .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"^[^:/?#]+:", 0), target))
-                .when(target.startswith("/"), F.concat(site, target)))
 
+def alias_links(pages: DataFrame) -> DataFrame:
+    """(url, target) edges from pages (url, html): canonical links, refreshes, plain forms.
+
+    Every target is in its plain form, in which links to the same page meet.
+    """
     declared = F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), _HREF, 1)
     moved = F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), _REFRESH_URL, 1)
-    targets = F.array(absolute(declared), absolute(moved), plain_address(url))
-    return (pages.select("url", F.explode(targets).alias("target"))
-            .where(F.col("target") != F.col("url")).distinct())
+    links = pages.select("url", F.explode(F.array(declared, moved)).alias("link")).where("link <> ''").distinct()
+    found = links.select("url", plain_address(_resolved("url", "link")).alias("target"))
+    return found.union(plain_links(pages.select("url"))).where(F.col("target") != F.col("url")).distinct()
+
+
+def plain_links(urls: DataFrame) -> DataFrame:
+    """(url, target) from each address to its plain form."""
+    return urls.toDF("url").select("url", plain_address(F.col("url")).alias("target"))
 
 
 def fitting_rules(urls: DataFrame, rules: Iterable[tuple[str, str]]) -> DataFrame:
@@ -90,6 +108,7 @@ def judge_pages(pages: DataFrame, rules: Iterable[tuple[str, str]],
     links = alias_links(pages)
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
+        links = links.union(plain_links(redirects.select("url"))).union(plain_links(redirects.select("target")))
     alias = smallest_reachable(links)
     urls = pages.select("url").union(alias.select("node")).where("url is not null").distinct()
     ruled = fitting_rules(urls, rules)

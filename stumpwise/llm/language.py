@@ -16,47 +16,139 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Texts are parsed in blocks of this many characters, side by side; a phrase ends with its block.
+#: Texts are parsed in blocks of this many bytes, side by side.
 BLOCK = 256
 _LETTER = re.compile(r"[^\W\d_]")
-_CODES = 0x110000
+#: A state is its number and the offset of its transitions; a cell adds the state that it belongs to.
+_OFFSET_BITS, _STATE_BITS = 22, 43
+_OFFSET, _STATE = (1 << _OFFSET_BITS) - 1, (1 << _STATE_BITS) - 1
 
 
-@dataclass
-class LanguageModel:
-    """The automata of all languages in one table, indexed by state and character code.
+class Automaton:
+    """A suffix automaton over UTF-8 bytes whose transitions share one sparse table.
 
-    ``steps[state + code]`` is the next state (a multiple of the number of codes), 0 where
-    no sample continues so. Code 0 stands for characters that no sample has, the last code
-    for the space after a text's end.
+    A state's transition for a byte is in the cell at its offset plus the byte, if that cell
+    belongs to the state. From ``dead`` no byte leads on. The table takes about 25 bytes for
+    each byte of the sample, which may have a million.
     """
 
+    def __init__(self, sample: bytes):
+        if len(sample) > 1_000_000:
+            raise ValueError("a language's sample has a million bytes at most")
+        steps = suffix_automaton(sample)
+        used, offset = bytearray(sum(map(len, steps)) * 2 + 1024), [0] * len(steps)
+        at = free = 0
+        for state in sorted(range(len(steps)), key=lambda i: -len(steps[i])):  # single transitions fill the gaps last
+            signs = list(steps[state])
+            if len(signs) == 1:
+                while used[free]:
+                    free += 1
+                offset[state] = free - signs[0] + 256
+                used[free] = 1
+            elif signs:
+                while any(used[at + c] for c in signs):
+                    at += 1
+                    if at + 512 > len(used):
+                        used.extend(bytes(len(used)))
+                offset[state] = at + 256
+                for c in signs:
+                    used[at + c] = 1
+        packed = [number << _OFFSET_BITS | place for number, place in enumerate(offset)]
+        self.cells = np.full(used.rfind(1) + 513, -1, np.int64)
+        for state, onward in enumerate(steps):
+            for c, after in onward.items():
+                self.cells[offset[state] + c] = state << _STATE_BITS | packed[after]
+        self.dead = len(steps) << _OFFSET_BITS
+        self.start = np.full(256, self.dead, np.int64)
+        for c, after in steps[0].items():
+            self.start[c] = packed[after]
+
+    def step(self, state: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Next states, and where a phrase ended before the sign and a new one began."""
+        found = self.cells[(state & _OFFSET) + signs]
+        after, ended = found & _STATE, np.flatnonzero((found >> _STATE_BITS) != (state >> _OFFSET_BITS))
+        after[ended] = self.start[signs[ended]]
+        return after, ended
+
+    def phrases(self, lanes: np.ndarray, sizes: np.ndarray, follows: np.ndarray) -> np.ndarray:
+        """Phrases that begin in each block (a column of ``lanes``, the longest first).
+
+        ``follows`` is the block before in the same text, or -1. Every block is parsed as if a
+        phrase began with it. A phrase that really runs over from the block before is then
+        followed until its parse meets that one; from there on both are the same.
+        """
+        states, counts = np.empty(lanes.shape, np.int64), np.empty(lanes.shape, np.uint16)
+        state, count = np.full(lanes.shape[1], self.dead, np.int64), np.zeros(lanes.shape[1], np.uint16)
+        active = np.searchsorted(-sizes, -np.arange(len(lanes)), "left")  # blocks longer than so many bytes
+        for t, n in enumerate(active):
+            state[:n], ended = self.step(state[:n], lanes[t, :n])
+            count[ended] += 1
+            states[t], counts[t] = state, count
+        begun, final = count.astype(np.int64), state.copy()
+        lane = np.flatnonzero((follows >= 0) & (sizes > 0))
+        state, own = state[follows[lane]], np.zeros(len(lane), np.int64)
+        for t in range(len(lanes)):
+            over = sizes[lane] == t  # never met: the block's own parse was wrong to its end
+            begun[lane[over]], final[lane[over]] = own[over], state[over]
+            lane, state, own = lane[~over], state[~over], own[~over]
+            if not len(lane):
+                break
+            state, ended = self.step(state, lanes[t, lane])
+            own[ended] += 1
+            met = state == states[t, lane]
+            begun[lane[met]] = own[met] + count[lane[met]] - counts[t, lane[met]]
+            lane, state, own = lane[~met], state[~met], own[~met]
+        begun[lane], final[lane] = own, state
+        self._carry_on(lanes, sizes, follows, states, counts, begun, final)
+        return begun
+
+    def _carry_on(self, lanes, sizes, follows, states, counts, begun, final) -> None:
+        """Parse blocks again, one after the other, whose block before ended otherwise than thought."""
+        ends, cells, start = states[np.maximum(sizes, 1) - 1, np.arange(len(sizes))], self.cells.data, self.start.data
+        after = {int(before): i for i, before in enumerate(follows) if before >= 0} if (ends != final)[sizes > 0].any() else {}
+        wrong = {after[i] for i in np.flatnonzero((ends != final) & (sizes > 0)).tolist() if i in after}
+        for first in sorted(wrong - {after.get(i) for i in wrong}):
+            lane = first
+            while lane is not None:
+                state, own, before = int(final[follows[lane]]), 0, int(final[lane])
+                for t, sign in enumerate(lanes[:sizes[lane], lane].tolist()):
+                    found = cells[(state & _OFFSET) + sign]
+                    if found >> _STATE_BITS == state >> _OFFSET_BITS:
+                        state = found & _STATE
+                    else:
+                        state, own = start[sign], own + 1
+                    if state == states[t, lane]:
+                        own += int(counts[sizes[lane] - 1, lane]) - int(counts[t, lane])
+                        state = int(ends[lane])
+                        break
+                begun[lane], final[lane] = own, state
+                lane = after.get(lane) if state != before or after.get(lane) in wrong else None
+
+
+@dataclass
+class LanguageModel:
+    """The languages' names and their automata."""
+
     names: list[str]
-    roots: list[int]
-    code_of: np.ndarray
-    n_codes: int
-    steps: np.ndarray
+    automata: list[Automaton]
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases needed for each text (rows) in each language (columns)."""
-        codes = [self.code_of[np.frombuffer(t.lower().encode("utf-32-le"), np.uint32)] for t in texts]
-        blocks = [max(1, -(-len(c) // BLOCK)) for c in codes]
-        lanes = np.full((sum(blocks), BLOCK), self.n_codes - 1, np.uint8)
+        plain = [np.frombuffer(t.lower().encode("utf-8", "replace"), np.uint8) for t in texts]
+        blocks = np.array([max(1, -(-len(c) // BLOCK)) for c in plain])
         first = np.cumsum([0, *blocks[:-1]])
-        for at, c in zip(first, codes):
-            lanes.reshape(-1)[at * BLOCK:at * BLOCK + len(c)] = c
-        columns = np.ascontiguousarray(lanes.T)
-        out = np.empty((len(texts), len(self.names)), np.int64)
-        for k, root in enumerate(self.roots):
-            state, count = np.zeros(len(lanes), np.int32), np.zeros(len(lanes), np.int32)
-            for code in columns:
-                after = self.steps[state + code]
-                ended = np.flatnonzero(after == 0)
-                after[ended] = self.steps[code[ended] + np.int32(root)]  # 0 if no phrase starts so: the next character starts anew
-                count[ended] += 1
-                state = after
-            out[:, k] = np.add.reduceat(count, first)
-        return out
+        sizes, held = np.full(blocks.sum(), BLOCK), np.zeros((blocks.sum(), BLOCK), np.uint8)
+        sizes[first + blocks - 1] = [len(c) - BLOCK * (n - 1) for c, n in zip(plain, blocks)]
+        for at, c in zip(first, plain):
+            held.reshape(-1)[at * BLOCK:at * BLOCK + len(c)] = c
+        order = np.argsort(-sizes, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        follows = np.append(-1, place[:-1])
+        follows[first] = -1
+        lanes = np.ascontiguousarray(held[order].T)
+        return np.stack([np.add.reduceat(a.phrases(lanes, sizes[order], follows[order])[place], first)
+                         for a in self.automata], axis=1)
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and confidence (0 to 1) of each text; ``und`` and 0 where it has no letter."""
@@ -70,7 +162,7 @@ class LanguageModel:
         return out
 
 
-def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
+def suffix_automaton(codes: bytes) -> list[dict[int, int]]:
     """Transitions of the automaton that accepts the substrings of ``codes``; state 0 starts."""
     steps, link, length, last = [{}], [-1], [0], 0
     for c in codes:
@@ -95,35 +187,18 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return steps
 
 
-def build_model(samples: dict[str, str], most_codes: int = 128) -> LanguageModel:
-    """Automata of one sample text per language; rarer characters beyond ``most_codes`` share code 0."""
-    samples = {name: text.lower() for name, text in sorted(samples.items())}
-    shares = Counter()
-    for text in samples.values():
-        for c, n in Counter(text).items():
-            shares[c] += n / len(text)
-    known = [c for c, _ in sorted(shares.items(), key=lambda x: (-x[1], x[0]))[:most_codes - 2]]
-    n_codes = len(known) + 2
-    code_of = np.zeros(_CODES, np.uint8)
-    code_of[[ord(c) for c in known]] = np.arange(1, len(known) + 1)
-    tables, roots, base = [np.zeros((1, n_codes), np.int32)], [], 1
-    tables[0][0, -1] = n_codes
-    for text in samples.values():
-        automaton = suffix_automaton(code_of[[ord(c) for c in text]].tolist())
-        table = np.zeros((len(automaton), n_codes), np.int32)
-        for state, steps in enumerate(automaton):
-            if steps:
-                table[state, list(steps)] = [(base + s) * n_codes for s in steps.values()]
-        table[:, 0] = 0
-        table[:, -1] = base * n_codes
-        tables.append(table), roots.append(base * n_codes)
-        base += len(automaton)
-    return LanguageModel(list(samples), roots, code_of, n_codes, np.concatenate(tables).reshape(-1))
+def build_model(samples: dict[str, str]) -> LanguageModel:
+    """The automata of one sample text per language."""
+    names = sorted(samples)
+    return LanguageModel(names, [Automaton(samples[name].lower().encode("utf-8", "replace")) for name in names])
 
 
 def learn(labelled: DataFrame, sample_chars: int = 40_000, sample_docs: int = 200) -> LanguageModel:
     """Model from rows (doc_id, text, lang): a bounded sample of whole texts per language.
 
+    The model goes to every worker. With the default sample a language takes about 1 MB, or
+    3 MB in a script of three bytes a character, so a hundred languages take 100 to 300 MB.
+
     Of each language, the ``sample_docs`` distinct texts of least hash that are no longer
     than a tenth of ``sample_chars`` are considered, and taken until they hold
     ``sample_chars`` characters. Rows with a null or wordless text or a null language
@@ -151,7 +226,9 @@ def identify(docs: DataFrame, model: LanguageModel, slice_chars: int = 4_000_000
     """The rows' doc_id with ``lang_pred`` and ``score``, from their whole texts alone.
 
     ``score`` is 0 where another language needs as few phrases and nears 1 where all
-    others need many more. A null text, or one without a letter, gives ``und`` and 0.
+    others need many more. Languages that need equally few phrases go by name. A null text,
+    or one without a letter, gives ``und`` and 0. Repeated rows get the same answer; very long
+    texts are parsed whole.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 

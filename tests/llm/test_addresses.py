@@ -53,6 +53,20 @@ def test_blocks_pass_to_aliases_and_allow_wins(spark):
     assert addresses.judge_pages(pages.limit(0), rules).count() == 0
 
 
+def test_targets_are_resolved_and_brought_to_their_plain_form(spark):
+    link = '<link rel=canonical href="{}">'
+    rows = [(1, "http://x.org/a/b", link.format("../c")), (2, "https://x.org/c", link.format("//bad.net/c#part")),
+            (3, "https://y.org/e", link.format("https://bad.net/e?a=1&amp;b=2")), (4, "https://z.org/f", link.format("https://y.org/e#top")),
+            (5, "https://w.org/g?id=4", link.format("?id=5")), (6, "http://w.org/g?id=5&utm_source=x", link.format("http://bad.net/g")),
+            (7, "https://v.org/h", link.format("#top")), (8, "https://u.org/i", link.format("http://[half/")),
+            (9, "https://t.org/j/k", link.format("l.html")), (10, "https://s.org/m", "<p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    redirects = spark.createDataFrame([("https://t.org/j/l.html", "http://bad.net/l#x"), ("http://s.org/m#y", "https://bad.net/l")],
+                                      "url string, target string")
+    got = {r.page_id: r.verdict for r in addresses.judge_pages(pages, [("bad.net/", "block")], redirects).collect()}
+    assert got == {i: "allow" if i in (7, 8) else "block" for i in range(1, 11)}
+
+
 def test_components_match_a_graph_search(spark):
     random.seed(5)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
