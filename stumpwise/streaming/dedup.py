@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpwise.operators.merge import read_latest, stream_batch_id, write_batch
+from stumpwise.operators.merge import read_latest, write_micro_batch
 from stumpwise.operators.pages import extract_links, usable
 from stumpwise.streaming.sources import run_to_end
 
@@ -48,7 +48,7 @@ def roster_updates(pages: DataFrame) -> DataFrame:
 def start_roster(pages: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Keep a roster (one row per player id) current as squad page fetches arrive."""
     def merge(batch: DataFrame, epoch: int) -> None:
-        write_batch(target, batch, stream_batch_id(batch, epoch), ["player_id"], "anchor_order")
+        write_micro_batch(target, batch, epoch, ["player_id"], "anchor_order")
 
     writer = (roster_updates(pages).writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from stumpwise.functions.cells import trimmed
 from stumpwise.functions.dates import export_date
-from stumpwise.operators.merge import read_all, stream_batch_id, write_batch
+from stumpwise.operators.merge import read_all, write_micro_batch
 from stumpwise.streaming.sources import run_to_end
 
 SETTLED = T.StructType([
@@ -55,7 +55,7 @@ def settled_fixtures(fixtures: DataFrame, results: DataFrame, patience: str = "1
 def start_settling(fixtures: DataFrame, results: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Start the query that keeps ``target`` current; its state survives restarts in ``checkpoint``."""
     def store(batch: DataFrame, epoch: int) -> None:
-        write_batch(target, batch, stream_batch_id(batch, epoch))
+        write_micro_batch(target, batch, epoch)
 
     writer = (settled_fixtures(fixtures, results).writeStream.outputMode("append").foreachBatch(store)
               .option("checkpointLocation", checkpoint))

@@ -3,8 +3,8 @@
 Lines arrive in any order, some years late, and a later delivery of a
 ``(file_name, match_ref)`` replaces the earlier one. A streaming aggregate keeps the delivery
 that counts per file and match in Spark's state store and emits the keys whose delivery
-changed. These few small rows go to a keyed target (``stumpwise.operators.merge``); the trend
-is the yearly mean over its latest rows, the same exact mean as the batch job's.
+changed. A result table (``stumpwise.streaming.summaries``) holds the yearly means of each
+title; a micro-batch renews those of the titles it changed, with the batch job's exact means.
 """
 
 from __future__ import annotations
@@ -17,41 +17,47 @@ from stumpwise.functions.cells import dash_zero_number, exact_mean
 from stumpwise.functions.dates import year_from_date
 from stumpwise.functions.names import title_from_file_name
 from stumpwise.operators.latest import INNINGS_KEY
-from stumpwise.operators.merge import read_latest, stream_batch_id, write_batch
 from stumpwise.streaming.sources import run_to_end
+from stumpwise.streaming.summaries import read_summaries, start_summaries
 
-COUNTED = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("match_ref", T.StringType()),
-    T.StructField("loaded_at", T.TimestampType()), T.StructField("year", T.IntegerType()),
-    T.StructField("rate", T.DecimalType(18, 6)),
+TREND = T.StructType([
+    T.StructField("title", T.StringType()),
+    T.StructField("means", T.ArrayType(T.StructType([
+        T.StructField("year", T.IntegerType()), T.StructField("mean", T.DoubleType())]))),
 ])
 
 
+def _latest(deliveries: DataFrame) -> DataFrame:
+    """Per file and match, the year and rate of the latest delivery."""
+    latest = deliveries.groupBy("title", *INNINGS_KEY).agg(
+        F.max("loaded_at").alias("loaded_at"), F.max_by(F.struct("year", "rate"), "loaded_at").alias("value"))
+    return latest.select("title", *INNINGS_KEY, "loaded_at", "value.year", "value.rate")
+
+
 def counted_deliveries(stream: DataFrame, rate_column: str) -> DataFrame:
     """Per file and match, the year and rate of the latest delivery so far."""
-    value = F.struct(year_from_date("start_date").alias("year"), dash_zero_number(rate_column).alias("rate"))
-    latest = stream.groupBy(*INNINGS_KEY).agg(F.max("loaded_at").alias("loaded_at"),
-                                              F.max_by(value, "loaded_at").alias("value"))
-    return latest.select(*INNINGS_KEY, "loaded_at", "value.year", "value.rate")
+    return _latest(stream.select(title_from_file_name("file_name").alias("title"), *INNINGS_KEY, "loaded_at",
+                                 year_from_date("start_date").alias("year"), dash_zero_number(rate_column).alias("rate")))
+
+
+def yearly_means(deliveries: DataFrame) -> DataFrame:
+    """Each title with its mean rate per year; titles without a readable year have an empty list."""
+    means = _latest(deliveries).groupBy("title", "year").agg(exact_mean(F.col("rate")).alias("mean"))
+    return means.groupBy("title").agg(
+        F.collect_list(F.when(F.col("year").isNotNull(), F.struct("year", "mean"))).alias("means"))
 
 
 def start_trend(stream: DataFrame, rate_column: str, target: str, checkpoint: str,
                 available_now: bool = True):
-    """Start the streaming trend query; what counts is kept under ``target``."""
-    def store(batch: DataFrame, epoch: int) -> None:
-        write_batch(target, batch, stream_batch_id(batch, epoch), INNINGS_KEY, "loaded_at")
-
-    writer = (counted_deliveries(stream, rate_column).writeStream.outputMode("update")
-              .foreachBatch(store).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Start the streaming trend query; its result table is kept under ``target``."""
+    return start_summaries(counted_deliveries(stream, rate_column), "title", yearly_means, target, checkpoint,
+                           available_now)
 
 
 def read_trend(spark: SparkSession, target: str, out_name: str) -> DataFrame:
     """The current trend: mean rate per title and year."""
-    rows = read_latest(spark, target, COUNTED, INNINGS_KEY, "loaded_at").where("year is not null")
-    return (rows.groupBy(title_from_file_name("file_name").alias("title"), "year")
-            .agg(exact_mean(F.col("rate")).alias(out_name)))
+    rows = read_summaries(spark, target, TREND, "title").select("title", F.explode("means").alias("entry"))
+    return rows.select("title", "entry.year", F.col("entry.mean").alias(out_name))
 
 
 def stream_trend(spark: SparkSession, stream: DataFrame, rate_column: str, out_name: str,

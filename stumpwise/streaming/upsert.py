@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpwise.operators.latest import INNINGS_KEY
-from stumpwise.operators.merge import stream_batch_id, write_batch
+from stumpwise.operators.merge import write_micro_batch
 from stumpwise.streaming.sources import run_to_end
 
 
@@ -17,7 +17,7 @@ def start_upsert(stream: DataFrame, target: str, checkpoint: str, keys=INNINGS_K
                  order: str = "loaded_at", available_now: bool = True):
     """Start the merging query; with ``available_now`` it stops once the backlog is merged."""
     def merge(batch: DataFrame, epoch: int) -> None:
-        write_batch(target, batch, stream_batch_id(batch, epoch), keys, order)
+        write_micro_batch(target, batch, epoch, keys, order)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
