@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stumpwise.functions.names import opposition_name, player_from_file_name
 from stumpwise.operators.latest import INNINGS_KEY, latest_values
 from stumpwise.sources.inputs import read_table
+from stumpwise.sources.storage import job_folder
 
 GROUPS = "players array<string>, group_size int, matches bigint"
 
@@ -42,9 +43,9 @@ def players_as_units(selected: DataFrame, min_matches: int) -> DataFrame:
 def core_groups(selected: DataFrame, min_matches: int = 3) -> DataFrame:
     """Groups of two or more players who share at least ``min_matches`` sides, with the number of those sides.
 
+    ``selected`` has distinct rows of player, match_ref and opposition.
     The search grows with the number of such groups, which the size of a side bounds.
     """
-    selected = selected.distinct()
     units = players_as_units(selected, min_matches)
     sides = (selected.join(units.where("player = unit"), "player").groupBy("match_ref", "opposition")
              .agg(F.collect_list("unit").alias("items")).select("items").persist())
@@ -67,6 +68,11 @@ def core_groups(selected: DataFrame, min_matches: int = 3) -> DataFrame:
 
 
 def players_selected_together(spark: SparkSession, tables_dir: str, min_matches: int = 3) -> DataFrame:
-    """Every team's core line-ups, from batting and bowling lines, whether or not the player batted or bowled."""
+    """Every team's core line-ups, from batting and bowling lines, whether or not the player batted or bowled.
+
+    The selections are written to the shared folder first, as they are read several times.
+    """
     batting, bowling = (selections(read_table(spark, tables_dir, f"{kind}_innings")) for kind in ("batting", "bowling"))
-    return core_groups(batting.union(bowling), min_matches)
+    folder = job_folder(spark, "selections")
+    batting.union(bowling).distinct().write.parquet(folder)
+    return core_groups(spark.read.parquet(folder), min_matches)
