@@ -165,7 +165,10 @@ def _dealt(shards: np.ndarray, *columns: np.ndarray):
 
 
 def count_pairs(docs: DataFrame, frequent: dict[bytes, int], shards: int) -> DataFrame:
-    """(shard, rare, keys, n): counts of pairs, and of words that are not frequent (``rare``), in packed parts."""
+    """(shard, rare, keys, n): counts of pairs, and of words that are not frequent (``rare``), in packed parts.
+
+    Words have 64-bit keys; of a pair's key only the half that the shard doesn't tell is packed.
+    """
     held = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches):
@@ -176,7 +179,8 @@ def count_pairs(docs: DataFrame, frequent: dict[bytes, int], shards: int) -> Dat
             for rare, keys in ((False, pairs), (True, words)):
                 keys, n = np.unique(np.concatenate(keys), return_counts=True)
                 of = reader.shard_of(keys) if rare else keys >> np.uint64(32)
-                out += [(shard, rare, k.tobytes(), m.tobytes()) for shard, k, m in _dealt(of, keys, n) if len(k)]
+                out += [(shard, rare, k.tobytes(), m.tobytes()) for shard, k, m in _dealt(
+                    of, keys if rare else keys.astype(np.uint32), n.astype(np.uint32)) if len(k)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in out], kind) for i, kind in enumerate((pa.int32(), pa.bool_(), pa.binary(), pa.binary()))],
                 names=["shard", "rare", "keys", "n"])
@@ -202,9 +206,9 @@ def count_pairs(docs: DataFrame, frequent: dict[bytes, int], shards: int) -> Dat
 
 
 def _by_shard(rows: DataFrame, shards: int) -> DataFrame:
-    """Rows dealt by shard into partitions of a few shards each, however many there are."""
+    """Rows dealt by shard in turn, so that no partition has more than two or three shards, however many there are."""
     least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(least, shards // 2), "shard")
+    return rows.repartitionById(max(least, shards // 2), "shard")
 
 
 def learn(docs: DataFrame, resolution: int = 1_000_000, most_frequent: int = 300_000,
@@ -233,13 +237,14 @@ def learn(docs: DataFrame, resolution: int = 1_000_000, most_frequent: int = 300
 
     def fill(parts: pd.DataFrame) -> pd.DataFrame:
         """One shard's filter, what it must know exactly, and its common pairs."""
-        def summed(of: pd.DataFrame):
-            keys, at = np.unique(np.frombuffer(b"".join(of["keys"]), np.uint64), return_inverse=True)
-            n = np.frombuffer(b"".join(of["n"]), np.int64)
-            return keys, np.bincount(at, n, len(keys)).astype(np.int64)
-
-        pairs, n = summed(parts[~parts["rare"]])
-        words, word_counts = summed(parts[parts["rare"]])
+        def summed(of: pd.DataFrame, kind: type):
+            keys, at = np.unique(np.frombuffer(b"".join(of["keys"]), kind), return_inverse=True)
+            n = np.frombuffer(b"".join(of["n"]), np.uint32)
+            return keys.astype(np.uint64), np.bincount(at, n, len(keys)).astype(np.int64)
+
+        pairs, n = summed(parts[~parts["rare"]], np.uint32)
+        pairs |= np.uint64(int(parts["shard"].iloc[0]) << 32)
+        words, word_counts = summed(parts[parts["rare"]], np.uint64)
         made = LogFrequencyFilter(1, 1)
         steps = made.steps(n)
         made = LogFrequencyFilter(int(steps.sum()) * bits_per_step, 1)
