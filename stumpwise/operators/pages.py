@@ -8,7 +8,8 @@ and all later grouping and joining happens on that.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ from stumpwise.functions.names import player_id_after
 
 PLAYER_MARKER = "/content/player/"
 
+#: Rows that a task parses before it passes them on. A batch of pages may hold many millions of cells.
+ROWS_PER_PIECE = 20_000
+
 
 def usable(pages: DataFrame) -> DataFrame:
     """Fetches that can be parsed: HTTP 200 with a page body."""
@@ -41,6 +45,17 @@ def latest_fetch(pages: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
                  .select(*keys, "c.page_id", "c.fetched_at", "c.status", "fetches"))
 
 
+def parsed(pages: DataFrame, rows_of: Callable[[dict], Iterable[tuple]], schema: T.StructType) -> DataFrame:
+    """The rows that ``rows_of`` yields for each page, passed on in pieces of ``ROWS_PER_PIECE``."""
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = (row for rec in pdf.itertuples(index=False) for row in rows_of(rec._asdict()))
+            while piece := list(islice(rows, ROWS_PER_PIECE)):
+                yield pd.DataFrame(piece, columns=schema.names)
+
+    return pages.mapInPandas(parse, schema)
+
+
 def extract_links(pages: DataFrame, keep: Sequence[str] = ("page_id",),
                   css_class: str = "data-link", href_marker: str = PLAYER_MARKER) -> DataFrame:
     """One row per qualifying anchor: ``keep`` columns, ``position``, ``href``, ``link_text``,
@@ -51,20 +66,11 @@ def extract_links(pages: DataFrame, keep: Sequence[str] = ("page_id",),
         T.StructField("position", T.IntegerType()), T.StructField("href", T.StringType()),
         T.StructField("link_text", T.StringType())])
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {c: [] for c in schema.names}
-            for rec in pdf.itertuples(index=False):
-                row = rec._asdict()
-                for pos, (href, text) in enumerate(player_anchors(row["html"], css_class, href_marker)):
-                    for c in keep:
-                        out[c].append(row[c])
-                    out["position"].append(pos)
-                    out["href"].append(href)
-                    out["link_text"].append(text)
-            yield pd.DataFrame(out, columns=schema.names)
-
-    links = src.mapInPandas(parse, schema)
+    def rows_of(page: dict) -> Iterator[tuple]:
+        for pos, (href, text) in enumerate(player_anchors(page["html"], css_class, href_marker)):
+            yield (*(page[c] for c in keep), pos, href, text)
+
+    links = parsed(src, rows_of, schema)
     return links.withColumn("player_id", player_id_after("href", href_marker))
 
 
@@ -92,23 +98,13 @@ def extract_table_cells(pages: DataFrame, index: int = 3,
         T.StructField("row_index", T.IntegerType()), T.StructField("col_index", T.IntegerType()),
         T.StructField("header", T.StringType()), T.StructField("cell", T.StringType())])
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {c: [] for c in schema.names}
-            for rec in pdf.itertuples(index=False):
-                row = rec._asdict()
-                header, body = header_and_rows(row["html"], index)
-                for r_i, cells in enumerate(body, start=1):
-                    for c_i, text in enumerate(cells):
-                        for c in keep:
-                            out[c].append(row[c])
-                        out["row_index"].append(r_i)
-                        out["col_index"].append(c_i)
-                        out["header"].append(header[c_i] if c_i < len(header) else "")
-                        out["cell"].append(text)
-            yield pd.DataFrame(out, columns=schema.names)
-
-    return src.mapInPandas(parse, schema)
+    def rows_of(page: dict) -> Iterator[tuple]:
+        header, body = header_and_rows(page["html"], index)
+        for r_i, cells in enumerate(body, start=1):
+            for c_i, text in enumerate(cells):
+                yield (*(page[c] for c in keep), r_i, c_i, header[c_i] if c_i < len(header) else "", text)
+
+    return parsed(src, rows_of, schema)
 
 
 def extract_table_columns(pages: DataFrame, columns: Mapping[str, str], index: int = 3,
@@ -126,21 +122,12 @@ def extract_table_columns(pages: DataFrame, columns: Mapping[str, str], index: i
         T.StructField("row_index", T.IntegerType())] +
         [T.StructField(n, T.StringType()) for n in names])
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {c: [] for c in schema.names}
-            for rec in pdf.itertuples(index=False):
-                row = rec._asdict()
-                header, body = header_and_rows(row["html"], index)
-                where = {n: (header.index(h) if h in header else None) for n, h in columns.items()}
-                for r_i, cells in enumerate(body, start=1):
-                    if not cells:
-                        continue
-                    for c in keep:
-                        out[c].append(row[c])
-                    out["row_index"].append(r_i)
-                    for n, at in where.items():
-                        out[n].append(cells[at] if at is not None and at < len(cells) else None)
-            yield pd.DataFrame(out, columns=schema.names)
-
-    return src.mapInPandas(parse, schema)
+    def rows_of(page: dict) -> Iterator[tuple]:
+        header, body = header_and_rows(page["html"], index)
+        where = [header.index(h) if h in header else None for h in columns.values()]
+        for r_i, cells in enumerate(body, start=1):
+            if cells:
+                yield (*(page[c] for c in keep), r_i,
+                       *(cells[at] if at is not None and at < len(cells) else None for at in where))
+
+    return parsed(src, rows_of, schema)

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from stumpwise.functions.html import nth_visible_table, player_anchors
+from stumpwise.operators import pages as page_operators
 from stumpwise.plans import pages
 from tests.helpers import assert_same_rows
 
@@ -109,6 +110,21 @@ def test_innings_table_cells(spark, sf001):
     assert got.groupBy("page_id", "row_index", "col_index").count().where("count > 1").count() == 0
 
 
+def test_large_pages_are_passed_on_in_pieces(spark, monkeypatch):
+    table = "<table><tr><th>No</th></tr>" + "".join(f"<tr><td>{i}</td></tr>" for i in range(250)) + "</table>"
+    fetches = spark.createDataFrame([(1, table), (2, table)], "page_id long, html string").coalesce(1)
+    monkeypatch.setattr(page_operators, "ROWS_PER_PIECE", 100)
+    pieces = []
+
+    def seen(batches, schema):
+        pieces.extend(len(piece) for piece in batches(iter([fetches.toPandas()])))
+        return fetches
+
+    monkeypatch.setattr(type(fetches), "mapInPandas", lambda self, batches, schema: seen(batches, schema))
+    page_operators.extract_table_cells(fetches, index=0)
+    assert pieces == [100] * 5
+
+
 def test_latest_fetches_and_coverage(spark, sf001):
     got = pages.latest_page_fetches(spark, sf001).toPandas()
     for kind, name in [("squad", "squad_pages"), ("innings", "innings_pages")]:
