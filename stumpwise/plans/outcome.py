@@ -44,6 +44,7 @@ NUM_TREES = 500
 MAX_DEPTH = 30
 FOREST_SEED = 0
 PARTITIONS = 8
+ROWS_PER_RESULT = 16
 TREE_GRID = (500, 600, 750)
 DEPTH_GRID = (10, 20, 30)
 ENCODED_COLUMNS = ("team_1", "team_2", "winner")
@@ -148,18 +149,35 @@ def prepared_rows(spark: SparkSession, tables_dir: str, teams: Sequence[str] | N
     return with_split(match_shortlist(spark, tables_dir, teams), seed, test_fraction)
 
 
+def merged_results(train: DataFrame, most: int = ROWS_PER_RESULT) -> DataFrame:
+    """The matches with their ``weight``; a result seen more than ``most`` times is dealt to about ``most`` rows.
+
+    A result is a pair of teams with its winner, which is all that the trees see of a match. Every
+    match keeps its full weight, in one of its result's rows, so that the work of growing
+    trees depends on how many different results there are, not on how many matches. Which of the
+    rows a match goes to depends on its ``match_ref`` only.
+    """
+    result = list(ENCODED_COLUMNS)
+    often = train.groupBy(*result).agg(F.count(F.lit(1)).alias("matches")).where(F.col("matches") > most)
+    marked = train.join(often, result, "left")
+    row = F.when(F.col("matches").isNull(), F.col("match_ref")).otherwise(
+        F.pmod(F.xxhash64("match_ref"), F.lit(most)).cast("string"))
+    return (marked.groupBy(*result, row.alias("row"))
+            .agg(F.min("match_ref").alias("match_ref"), F.count(F.lit(1)).cast("double").alias("weight")).drop("row"))
+
+
 def training_rows(model: MatchWinnerModel, rows: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
     """Encoded training rows in a fixed layout, persisted for the many passes of tree growing.
 
     MLlib draws each tree's bootstrap per partition, so the forest depends on how
     rows are partitioned and ordered. Rows are therefore hash-partitioned by
     ``match_ref`` and sorted within partitions, always into ``partitions``: the same
-    rows grow the same forest on any cluster. Raise it for more matches than so many
-    tasks can hold; the forest is then another, equally valid one.
+    rows grow the same forest on any cluster. Frequent results are merged first
+    (``merged_results``), and a tree's bootstrap draws the merged rows.
     """
-    train = model.encode(rows.where(F.col("split") == "train")).select("match_ref", "features", "label")
+    train = model.encode(merged_results(rows.where(F.col("split") == "train")))
     return (train.repartition(partitions, "match_ref").sortWithinPartitions("match_ref")
-                 .select("features", "label").persist(StorageLevel.MEMORY_AND_DISK))
+                 .select("features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def fit_model(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
@@ -168,18 +186,21 @@ def fit_model(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_
     model = MatchWinnerModel(encoder_pipeline().fit(rows))
     train = training_rows(model, rows, partitions)
     try:
-        model.forest = forest(num_trees, max_depth, seed).fit(train)
+        model.forest = forest(num_trees, max_depth, seed).setWeightCol("weight").fit(train)
     finally:
         train.unpersist()
     return model
 
 
 def accuracy_report(model: MatchWinnerModel, rows: DataFrame) -> DataFrame:
-    """Row count and accuracy (share of correct predictions) per split side."""
-    scored = model.score(rows)
+    """Row count and accuracy (share of correct predictions) per split side.
+
+    Each different result is scored once, however many matches had it.
+    """
+    scored = model.score(rows.groupBy("split", *ENCODED_COLUMNS).agg(F.count(F.lit(1)).alias("matches")))
+    right = F.when(F.col("prediction") == F.col("label"), F.col("matches")).otherwise(0)
     return scored.groupBy("split").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+        F.sum("matches").alias("row_count"), (F.sum(right) / F.sum("matches")).alias("accuracy"))
 
 
 def model_folder(rows: DataFrame, num_trees: int, max_depth: int) -> str:
@@ -334,12 +355,13 @@ def tune(train: DataFrame, trees: Sequence[int] = TREE_GRID, depths: Sequence[in
 
     Grid points are fitted in parallel threads (``parallelism``); the best point,
     the earliest on ties with tree count varying slowest, is refitted on all rows.
+    A row counts once, or as often as its ``weight`` says if there is one.
     """
-    rf = forest()
+    rf, evaluator = forest(), MulticlassClassificationEvaluator(metricName="accuracy")
+    if "weight" in train.columns:
+        rf, evaluator = rf.setWeightCol("weight"), evaluator.setWeightCol("weight")
     grid = [{rf.numTrees: t, rf.maxDepth: d} for t in trees for d in depths]
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        numFolds=folds, seed=seed, parallelism=parallelism)
+    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=parallelism)
     fitted = cv.fit(train)
     return [(p[rf.numTrees], p[rf.maxDepth]) for p in grid], list(fitted.avgMetrics), fitted.bestModel
 

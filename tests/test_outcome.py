@@ -34,6 +34,17 @@ def test_split_is_stable_under_repartitioning_and_growth(spark, sf001):
     assert len(a) > 1000 and abs(share - 0.2) <= 0.03
 
 
+def test_frequent_results_are_merged_and_keep_every_match(spark):
+    often = [("A", "B", "A", f"often {i}") for i in range(5000)]
+    rare = [("C", "A", "C", f"rare {i}") for i in range(3)]
+    matches = spark.createDataFrame(often + rare, "team_1 string, team_2 string, winner string, match_ref string")
+    merged = outcome.merged_results(matches, most=16).toPandas()
+    assert merged.groupby("winner").weight.sum().to_dict() == {"A": 5000, "C": 3}
+    assert merged.groupby("winner").size().to_dict() == {"A": 16, "C": 3}
+    model = outcome.fit_model(matches.withColumn("split", F.lit("train")), num_trees=2, max_depth=2)
+    assert outcome.accuracy_report(model, matches.withColumn("split", F.lit("train"))).first().row_count == 5003
+
+
 @pytest.fixture(scope="module")
 def small_model(spark, sf001):
     rows = outcome.prepared_rows(spark, sf001)
