@@ -211,12 +211,19 @@ def model_folder(rows: DataFrame, num_trees: int, max_depth: int) -> str:
 
 
 def fitted_model(rows: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> MatchWinnerModel:
-    """The model that an earlier run saved for the same rows and settings; fitted and saved if there is none."""
-    path = model_folder(rows, num_trees, max_depth)
-    model = MatchWinnerModel.load(path)
-    if model is None:
-        model = fit_model(rows, num_trees, max_depth)
-        model.save(path)
+    """The model that an earlier run saved for the same rows and settings; fitted and saved if there is none.
+
+    The rows are kept while this runs, since naming, encoding and training each read them.
+    """
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        path = model_folder(rows, num_trees, max_depth)
+        model = MatchWinnerModel.load(path)
+        if model is None:
+            model = fit_model(rows, num_trees, max_depth)
+            model.save(path)
+    finally:
+        rows.unpersist()
     return model
 
 

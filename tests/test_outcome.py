@@ -45,6 +45,15 @@ def test_frequent_results_are_merged_and_keep_every_match(spark):
     assert outcome.accuracy_report(model, matches.withColumn("split", F.lit("train"))).first().row_count == 5003
 
 
+def test_rows_are_computed_once_for_a_new_model(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(outcome, "model_folder", lambda rows, *_: reads.append(rows.is_cached) or f"{scratch_dir}/once")
+    reads = []
+    matches = spark.createDataFrame([("A", "B", "A", "1", "train"), ("B", "A", "B", "2", "train")],
+                                    "team_1 string, team_2 string, winner string, match_ref string, split string")
+    assert outcome.fitted_model(matches, 2, 2).forest.getNumTrees == 2
+    assert reads == [True] and not matches.is_cached
+
+
 @pytest.fixture(scope="module")
 def small_model(spark, sf001):
     rows = outcome.prepared_rows(spark, sf001)
