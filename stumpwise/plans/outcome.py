@@ -272,13 +272,16 @@ def match_split(spark: SparkSession, tables_dir: str, teams: Sequence[str] | Non
 
 def outcome_predictions(spark: SparkSession, tables_dir: str, teams: Sequence[str] | None = None,
                         num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """Class probabilities, predicted class and winner name for every test match."""
+    """Class probabilities, predicted class and winner name for every test match.
+
+    Each different result is scored once, however many matches had it.
+    """
     rows = prepared_rows(spark, tables_dir, teams)
     model = fitted_model(rows, num_trees, max_depth)
-    scored = model.score(rows.where(F.col("split") == "test"))
-    return scored.select("match_ref", "label", "prediction",
-                         vector_to_array("probability").alias("probability"),
-                         "predicted_winner")
+    test = rows.where(F.col("split") == "test").select("match_ref", *ENCODED_COLUMNS)
+    scored = model.score(test.select(*ENCODED_COLUMNS).distinct()).select(
+        *ENCODED_COLUMNS, "label", "prediction", vector_to_array("probability").alias("probability"), "predicted_winner")
+    return test.join(scored, list(ENCODED_COLUMNS)).drop(*ENCODED_COLUMNS)
 
 
 def winner_fixture_predictions(spark: SparkSession, tables_dir: str,
