@@ -317,14 +317,16 @@ def fixture_scores(spark: SparkSession, tables_dir: str, teams: Sequence[str] |
     """Winner and probability of every scheduled match, by the saved model.
 
     ``known`` tells whether the model has seen both teams on their sides; only such
-    fixtures get a prediction.
+    fixtures get a prediction. Each pairing is scored once, however many fixtures repeat it.
     """
     model = fitted_model(prepared_rows(spark, tables_dir, teams), num_trees, max_depth)
     fixtures = (spark.read.parquet(table_path(tables_dir, "fixtures"))
                 .select("fixture_id", "team_1", "team_2", known_to(model).alias("known")))
-    scored = model.score(fixtures.where("known"), with_label=False).select(
-        "fixture_id", "predicted_winner", F.array_max(vector_to_array("probability")).alias("probability"))
-    return fixtures.join(scored, "fixture_id", "left")
+    pairs = fixtures.where("known").select("team_1", "team_2").distinct()
+    scored = model.score(pairs, with_label=False).select(
+        "team_1", "team_2", "predicted_winner", F.array_max(vector_to_array("probability")).alias("probability"))
+    return (fixtures.join(scored, ["team_1", "team_2"], "left")
+            .select("fixture_id", "team_1", "team_2", "known", "predicted_winner", "probability"))
 
 
 def expected_standings(fixtures: DataFrame, model: MatchWinnerModel) -> DataFrame:
