@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from stumpwise.functions.cells import dash_zero_number, exact_mean
 from stumpwise.functions.dates import year_from_date
 from stumpwise.functions.names import title_from_file_name
-from stumpwise.operators.latest import INNINGS_KEY
+from stumpwise.operators.latest import INNINGS_KEY, latest_values
 from stumpwise.streaming.sources import run_to_end
 from stumpwise.streaming.summaries import read_summaries, start_summaries
 
@@ -29,9 +29,7 @@ TREND = T.StructType([
 
 def _latest(deliveries: DataFrame) -> DataFrame:
     """Per file and match, the year and rate of the latest delivery."""
-    latest = deliveries.groupBy("title", *INNINGS_KEY).agg(
-        F.max("loaded_at").alias("loaded_at"), F.max_by(F.struct("year", "rate"), "loaded_at").alias("value"))
-    return latest.select("title", *INNINGS_KEY, "loaded_at", "value.year", "value.rate")
+    return latest_values(deliveries, ["title", *INNINGS_KEY], "loaded_at", {"year": F.col("year"), "rate": F.col("rate")})
 
 
 def counted_deliveries(stream: DataFrame, rate_column: str) -> DataFrame:

@@ -21,7 +21,7 @@ from stumpwise.plans.upsert import read_innings_target, upsert_innings
 from stumpwise.sources.tables import BATTING_INNINGS
 from stumpwise.streaming.dedup import stream_distinct_lines
 from stumpwise.streaming.sources import parquet_stream
-from stumpwise.streaming.trends import read_trend, start_trend
+from stumpwise.streaming.trends import counted_deliveries, read_trend, start_trend, yearly_means
 from stumpwise.streaming.upsert import upsert_stream
 
 T0 = dt.datetime(2020, 1, 1)
@@ -175,3 +175,8 @@ def test_batches_of_every_permutation(spark, scratch_dir):
         upsert_innings(spark, target, [(f"b{i}", frame(spark, parts[i])) for i in order])
         got = {(r.file_name, r.match_ref): r.loaded_at for r in read_innings_target(spark, target).collect()}
         assert got == want
+
+
+def test_yearly_means_find_the_latest_deliveries_without_sorting(spark):
+    means = yearly_means(counted_deliveries(frame(spark, deliveries()), "sr"))
+    assert "SortAggregate" not in means._jdf.queryExecution().executedPlan().toString()
