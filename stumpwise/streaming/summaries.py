@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stumpwise.operators.merge import complete_batches, read_all, read_latest, write_batch, write_micro_batch
+from stumpwise.streaming.sources import state_on_disk
 
 #: Tasks that may write to one bucket, so that an entity with a large share of the facts is spread.
 WRITERS_PER_BUCKET = 4
@@ -43,7 +44,8 @@ def start_summaries(facts: DataFrame, entity: str, summarise: Callable[[DataFram
         write_batch(f"{target}/rows", rows.withColumn("version", F.lit(version)), batch_id)
 
     writer = facts.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with state_on_disk(facts.sparkSession):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_summaries(spark: SparkSession, target: str, schema: T.StructType, entity: str) -> DataFrame:

@@ -177,6 +177,18 @@ def test_batches_of_every_permutation(spark, scratch_dir):
         assert got == want
 
 
+def test_trend_state_is_kept_on_disk_and_the_session_unchanged(spark, scratch_dir):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    source, checkpoint = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "checkpoint")
+    frame(spark, deliveries()).coalesce(1).write.parquet(source)
+    start_trend(parquet_stream(spark, source, BATTING_INNINGS), "sr", os.path.join(scratch_dir, "trend"),
+                checkpoint).awaitTermination()
+    with open(os.path.join(checkpoint, "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get(setting) == before
+
+
 def test_yearly_means_find_the_latest_deliveries_without_sorting(spark):
     means = yearly_means(counted_deliveries(frame(spark, deliveries()), "sr"))
     assert "SortAggregate" not in means._jdf.queryExecution().executedPlan().toString()
