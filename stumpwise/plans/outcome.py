@@ -22,15 +22,14 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -361,21 +360,58 @@ def tournament_standings_forecast(spark: SparkSession, tables_dir: str, teams: S
     return expected_standings(spark.read.parquet(table_path(tables_dir, "fixtures")), model)
 
 
+def fold_accuracies(models: Sequence[RandomForestClassificationModel], held_out: DataFrame) -> list[float]:
+    """Accuracy of the first forest, of the first two together, and so on.
+
+    A forest's raw prediction is the sum of its trees' votes, so the sums of several forests' raw
+    predictions are the votes of one forest that has all of their trees.
+    """
+    votes, scored = None, held_out
+    weight = F.col("weight") if "weight" in held_out.columns else F.lit(1.0)
+    right = []
+    for i, model in enumerate(models):
+        only_votes = model.copy().setRawPredictionCol(f"raw_{i}").setProbabilityCol("").setPredictionCol("")
+        together = vector_to_array(F.col(f"raw_{i}"))
+        if votes is not None:
+            together = F.zip_with(votes, together, lambda x, y: x + y)
+        scored = only_votes.transform(scored).withColumn(f"votes_{i}", together)
+        votes = F.col(f"votes_{i}")
+        predicted = F.array_position(votes, F.array_max(votes)) - 1
+        right.append(F.sum(F.when(predicted == F.col("label"), weight).otherwise(0.0)) / F.sum(weight))
+    return list(scored.agg(*(share.alias(f"accuracy_{i}") for i, share in enumerate(right))).first())
+
+
 def tune(train: DataFrame, trees: Sequence[int] = TREE_GRID, depths: Sequence[int] = DEPTH_GRID,
          folds: int = 2, seed: int = SEED, parallelism: int = 5):
     """Cross-validate forests over trees x depths; returns (grid, mean accuracies, best model).
 
-    Grid points are fitted in parallel threads (``parallelism``); the best point,
-    the earliest on ties with tree count varying slowest, is refitted on all rows.
-    A row counts once, or as often as its ``weight`` says if there is one.
+    Forests of one depth and fold share trees: the next larger one is the one before with
+    further trees, so only the largest number of trees is grown. They grow in parallel threads
+    (``parallelism``); the best point, the earliest on ties with tree count varying slowest, is
+    refitted on all rows. A row counts once, or as often as its ``weight`` says if there is one.
     """
-    rf, evaluator = forest(), MulticlassClassificationEvaluator(metricName="accuracy")
-    if "weight" in train.columns:
-        rf, evaluator = rf.setWeightCol("weight"), evaluator.setWeightCol("weight")
-    grid = [{rf.numTrees: t, rf.maxDepth: d} for t in trees for d in depths]
-    cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds, seed=seed, parallelism=parallelism)
-    fitted = cv.fit(train)
-    return [(p[rf.numTrees], p[rf.maxDepth]) for p in grid], list(fitted.avgMetrics), fitted.bestModel
+    def grown(num_trees: int, max_depth: int, before: int, rows: DataFrame) -> RandomForestClassificationModel:
+        rf = forest(num_trees, max_depth, FOREST_SEED + before)
+        return (rf.setWeightCol("weight") if "weight" in rows.columns else rf).fit(rows)
+
+    counts = sorted(set(trees))
+    steps = list(itertools.pairwise([0, *counts]))
+    folded = train.withColumn("fold", F.floor(F.rand(seed) * folds)).persist(StorageLevel.MEMORY_AND_DISK)
+    points = list(itertools.product(range(folds), dict.fromkeys(depths), steps))
+    try:
+        with ThreadPoolExecutor(parallelism) as pool:
+            fits = [pool.submit(inheritable_thread_target(train.sparkSession)(grown), more - before, depth, before,
+                                folded.where(F.col("fold") != fold).drop("fold")) for fold, depth, (before, more) in points]
+            models = {(fold, depth, more): fit.result() for (fold, depth, (_, more)), fit in zip(points, fits)}
+        accuracy = {(fold, depth): dict(zip(counts, fold_accuracies([models[fold, depth, n] for n in counts],
+                                                                    folded.where(F.col("fold") == fold))))
+                    for fold, depth in itertools.product(range(folds), dict.fromkeys(depths))}
+    finally:
+        folded.unpersist()
+    grid = list(itertools.product(trees, depths))
+    metrics = [sum(accuracy[fold, depth][count] for fold in range(folds)) / folds for count, depth in grid]
+    count, depth = grid[metrics.index(max(metrics))]
+    return grid, metrics, grown(count, depth, 0, train)
 
 
 def match_winner_tuning(spark: SparkSession, tables_dir: str, teams: Sequence[str] | None = None,

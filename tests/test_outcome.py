@@ -122,6 +122,24 @@ def test_small_grid_tuning(spark, small_model):
     assert best.getNumTrees == grid[int(np.argmax(metrics))][0]
 
 
+def test_larger_forests_of_the_grid_reuse_the_trees_of_smaller_ones(spark, small_model, monkeypatch):
+    rows, model = small_model
+    train = model.encode(rows.where(F.col("split") == "train")).select("features", "label")
+    grown, forest = [], outcome.forest
+    monkeypatch.setattr(outcome, "forest", lambda trees, *rest: grown.append(trees) or forest(trees, *rest))
+    _, metrics, best = outcome.tune(train, trees=(3, 5), depths=(2,), parallelism=2)
+    assert sorted(grown[:-1]) == [2, 2, 3, 3] and grown[-1] == best.getNumTrees
+    assert len(metrics) == 2
+
+
+def test_votes_of_several_forests_add_up(small_model):
+    rows, model = small_model
+    held_out = model.encode(rows.where(F.col("split") == "test")).select("features", "label")
+    alone, twice = outcome.fold_accuracies([model.forest, model.forest], held_out)
+    right = model.forest.transform(held_out).where("prediction = label").count()
+    assert alone == twice == pytest.approx(right / held_out.count())
+
+
 def test_random_split_option_is_complete_and_disjoint(spark, sf001):
     rows = outcome.prepared_rows(spark, sf001).drop("split")
     sides = outcome.with_split(rows, method="random").groupBy("split").count().collect()
