@@ -20,7 +20,7 @@ from stumpwise.plans import trends
 from stumpwise.plans.upsert import read_innings_target, upsert_innings
 from stumpwise.sources.tables import BATTING_INNINGS
 from stumpwise.streaming.dedup import stream_distinct_lines
-from stumpwise.streaming.sources import parquet_stream
+from stumpwise.streaming.sources import parquet_stream, state_on_disk
 from stumpwise.streaming.trends import counted_deliveries, read_trend, start_trend, yearly_means
 from stumpwise.streaming.upsert import upsert_stream
 
@@ -192,3 +192,8 @@ def test_trend_state_is_kept_on_disk_and_the_session_unchanged(spark, scratch_di
 def test_yearly_means_find_the_latest_deliveries_without_sorting(spark):
     means = yearly_means(counted_deliveries(frame(spark, deliveries()), "sr"))
     assert "SortAggregate" not in means._jdf.queryExecution().executedPlan().toString()
+
+
+def test_writing_state_does_not_look_up_each_row_for_a_count(spark):
+    with state_on_disk(spark):
+        assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
