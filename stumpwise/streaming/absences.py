@@ -26,25 +26,35 @@ PRESENCE = T.StructType([
 ])
 
 
-def match_days(innings: DataFrame) -> DataFrame:
-    """Each player's match days, once each; lines without a player or a readable date are left out."""
+def played_spans(innings: DataFrame, threshold: int) -> DataFrame:
+    """First and last match day of each player in every stretch of ``threshold + 1`` calendar days.
+
+    Days of one stretch are never more than ``threshold`` apart, so the days between its first and last
+    tell nothing about absences. Lines without a player or a readable date are left out.
+    """
     days = innings.select(player_from_file_name("file_name").alias("player"), export_date("start_date").alias("day"))
-    return days.where("player is not null and day is not null").dropDuplicates(["player", "day"])
+    stretch = F.floor(F.unix_date("day") / F.lit(threshold + 1))
+    return (days.groupBy("player", stretch.alias("stretch"))
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+            .where("player is not null and first_day is not null").drop("stretch"))
 
 
-def presence(days: DataFrame, threshold: int) -> DataFrame:
-    """Per player, the latest match day and the gaps of more than ``threshold`` days before it."""
-    before = F.lag("day").over(Window.partitionBy("player").orderBy("day"))
-    gap = F.when(F.date_diff("day", "before") > threshold,
-                 F.struct(F.col("before").alias("last_played"), F.col("day").alias("returned_on")))
-    return (days.distinct().withColumn("before", before).groupBy("player")
-            .agg(F.max("day").alias("last_day"), F.collect_list(gap).alias("absences")))
+def presence(spans: DataFrame, threshold: int) -> DataFrame:
+    """Per player, the latest match day and the gaps of more than ``threshold`` days before it.
+
+    Spans may overlap or repeat, as late lines and repeated deliveries make them do.
+    """
+    earlier = Window.partitionBy("player").orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.when(F.date_diff("first_day", "before") > threshold,
+                 F.struct(F.col("before").alias("last_played"), F.col("first_day").alias("returned_on")))
+    return (spans.withColumn("before", F.max("last_day").over(earlier)).groupBy("player")
+            .agg(F.max("last_day").alias("last_day"), F.collect_list(gap).alias("absences")))
 
 
 def start_absences(stream: DataFrame, target: str, checkpoint: str, threshold: int = 365, available_now: bool = True):
     """Start watching a stream of innings lines; the result table is kept under ``target``."""
-    return start_summaries(match_days(stream), "player", partial(presence, threshold=threshold), target, checkpoint,
-                           available_now)
+    return start_summaries(stream.select("file_name", "start_date"), "player", partial(presence, threshold=threshold),
+                           target, checkpoint, available_now, condense=partial(played_spans, threshold=threshold))
 
 
 def read_absences(spark: SparkSession, target: str, threshold: int = 365) -> DataFrame:

@@ -23,18 +23,21 @@ WRITERS_PER_BUCKET = 4
 
 
 def start_summaries(facts: DataFrame, entity: str, summarise: Callable[[DataFrame], DataFrame], target: str,
-                    checkpoint: str, available_now: bool = True, buckets: int = 16):
+                    checkpoint: str, available_now: bool = True, buckets: int = 16,
+                    condense: Callable[[DataFrame], DataFrame] | None = None):
     """Start the stream that keeps one row of ``summarise`` per value of the column ``entity``.
 
     ``summarise`` gets all facts ever stored about some entities, possibly repeated, and must
     return a row for each of them. ``buckets`` must stay the same for the life of a target.
+    With ``condense``, the facts stored are what it makes of each micro-batch's rows.
     """
-    schema = T.StructType([*facts.schema.fields, T.StructField("bucket", T.IntegerType())])
+    kept = condense(facts) if condense else facts
+    schema = T.StructType([*kept.schema.fields, T.StructField("bucket", T.IntegerType())])
 
     def store(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        placed = batch.withColumn("bucket", F.pmod(F.xxhash64(entity), F.lit(buckets)).cast("int"))
-        spread = F.pmod(F.xxhash64(*facts.columns), F.lit(WRITERS_PER_BUCKET))
+        placed = (condense(batch) if condense else batch).withColumn("bucket", F.pmod(F.xxhash64(entity), F.lit(buckets)).cast("int"))
+        spread = F.pmod(F.xxhash64(*kept.columns), F.lit(WRITERS_PER_BUCKET))
         batch_id = write_micro_batch(f"{target}/facts", placed.repartition("bucket", spread), epoch, partition_by=["bucket"])
         told = read_all(spark, f"{target}/facts", schema, batch_id).select(entity, "bucket").distinct()
         touched = [row.bucket for row in told.select("bucket").distinct().collect()]

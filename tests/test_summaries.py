@@ -58,6 +58,18 @@ def test_absences_open_close_and_split_as_lines_arrive(spark, scratch_dir):
     assert sum(row.player == "A" for row in got) == 2
 
 
+def test_regular_players_take_a_row_a_year_however_often_they_play(spark, scratch_dir):
+    folder, target, checkpoint = (os.path.join(scratch_dir, name) for name in ("in", "out", "checkpoint"))
+    start = dt.date(1968, 1, 1)  # the stretches before 1970 have negative numbers
+    played = {"A": range(0, 2000, 3), "B": [*range(0, 700, 7), *range(1059, 2000, 7)], "C": [0, 365, 731, 1097, 1462]}
+    rows = [line(player, f"{day.day} {day:%b %Y}") for player, offsets in played.items()
+            for day in (start + dt.timedelta(days=n) for n in offsets)]
+    for part in (rows[::2], rows[1::2]):
+        got = stream_absences(spark, add(spark, folder, part), target, checkpoint).collect()
+    assert set(map(tuple, got)) == absences_by_hand(rows) and len(got) == 4
+    assert spark.read.parquet(f"{target}/facts/*").count() <= 2 * 3 * 7
+
+
 def test_an_empty_target_has_no_absences_and_no_trend(spark, scratch_dir):
     nothing = os.path.join(scratch_dir, "nothing")
     assert read_absences(spark, nothing).count() == 0
