@@ -37,9 +37,10 @@ def roster_updates(pages: DataFrame) -> DataFrame:
     """Per player id, the name of its last anchor so far and that anchor's place in the order.
 
     A streaming aggregate: the state store holds one row per player id, and each
-    micro-batch emits only the ids whose last anchor changed.
+    micro-batch emits only the ids whose last anchor changed. Pages are dealt out before they
+    are parsed, since many of them fit in one small file.
     """
-    links = extract_links(usable(pages), keep=["page_id", "fetched_at"])
+    links = extract_links(usable(pages).repartition("page_id"), keep=["page_id", "fetched_at"])
     order = F.struct("fetched_at", "page_id", "position")
     return links.groupBy("player_id").agg(
         F.max_by("link_text", order).alias("player_name"), F.max(order).alias("anchor_order"))

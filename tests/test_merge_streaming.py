@@ -18,8 +18,8 @@ import pytest
 from stumpwise.operators.merge import write_batch
 from stumpwise.plans import trends
 from stumpwise.plans.upsert import read_innings_target, upsert_innings
-from stumpwise.sources.tables import BATTING_INNINGS
-from stumpwise.streaming.dedup import stream_distinct_lines
+from stumpwise.sources.tables import BATTING_INNINGS, SCHEMAS
+from stumpwise.streaming.dedup import roster_updates, stream_distinct_lines
 from stumpwise.streaming.sources import parquet_stream, state_on_disk
 from stumpwise.streaming.trends import counted_deliveries, read_trend, start_trend, yearly_means
 from stumpwise.streaming.upsert import upsert_stream
@@ -197,3 +197,14 @@ def test_yearly_means_find_the_latest_deliveries_without_sorting(spark):
 def test_writing_state_does_not_look_up_each_row_for_a_count(spark):
     with state_on_disk(spark):
         assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
+
+
+def test_pages_of_one_small_file_are_parsed_by_several_tasks(spark, scratch_dir):
+    anchor = '<a class="data-link" href="/content/player/{0}.html">Name {0}</a>'  # invented players
+    pages = [(n, f"u{n}", dt.datetime(2020, 1, 1), 200, anchor.format(n)) for n in range(40)]
+    spark.createDataFrame(pages, SCHEMAS["squad_pages"]).coalesce(1).write.parquet(f"{scratch_dir}/pages")
+    stored = spark.read.parquet(f"{scratch_dir}/pages")
+    roster = roster_updates(stored)
+    assert {(row.player_id, row.player_name) for row in roster.collect()} == {(str(n), f"Name {n}") for n in range(40)}
+    plan = roster._jdf.queryExecution().optimizedPlan().toString()
+    assert stored.rdd.getNumPartitions() == 1 and "RepartitionByExpression [page_id" in plan.split("MapInPandas")[1]
