@@ -67,7 +67,7 @@ def test_regular_players_take_a_row_a_year_however_often_they_play(spark, scratc
     for part in (rows[::2], rows[1::2]):
         got = stream_absences(spark, add(spark, folder, part), target, checkpoint).collect()
     assert set(map(tuple, got)) == absences_by_hand(rows) and len(got) == 4
-    assert spark.read.parquet(f"{target}/facts/*").count() <= 2 * 3 * 7
+    assert spark.read.parquet(f"{target}/facts").count() <= 2 * 3 * 7
 
 
 def test_an_empty_target_has_no_absences_and_no_trend(spark, scratch_dir):
